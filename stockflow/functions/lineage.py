@@ -18,3 +18,9 @@ def landing_date_from_path(path: Column) -> Column:
 def feed_from_path(path: Column) -> Column:
     """The feed of a relative landing path: its first segment."""
     return F.split_part(path, F.lit("/"), F.lit(1))
+
+
+def relative_landing_path(path: Column) -> Column:
+    """``<feed>/YYYY/MM/DD/<file>`` from an absolute file path (the path itself if shorter)."""
+    rel = F.regexp_extract(path, r"([^/]+/\d{4}/\d{2}/\d{2}/[^/]+)$", 1)
+    return F.coalesce(F.nullif(rel, F.lit("")), path)

@@ -63,8 +63,8 @@ EXPECTED_DATE_CLASS_SQL = _date_class("expected_delivery_date")
 LANDING_DATE_SQL = ("try_cast(replace(regexp_extract(landing_path, "
                     "'([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1), '/', '-') AS DATE)")
 
-REFINED_ORDERS_SQL = f"""
-SELECT order_id, store_id, sku_id, supplier_id,
+_REFINED_ORDER_COLUMNS_SQL = f"""
+       order_id, store_id, sku_id, supplier_id,
        CAST(quantity_ordered AS BIGINT) AS quantity_ordered,
        CAST(unit_cost AS DOUBLE) AS unit_cost,
        order_date AS order_date_raw,
@@ -73,9 +73,9 @@ SELECT order_id, store_id, sku_id, supplier_id,
        expected_delivery_date AS expected_delivery_date_raw,
        {EXPECTED_DATE_SQL} AS expected_delivery_date_refined,
        {EXPECTED_DATE_FLAG_SQL} AS is_ambiguous_expected_delivery_date,
-       status
-FROM raw_orders
-"""
+       status"""
+
+REFINED_ORDERS_SQL = f"SELECT {_REFINED_ORDER_COLUMNS_SQL}\nFROM raw_orders"
 
 REFINED_DELIVERIES_SQL = """
 SELECT delivery_id, order_id, CAST(actual_delivery_date AS DATE) AS actual_delivery_date,
@@ -119,6 +119,16 @@ QUALIFY row_number() OVER (
              primary_supplier ASC NULLS FIRST) = 1
 """
 
+# Refined orders with the landing day of each row's file.
+REFINED_ORDERS_BY_LANDING_DAY_SQL = (
+    f"SELECT {_REFINED_ORDER_COLUMNS_SQL},\n       {LANDING_DATE_SQL} AS landing_date\n"
+    "FROM raw_orders")
+
+# Refined orders of landing days 2025-03-01 to 2025-03-07, as rebuilt by the reprocessing job.
+REPROCESSED_ORDER_DAYS_SQL = (
+    f"SELECT * FROM ({REFINED_ORDERS_BY_LANDING_DAY_SQL}) "
+    "WHERE landing_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-07'")
+
 # Common table expressions naming the five refined tables, for report SQL.
 REFINED_CTES_SQL = f"""
 refined_orders AS ({REFINED_ORDERS_SQL}),

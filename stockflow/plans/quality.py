@@ -24,7 +24,7 @@ from stockflow.operators.refine_sql import (
     ORDER_DATE_CLASS_SQL,
     REFINED_CTES_SQL,
 )
-from stockflow.schemas import FEEDS, KEYS, RAW_COLUMNS
+from stockflow.schemas import FEEDS, KEYS, RAW_COLUMNS, REFINED_COLUMNS
 
 # Approximate distinct counts: relative standard deviation of the HLL++ sketch.
 APPROX_RSD = 0.01
@@ -322,3 +322,13 @@ SELECT *, CASE WHEN month_first_count > day_first_count THEN 'MDY'
                WHEN month_first_count < day_first_count THEN 'DMY' END AS inferred_order
 FROM c
 """
+
+RAW_SCHEMA_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS table_name, '{c}' AS column_name, CAST({i} AS INTEGER) AS ordinal,"
+    f" 'string' AS data_type"
+    for feed in FEEDS for i, c in enumerate(RAW_COLUMNS[feed], 1))
+
+REFINED_SCHEMA_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS table_name, '{c}' AS column_name, CAST({i} AS INTEGER) AS ordinal,"
+    f" '{t}' AS data_type"
+    for feed in FEEDS for i, (c, t) in enumerate(REFINED_COLUMNS[feed], 1))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stockflow.functions.lineage import landing_date_from_path
+from stockflow.functions.lineage import landing_date_from_path, relative_landing_path
 from stockflow.schemas import FEEDS, RAW_COLUMNS, raw_schema
 
 CORRUPT_RECORD = "_corrupt_record"
@@ -64,7 +64,7 @@ def csv_string_scan(spark: SparkSession, paths: str | list[str], feed: str,
     if keep_corrupt:
         cols.append(F.col(CORRUPT_RECORD))
     return df.select(*cols, landing_date_from_path(path).alias("landing_date"),
-                     path.alias("landing_path"))
+                     relative_landing_path(path).alias("landing_path"))
 
 
 def dated_folder_scan(spark: SparkSession, root: str, feed: str, day: dt.date) -> DataFrame:
@@ -134,3 +134,16 @@ def alternate_format_scan(spark: SparkSession, path: str, fmt: str, feed: str) -
     present = set(df.columns)
     return df.select(*[(F.col(c) if c in present else F.lit(None)).cast("string").alias(c)
                        for c in RAW_COLUMNS[feed]])
+
+
+def land_raw_feeds(spark: SparkSession, root: str, namespace: str = "raw",
+                   location: str | None = None) -> dict[str, DataFrame]:
+    """Land all five feeds from their dated folders as all-text raw tables.
+
+    Creates the raw namespace if absent, registers one external all-text
+    table per feed over its landing files, and returns each feed's rows (one
+    per data line, duplicates kept) with the landing day of its folder.
+    Malformed lines are kept, never failing the load.
+    """
+    names = register_raw_tables(spark, root, namespace, location)
+    return {feed: read_registered(spark, names[feed], feed) for feed in FEEDS}
