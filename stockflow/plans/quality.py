@@ -26,8 +26,8 @@ from stockflow.operators.refine_sql import (
 )
 from stockflow.schemas import FEEDS, KEYS, RAW_COLUMNS, REFINED_COLUMNS
 
-# Approximate distinct counts: relative standard deviation of the HLL++ sketch.
-APPROX_RSD = 0.01
+# Approximate distinct counts: HLL sketch precision (2^14 registers, about 0.8% error).
+SKETCH_LG_K = 14
 
 ORDER_DATE_COLUMNS = ("order_date", "expected_delivery_date")
 
@@ -50,11 +50,16 @@ def key_uniqueness(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = KE
 
 
 def approx_key_cardinality(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = KEYS,
-                           rsd: float = APPROX_RSD) -> DataFrame:
-    """Per table: exact row count and approximate distinct key count (HLL++)."""
+                           lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per table: exact row count and approximate distinct key count.
+
+    The count comes from an HLL sketch whose buffer is a compact binary value,
+    merged across tasks, so the check costs one pass and no shuffle of keys.
+    """
     return _union_all([
         df.agg(F.count("*").alias("row_count"),
-               F.approx_count_distinct(keys[name], rsd).alias("approx_distinct_key_count"))
+               F.hll_sketch_estimate(F.hll_sketch_agg(keys[name], lg_k))
+               .alias("approx_distinct_key_count"))
         .select(F.lit(name).alias("table_name"), F.lit(keys[name]).alias("key_column"),
                 "row_count", "approx_distinct_key_count")
         for name, df in tables.items()])
