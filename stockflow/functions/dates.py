@@ -13,12 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The four accepted layouts; numbers may be unpadded, years have four digits.
+# The four accepted layouts as Spark date patterns; numbers may be unpadded, years
+# have four digits, the month abbreviation matches in any case.
 ISO_PATTERN = "yyyy-M-d"
 MONTH_FIRST_PATTERN = "M/d/yyyy"
 DAY_FIRST_PATTERN = "d/M/yyyy"
 MONTH_NAME_PATTERN = "d-MMM-yyyy"
 
+# The shape of text each layout can read.  A parse is only attempted on text of
+# the right shape: a failed parse raises and catches an exception inside Spark,
+# which would otherwise dominate the cost of a column whose values fit only one
+# of the layouts.
+ISO_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}$"
+SLASH_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"
+MONTH_NAME_SHAPE = r"^\d{1,2}-[A-Za-z]{3}-\d{4}$"
+
 # Classes reported by ``date_class``.
 DATE_CLASSES = ("null", "iso", "month_first", "day_first", "month_name", "ambiguous", "unparsed")
 
@@ -26,11 +35,12 @@ DATE_CLASSES = ("null", "iso", "month_first", "day_first", "month_name", "ambigu
 def date_candidates(text: Column) -> dict[str, Column]:
     """The value parsed in each of the four layouts (NULL where it does not fit)."""
     t = F.trim(text)
+    slash = t.rlike(SLASH_SHAPE)
     return {
-        "iso": F.try_to_date(t, ISO_PATTERN),
-        "mdy": F.try_to_date(t, MONTH_FIRST_PATTERN),
-        "dmy": F.try_to_date(t, DAY_FIRST_PATTERN),
-        "mon": F.try_to_date(t, MONTH_NAME_PATTERN),
+        "iso": F.when(t.rlike(ISO_SHAPE), F.try_to_date(t, ISO_PATTERN)),
+        "mdy": F.when(slash, F.try_to_date(t, MONTH_FIRST_PATTERN)),
+        "dmy": F.when(slash, F.try_to_date(t, DAY_FIRST_PATTERN)),
+        "mon": F.when(t.rlike(MONTH_NAME_SHAPE), F.try_to_date(t, MONTH_NAME_PATTERN)),
     }
 
 
