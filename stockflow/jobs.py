@@ -19,7 +19,7 @@ from stockflow.plans import suppliers, writes
 from stockflow.plans.publish import publish_view, replace_table
 from stockflow.schemas import RAW_COLUMNS
 from stockflow.session import new_work_dir
-from stockflow.sources.tables import read_all_raw, read_raw
+from stockflow.sources.tables import read_all_raw, read_raw, spread
 
 # Landing year covered by the load completeness check.
 COMPLETENESS_START = dt.date(2025, 1, 1)
@@ -30,16 +30,21 @@ REPROCESS_START = dt.date(2025, 3, 1)
 REPROCESS_END = dt.date(2025, 3, 7)
 
 
+def _parsed(spark, d, feed):
+    """A raw table about to go through per-row parsing, spread over the cores if needed."""
+    return spread(read_raw(spark, d, feed))
+
+
 def _orders(spark, d):
-    return R.refine_orders(read_raw(spark, d, "orders"))
+    return R.refine_orders(_parsed(spark, d, "orders"))
 
 
 def _deliveries(spark, d):
-    return R.refine_deliveries(read_raw(spark, d, "deliveries"))
+    return R.refine_deliveries(_parsed(spark, d, "deliveries"))
 
 
 def _inventory(spark, d):
-    return R.refine_inventory(read_raw(spark, d, "inventory"))
+    return R.refine_inventory(_parsed(spark, d, "inventory"))
 
 
 def _products(spark, d):
@@ -219,12 +224,12 @@ def store_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Orders.
 
 def _current(spark, d):
-    return orders.current_order_rows(read_raw(spark, d, "orders"))
+    return orders.current_order_rows(_parsed(spark, d, "orders"))
 
 
 def order_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of each order."""
-    return orders.order_current_status(read_raw(spark, tables_dir, "orders"))
+    return orders.order_current_status(_parsed(spark, tables_dir, "orders"))
 
 
 def daily_order_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,8 +334,8 @@ def constant_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows needing follow-up, written to a quarantine table."""
-    df = quality.quality_exceptions(read_raw(spark, tables_dir, "orders"),
-                                    read_raw(spark, tables_dir, "deliveries"))
+    df = quality.quality_exceptions(_parsed(spark, tables_dir, "orders"),
+                                    _parsed(spark, tables_dir, "deliveries"))
     return _replace(spark, df, "quality_exceptions")
 
 
@@ -352,12 +357,12 @@ def inventory_sentinel_profile(spark: SparkSession, tables_dir: str) -> DataFram
 
 def date_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order rows per date class, for both order date columns."""
-    return quality.date_quality_summary(read_raw(spark, tables_dir, "orders"))
+    return quality.date_quality_summary(_parsed(spark, tables_dir, "orders"))
 
 
 def ambiguous_date_order_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-first or day-first habit of each supplier."""
-    return quality.ambiguous_date_order_inference(read_raw(spark, tables_dir, "orders"))
+    return quality.ambiguous_date_order_inference(_parsed(spark, tables_dir, "orders"))
 
 
 # Day-partitioned refined orders.
@@ -365,14 +370,14 @@ def ambiguous_date_order_inference(spark: SparkSession, tables_dir: str) -> Data
 def partitioned_refined_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refined orders written partitioned by landing day, read back whole."""
     path = f"{new_work_dir(spark, 'refined_orders_by_day')}/orders"
-    rows = writes.refined_orders_by_landing_day(read_raw(spark, tables_dir, "orders"))
+    rows = writes.refined_orders_by_landing_day(_parsed(spark, tables_dir, "orders"))
     writes.partitioned_write(rows, path)
     return spark.read.parquet(path)
 
 
 def multi_day_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A range of landing days rebuilt in the day-partitioned refined orders."""
-    raw = read_raw(spark, tables_dir, "orders")
+    raw = _parsed(spark, tables_dir, "orders")
     path = f"{new_work_dir(spark, 'refined_orders_by_day')}/orders"
     writes.partitioned_write(writes.refined_orders_by_landing_day(raw), path)
     writes.reprocess_days(raw, path, REPROCESS_START, REPROCESS_END)

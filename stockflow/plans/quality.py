@@ -148,24 +148,34 @@ def quality_exceptions(raw_orders: DataFrame, raw_deliveries: DataFrame,
         delivery_exceptions(raw_deliveries, threshold))
 
 
+def rows_per_file(df: DataFrame) -> DataFrame:
+    """Rows and latest ``landed_at`` per landing file, with the file's folder date.
+
+    Rows are counted per path first (a cheap partial aggregate), so the
+    folder date is read once per file rather than once per row.
+    """
+    files = df.groupBy("landing_path").agg(F.count("*").alias("rows"),
+                                           F.max("landed_at").alias("landed_at"))
+    return files.withColumn("landing_date", landing_date_from_path(F.col("landing_path")))
+
+
 def load_completeness(spark: SparkSession, tables: Mapping[str, DataFrame], start: dt.date,
                       end: dt.date, min_rows: int = 1) -> DataFrame:
     """Rows per feed and landing day from ``start`` to ``end``; MISSING or SHORT days flagged.
 
-    Rows are counted per (feed, day) first; the calendar of feeds and days
-    (a few rows per day) is then left-joined to those counts.
+    Rows are counted per file, then per (feed, day); the calendar of feeds
+    and days (a few rows per day) is then left-joined to those counts.
     """
     counts = _union_all([
-        df.select(F.lit(name).alias("feed"),
-                  landing_date_from_path(F.col("landing_path")).alias("landing_date"))
-        .where(F.col("landing_date").between(F.lit(start), F.lit(end)))
-        .groupBy("feed", "landing_date").agg(F.count("*").alias("rows"))
+        rows_per_file(df).where(F.col("landing_date").between(F.lit(start), F.lit(end)))
+        .groupBy("landing_date").agg(F.sum("rows").alias("rows"))
+        .select(F.lit(name).alias("feed"), "landing_date", "rows")
         for name, df in tables.items()])
     calendar = (spark.createDataFrame([(name,) for name in tables], "feed string")
                 .select("feed", F.explode(F.sequence(F.lit(start), F.lit(end)))
                         .alias("landing_date")))
     joined = calendar.join(counts, ["feed", "landing_date"], "left")
-    rows = F.coalesce(F.col("rows"), F.lit(0))
+    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     return joined.select(
         "feed", "landing_date", rows.alias("row_count"),
         F.when(rows == 0, F.lit("MISSING")).when(rows < min_rows, F.lit("SHORT"))
@@ -174,14 +184,11 @@ def load_completeness(spark: SparkSession, tables: Mapping[str, DataFrame], star
 
 def late_load_report(tables: Mapping[str, DataFrame], min_lag_days: int = 1) -> DataFrame:
     """Landing files that arrived ``min_lag_days`` or more after their folder date."""
-    files = _union_all([
-        df.groupBy("landing_path").agg(F.max("landed_at").alias("landed_at"),
-                                       F.count("*").alias("row_count"))
-        for df in tables.values()])
+    files = _union_all([rows_per_file(df) for df in tables.values()])
     dated = files.select(
-        feed_from_path(F.col("landing_path")).alias("feed"), "landing_path",
-        landing_date_from_path(F.col("landing_path")).alias("landing_date"),
-        F.col("landed_at").cast("timestamp_ntz").alias("landed_at"), "row_count")
+        feed_from_path(F.col("landing_path")).alias("feed"), "landing_path", "landing_date",
+        F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
+        F.col("rows").alias("row_count"))
     lag = F.datediff(F.to_date("landed_at"), F.col("landing_date"))
     return (dated.withColumn("lag_days", lag.cast("int"))
             .where(F.col("lag_days") >= min_lag_days)

@@ -35,13 +35,13 @@ def order_suppliers(orders: DataFrame, *extra: str) -> DataFrame:
                   .select("order_id", "supplier_id", *extra).distinct())
 
 
-def status_pairs(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Distinct (supplier_id, delivery_id, delivery_status, carrier) of orders met by a
+def status_pairs(orders: DataFrame, deliveries: DataFrame, *extra: str) -> DataFrame:
+    """Distinct (supplier_id, delivery_id, delivery_status, extra...) of orders met by a
     delivery that carries a status."""
     dl = (deliveries.where(F.col("order_id").isNotNull() & F.col("delivery_status").isNotNull())
-                    .select("order_id", "delivery_id", "delivery_status", "carrier").distinct())
+                    .select("order_id", "delivery_id", "delivery_status", *extra).distinct())
     return (order_suppliers(orders).join(dl, "order_id")
-            .select("supplier_id", "delivery_id", "delivery_status", "carrier"))
+            .select("supplier_id", "delivery_id", "delivery_status", *extra))
 
 
 def supplier_reliability_score(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -77,7 +77,8 @@ def supplier_on_time_rate(orders: DataFrame, deliveries: DataFrame) -> DataFrame
 
 def supplier_reliability_by_carrier(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """On-time share per supplier and carrier, to tell supplier lateness from carrier lateness."""
-    return _on_time_rate_by(status_pairs(orders, deliveries), ("supplier_id", "carrier"))
+    return _on_time_rate_by(status_pairs(orders, deliveries, "carrier"),
+                            ("supplier_id", "carrier"))
 
 
 def lead_pairs(orders: DataFrame, deliveries: DataFrame) -> DataFrame:

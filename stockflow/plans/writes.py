@@ -67,30 +67,35 @@ def _store_batch(raw_stores: DataFrame, day: dt.date) -> DataFrame:
     return type_stores(day_rows)
 
 
-def merge_store_day(spark: SparkSession, raw_stores: DataFrame, day: dt.date,
-                    root: str) -> bool:
+def merge_store_day(spark: SparkSession, raw_stores: DataFrame, day: dt.date, root: str,
+                    done: dict[tuple[str, str], str] | None = None) -> bool:
     """Upsert one landing day's store rows into the store dimension stored under ``root``.
 
     A stored row is replaced when an incoming row of the same store wins
     under the store rule (later opening date, NULL dates lose, then the first
     by the descriptive columns).  The new dimension is written as a new
-    version and committed in the log; a day already committed is skipped, so
-    re-merging it is a no-op.  Returns whether a merge happened.
+    version and committed in the log together with the day; a day already
+    committed is skipped, so re-merging it is a no-op.  ``done`` is the log
+    as already read by the caller (it is updated in place).  Returns whether
+    a merge happened.
     """
     log = f"{root}/_log"
-    done = committed(spark, log)
+    if done is None:
+        done = committed(spark, log)
     if ("merged_day", day.isoformat()) in done:
         return False
-    previous = latest_commit(spark, log, "store_dimension")
+    versions = sorted(v for name, v in done if name == "store_dimension")
     batch = _store_batch(raw_stores, day)
-    if previous is not None:
-        batch = spark.read.parquet(previous).unionByName(batch)
+    if versions:
+        batch = spark.read.parquet(done[("store_dimension", versions[-1])]).unionByName(batch)
     merged = first_per_key(batch, ["store_id"], store_winner_order())
-    version = f"{sum(1 for name, _ in done if name == 'store_dimension') + 1:08d}"
+    version = f"{len(versions) + 1:08d}"
     target = f"{root}/version={version}"
     merged.write.mode("overwrite").parquet(target)
     record_commit(spark, log, "store_dimension", version, target,
                   ("merged_day", day.isoformat(), target))
+    done[("store_dimension", version)] = target
+    done[("merged_day", day.isoformat())] = target
     return True
 
 
@@ -103,8 +108,9 @@ def landing_days(raw: DataFrame) -> list[dt.date]:
 
 def store_dimension_upsert(spark: SparkSession, raw_stores: DataFrame, root: str) -> DataFrame:
     """Merge every landing day's store rows into the dimension, one merge per day in order."""
+    done = committed(spark, f"{root}/_log")
     for day in landing_days(raw_stores):
-        merge_store_day(spark, raw_stores, day, root)
+        merge_store_day(spark, raw_stores, day, root, done)
     current = latest_commit(spark, f"{root}/_log", "store_dimension")
     if current is None:
         return type_stores(raw_stores).limit(0)
