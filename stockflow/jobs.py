@@ -168,6 +168,17 @@ def supplier_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         _deliveries(spark, tables_dir))
 
 
+def carrier_on_time_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time share of deliveries with a status, per carrier."""
+    return suppliers.carrier_on_time_rate(_deliveries(spark, tables_dir))
+
+
+def supplier_lead_time_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries, mean lead days and on-time share per supplier and order month."""
+    return suppliers.supplier_lead_time_trend(_orders(spark, tables_dir),
+                                              _deliveries(spark, tables_dir))
+
+
 def delivery_order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders without deliveries and deliveries without orders."""
     return reconciliation.delivery_order_reconciliation(_orders(spark, tables_dir),

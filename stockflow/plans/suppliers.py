@@ -149,6 +149,38 @@ def supplier_delay_vs_expected(orders: DataFrame, deliveries: DataFrame) -> Data
         (F.sum("delay_sum") / F.sum("combos")).alias("mean_delay_days"))
 
 
+def carrier_on_time_rate(deliveries: DataFrame) -> DataFrame:
+    """On-time share per carrier over every delivery that carries a status.
+
+    Unlike the supplier reports this needs no orders: it ranks carriers on
+    their own deliveries, whichever supplier shipped them.
+    """
+    with_status = deliveries.where(F.col("delivery_status").isNotNull())
+    return _on_time_rate_by(with_status.select("carrier", "delivery_id", "delivery_status"),
+                            ("carrier",))
+
+
+def supplier_lead_time_trend(orders: DataFrame, deliveries: DataFrame,
+                             days: int = LEAD_DAYS_ON_TIME) -> DataFrame:
+    """Per supplier and order month: deliveries, mean lead days and the on-time share.
+
+    Lead is counted over the distinct (delivery, order date, delivery date)
+    combinations as in the lead-days report; a delivery is on time when one
+    of its combinations arrived 0 to ``days`` days after ordering.
+    """
+    pairs = lead_pairs(orders, deliveries).withColumn(
+        "month", F.trunc("order_date_refined", "month"))
+    per_delivery = pairs.groupBy("supplier_id", "month", "delivery_id").agg(
+        F.max(F.col("lead").between(0, days)).alias("on_time"),
+        F.sum("lead").alias("lead_sum"), F.count("*").alias("combos"))
+    counted = per_delivery.groupBy("supplier_id", "month").agg(
+        F.count("delivery_id").alias("delivery_count"),
+        (F.sum("lead_sum") / F.sum("combos")).alias("mean_lead_days"),
+        F.count(F.when(F.col("on_time"), True)).alias("on_time_count"))
+    return counted.withColumn(
+        "on_time_rate", safe_ratio(F.col("on_time_count"), F.col("delivery_count")))
+
+
 def supplier_scorecard(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per supplier: order volume, fill rate, status and lead-time on-time rates."""
     from stockflow.plans.fill_rate import fill_rate_by
@@ -263,3 +295,24 @@ FROM volume v
 LEFT JOIN status_rate s ON s.supplier_id = v.supplier_id
 LEFT JOIN lead_rate l ON l.supplier_id = v.supplier_id
 """
+
+CARRIER_ON_TIME_RATE_SQL = f"""
+WITH {REFINED_CTES_SQL}
+SELECT carrier, count(DISTINCT delivery_id) AS delivery_count,
+       count(DISTINCT CASE WHEN upper(delivery_status) = 'ON TIME' THEN delivery_id END)
+           AS on_time_delivery_count,
+       count(DISTINCT CASE WHEN upper(delivery_status) = 'ON TIME' THEN delivery_id END)::DOUBLE
+           / nullif(count(DISTINCT delivery_id), 0) AS on_time_rate
+FROM refined_deliveries WHERE delivery_status IS NOT NULL
+GROUP BY 1
+"""
+
+SUPPLIER_LEAD_TIME_TREND_SQL = f"""
+WITH {REFINED_CTES_SQL}, {_LEAD_SQL}
+SELECT supplier_id, CAST(date_trunc('month', order_date_refined) AS DATE) AS month,
+       count(DISTINCT delivery_id) AS delivery_count, avg(lead::DOUBLE) AS mean_lead_days,
+       count(DISTINCT CASE WHEN lead BETWEEN 0 AND 3 THEN delivery_id END) AS on_time_count,
+       count(DISTINCT CASE WHEN lead BETWEEN 0 AND 3 THEN delivery_id END)::DOUBLE
+           / count(DISTINCT delivery_id) AS on_time_rate
+FROM leads GROUP BY 1, 2
+"""

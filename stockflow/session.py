@@ -20,12 +20,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a new temporary folder if unset."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="stockflow-")
-        spark.conf.set(CHECKPOINT_CONF, path)
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 

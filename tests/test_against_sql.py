@@ -29,6 +29,9 @@ CASES = {
     "supplier_delay_vs_expected": (jobs.supplier_delay_vs_expected,
                                    suppliers.SUPPLIER_DELAY_VS_EXPECTED_SQL),
     "supplier_scorecard": (jobs.supplier_scorecard, suppliers.SUPPLIER_SCORECARD_SQL),
+    "carrier_on_time_rate": (jobs.carrier_on_time_rate, suppliers.CARRIER_ON_TIME_RATE_SQL),
+    "supplier_lead_time_trend": (jobs.supplier_lead_time_trend,
+                                 suppliers.SUPPLIER_LEAD_TIME_TREND_SQL),
     "delivery_order_reconciliation": (jobs.delivery_order_reconciliation,
                                       reconciliation.DELIVERY_ORDER_RECONCILIATION_SQL),
     "store_sku_metrics": (jobs.store_sku_metrics, inventory.STORE_SKU_METRICS_SQL),
