@@ -106,7 +106,12 @@ def register_raw_tables(spark: SparkSession, root: str, namespace: str = "raw",
                             {**CSV_OPTIONS, "path": feed_glob(root, feed)}.items()
                             if k != "columnNameOfCorruptRecord")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING csv OPTIONS ({options})")
+        try:
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING csv OPTIONS ({options})")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            continue
         names[feed] = name
     return names
 
@@ -143,7 +148,15 @@ def land_raw_feeds(spark: SparkSession, root: str, namespace: str = "raw",
     Creates the raw namespace if absent, registers one external all-text
     table per feed over its landing files, and returns each feed's rows (one
     per data line, duplicates kept) with the landing day of its folder.
-    Malformed lines are kept, never failing the load.
+    Malformed lines are kept, never failing the load.  A feed with no file
+    yet is not registered and lands as an empty frame.
     """
     names = register_raw_tables(spark, root, namespace, location)
-    return {feed: read_registered(spark, names[feed], feed) for feed in FEEDS}
+    out = {}
+    for feed in FEEDS:
+        if feed in names:
+            out[feed] = read_registered(spark, names[feed], feed)
+        else:
+            out[feed] = spark.createDataFrame([], raw_schema(feed)).withColumn(
+                "landing_date", F.lit(None).cast("date"))
+    return out
