@@ -3,6 +3,7 @@
 from stockflow.functions.casts import (
     clamp_negative,
     clean_currency,
+    id_in_range,
     id_number,
     map_stock_sentinels,
     strict_date,
@@ -28,7 +29,7 @@ from stockflow.functions.products import pack_size, pack_uom
 
 __all__ = [
     "ambiguous_flag", "clamp_negative", "clean_currency", "date_candidates", "date_class",
-    "days_of_inventory", "feed_from_path", "id_number", "landing_date_from_path",
+    "days_of_inventory", "feed_from_path", "id_in_range", "id_number", "landing_date_from_path",
     "map_stock_sentinels", "pack_size", "pack_uom", "remaining_shelf_life", "reorder_flag",
     "resolve_mixed_date", "safe_ratio", "spoilage_risk", "strict_date", "strict_double",
     "strict_long", "strict_timestamp_ntz",

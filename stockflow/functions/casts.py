@@ -56,6 +56,24 @@ def id_number(text: Column, prefix: str) -> Column:
     return F.nullif(F.regexp_extract(text, f"{prefix}(\\d+)", 1), F.lit(""))
 
 
+def id_in_range(text: Column, prefix: str, low: int | None = None,
+                high: int | None = None) -> Column:
+    """True when ``text`` carries a ``prefix`` id numbered within [low, high].
+
+    Either bound may be omitted; with neither, any recognisable id passes.
+    Text without such an id is never in range (False, not NULL), so the
+    result can be used directly as a filter or a branch test.
+    """
+    number = id_number(text, prefix)
+    test = number.isNotNull()
+    value = number.try_cast("decimal(38,0)")
+    if low is not None:
+        test = test & (value >= low)
+    if high is not None:
+        test = test & (value <= high)
+    return F.coalesce(test, F.lit(False))
+
+
 def clean_currency(text: Column, what: str = "price") -> Column:
     """Keep only digits and dots of a price text, then read it strictly as a double.
 

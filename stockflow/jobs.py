@@ -223,6 +223,13 @@ def spoilage_risk_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
     return inventory.spoilage_risk_by_category(net, read_raw(spark, tables_dir, "products"))
 
 
+def store_stock_cover_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of stock cover per store and product category."""
+    return inventory.store_stock_cover_by_category(_orders(spark, tables_dir),
+                                                   _inventory(spark, tables_dir),
+                                                   read_raw(spark, tables_dir, "products"))
+
+
 def store_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per store: fill rate, at-risk and to-reorder SKU counts."""
     o, inv = _orders(spark, tables_dir), _inventory(spark, tables_dir)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.casts import (
     clean_currency,
-    id_number,
+    id_in_range,
     map_stock_sentinels,
     strict_date,
     strict_double,
@@ -86,12 +86,9 @@ def delivery_row_tests(threshold: int | None = None) -> tuple:
     id (numbered above ``threshold`` when given), i.e. the row moved one column
     right.  A row can pass both (it is then emitted twice) or neither (dropped).
     """
-    own = id_number(F.col("delivery_id"), DELIVERY_ID_PREFIX)
-    moved = id_number(F.col("order_id"), DELIVERY_ID_PREFIX)
-    if threshold is None:
-        return own.isNotNull(), moved.isNotNull()
-    return (F.coalesce(own.try_cast("decimal(38,0)") <= threshold, F.lit(False)),
-            F.coalesce(moved.try_cast("decimal(38,0)") > threshold, F.lit(False)))
+    above = None if threshold is None else threshold + 1
+    return (id_in_range(F.col("delivery_id"), DELIVERY_ID_PREFIX, high=threshold),
+            id_in_range(F.col("order_id"), DELIVERY_ID_PREFIX, low=above))
 
 
 def realign_deliveries(raw: DataFrame, threshold: int | None = None,

@@ -170,6 +170,30 @@ def spoilage_risk_by_category(net_metrics: DataFrame, raw_products: DataFrame) -
         F.avg("days_of_inventory").alias("mean_days_of_inventory"))
 
 
+def store_stock_cover_by_category(orders: DataFrame, inventory: DataFrame,
+                                  raw_products: DataFrame) -> DataFrame:
+    """Days of stock cover per store and product category, for category replenishment.
+
+    Per pair: stock is the latest known snapshot's quantity and demand the
+    mean non-negative order quantity (as in the net metrics).  Per store and
+    category: pairs with a latest snapshot, their summed stock, the summed
+    demand of pairs that have one, and cover = stock / demand (NULL without
+    demand).  Pre-aggregation keeps every join at one row per pair.
+    """
+    qty = F.col("quantity_ordered")
+    demand = (orders.where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull())
+              .groupBy(*PAIR).agg(F.avg(F.when(qty >= 0, qty)).alias("demand")))
+    latest = latest_snapshots(inventory, known_quantity=True).select(
+        *PAIR, F.col("quantity_on_hand").alias("stock"))
+    pairs = (latest.join(demand, list(PAIR), "left")
+             .join(sku_category(raw_products), "sku_id", "left"))
+    counted = pairs.groupBy("store_id", "category").agg(
+        F.count("*").alias("pair_count"), F.sum("stock").alias("units_on_hand"),
+        F.sum("demand").alias("demand"))
+    return counted.withColumn(
+        "days_of_cover", days_of_inventory(F.col("units_on_hand"), F.col("demand")))
+
+
 def store_scorecard(stores: DataFrame, fill_rates: DataFrame, net_metrics: DataFrame,
                     reorders: DataFrame) -> DataFrame:
     """One row per store: fill rate and counts of at-risk and to-reorder SKUs."""
@@ -326,3 +350,20 @@ LEFT JOIN fill f ON f.store_id = s.store_id
 LEFT JOIN risk r ON r.store_id = s.store_id
 LEFT JOIN reorder o ON o.store_id = s.store_id
 """
+
+STORE_STOCK_COVER_BY_CATEGORY_SQL = f"""
+WITH {REFINED_CTES_SQL}, {_LATEST_KNOWN_SQL},
+demand AS (
+    SELECT store_id, sku_id,
+           avg(CASE WHEN quantity_ordered >= 0 THEN quantity_ordered END) AS demand
+    FROM refined_orders WHERE store_id IS NOT NULL AND sku_id IS NOT NULL GROUP BY 1, 2),
+category AS (SELECT sku_id, min(category) AS category FROM raw_products
+             WHERE sku_id IS NOT NULL GROUP BY 1)
+SELECT l.store_id, c.category, count(*) AS pair_count,
+       CAST(sum(l.quantity_on_hand) AS BIGINT) AS units_on_hand, sum(d.demand) AS demand,
+       sum(l.quantity_on_hand) / nullif(sum(d.demand), 0) AS days_of_cover
+FROM latest_known l
+LEFT JOIN demand d ON d.store_id = l.store_id AND d.sku_id = l.sku_id
+LEFT JOIN category c ON c.sku_id = l.sku_id
+GROUP BY 1, 2
+"""

@@ -45,6 +45,8 @@ CASES = {
     "spoilage_risk_by_category": (jobs.spoilage_risk_by_category,
                                   inventory.SPOILAGE_RISK_BY_CATEGORY_SQL),
     "store_scorecard": (jobs.store_scorecard, inventory.STORE_SCORECARD_SQL),
+    "store_stock_cover_by_category": (jobs.store_stock_cover_by_category,
+                                      inventory.STORE_STOCK_COVER_BY_CATEGORY_SQL),
     "order_current_status": (jobs.order_current_status, orders.ORDER_CURRENT_STATUS_SQL),
     "daily_order_volume": (jobs.daily_order_volume, orders.DAILY_ORDER_VOLUME_SQL),
     "order_status_summary": (jobs.order_status_summary, orders.ORDER_STATUS_SUMMARY_SQL),
