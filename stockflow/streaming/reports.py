@@ -83,18 +83,30 @@ def daily_order_counts(spark: SparkSession, parts: str) -> DataFrame:
 
 # Supplier delivery counts.
 
-def stream_supplier_delivery_counts(spark: SparkSession, root: str, orders: DataFrame,
+def write_order_suppliers(orders: DataFrame, path: str) -> DataFrame:
+    """Write the distinct (order_id, supplier_id) of refined orders once, for streams to join.
+
+    Each micro-batch of a stream-static join re-reads its static side; reading
+    this reduced, written table instead of re-deriving it from the order feed
+    keeps the per-batch cost to one scan of a narrow table.
+    """
+    order_suppliers(orders).write.mode("overwrite").parquet(path)
+    return orders.sparkSession.read.parquet(path)
+
+
+def stream_supplier_delivery_counts(spark: SparkSession, root: str, order_supplier: DataFrame,
                                     published: str, checkpoint: str) -> None:
     """Keep supplier reliability counts current as delivery files land.
 
-    ``orders`` are the refined orders (read whole at each batch).  Repeated
-    delivery lines and late files do not change the counts, since each
-    (supplier, status, delivery) is kept once in the stream's state.
+    ``order_supplier`` holds the distinct (order_id, supplier_id) of the known
+    orders (see ``write_order_suppliers``).  Repeated delivery lines and late
+    files do not change the counts, since each (supplier, status, delivery)
+    is kept once in the stream's state.
     """
     deliveries = refine_deliveries(feed_stream(spark, root, "deliveries"))
     pairs = (deliveries.where(F.col("order_id").isNotNull()
                               & F.col("delivery_status").isNotNull())
-             .join(order_suppliers(orders), "order_id")
+             .join(order_supplier.select("order_id", "supplier_id"), "order_id")
              .select("supplier_id", "delivery_status", "delivery_id")
              .dropDuplicates(["supplier_id", "delivery_status", "delivery_id"]))
     counts = pairs.groupBy("supplier_id", "delivery_status").agg(

@@ -139,3 +139,40 @@ def test_pipeline_rerun_gives_same_tables(spark):
     assert counts[("report", "store_sku_metrics")] == 1
     assert spark.table("store_fill_rate").where("status = 'Delivered'").first() \
         .delivered_order_count == 1
+
+
+def test_streaming_supplier_counts_ignore_repeated_and_late_lines(spark):
+    root, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    orders = spark.createDataFrame([("ORD-1", "SUP-1"), ("ORD-2", "SUP-1"), ("ORD-1", "SUP-1")],
+                                   "order_id string, supplier_id string")
+    order_supplier = reports.write_order_suppliers(orders, f"{work}/order_supplier")
+    published, checkpoint = f"{work}/published", f"{work}/chk"
+    on_time = ("DEL-1", "ORD-1", "2025-03-03", "Own Fleet", "On Time")
+    _landing_file(root, "deliveries", D(2025, 3, 3), "a.csv", [on_time])
+    reports.stream_supplier_delivery_counts(spark, root, order_supplier, published, checkpoint)
+    _landing_file(root, "deliveries", D(2025, 3, 1), "late.csv",
+                  [on_time, ("DEL-2", "ORD-2", "2025-03-02", "Own Fleet", "Late"),
+                   (None, "DEL-3", "ORD-2", "2025-03-02", "Own Fleet")], landed=D(2025, 3, 1))
+    reports.stream_supplier_delivery_counts(spark, root, order_supplier, published, checkpoint)
+    got = sorted(map(tuple, reports.published_supplier_delivery_counts(spark, published)
+                     .collect()))
+    assert got == [("SUP-1", "Late", 1, 0), ("SUP-1", "On Time", 1, 1)]
+
+
+def test_quarantine_routes_each_row_once(spark):
+    root, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    refined, quarantine, checkpoint = f"{work}/refined", f"{work}/quarantine", f"{work}/chk"
+    rows = [("INV-1", "ST-1", "SKU-1", "2025-04-01", "wala", "3", "2025-04-01 08:00:00"),
+            ("INV-2", "ST-1", "SKU-1", None, "4", "3", "2025-04-01 08:00:00"),
+            ("INV-3", "ST-1", "SKU-1", "2025-04-01", "N/A", "3", None),
+            ("INV-4", "ST-1", "SKU-1", "2025-04-01", "5", "3", None)]
+    _landing_file(root, "inventory", D(2025, 4, 1), "a.csv", rows)
+    for _ in range(2):
+        reports.stream_quality_quarantine(spark, root, refined, quarantine, checkpoint)
+    got = sorted((r.inventory_id, r.reason, r.raw_quantity, r.landing_path)
+                 for r in reports.read_quarantine(spark, quarantine).collect())
+    assert got == [("INV-2", "missing snapshot_date", "4", "inventory/2025/04/01/a.csv"),
+                   ("INV-3", "unknown quantity", "N/A", "inventory/2025/04/01/a.csv"),
+                   ("INV-4", "missing last_updated", "5", "inventory/2025/04/01/a.csv")]
+    clean = spark.read.parquet(refined).collect()
+    assert [(r.inventory_id, r.quantity_on_hand) for r in clean] == [("INV-1", 0)]
