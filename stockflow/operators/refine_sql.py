@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the refined tables, used to test the refine jobs.
+"""Check SQL (DuckDB dialect) for the refined tables, used to test the refine jobs.
 
 Each constant is one SELECT over the raw tables registered as views named
 ``raw_orders``, ``raw_deliveries``, ``raw_inventory``, ``raw_products`` and

@@ -223,6 +223,17 @@ latest_known AS (
                  quantity_on_hand DESC, reorder_level DESC NULLS LAST) = 1)
 """
 
+# Metrics from per-pair (stock, level, demand, shelf_life_days), as an SQL select list.
+_METRIC_COLUMNS_SQL = """
+    store_id, sku_id, shelf_life_days,
+    days AS days_of_inventory,
+    CASE WHEN stock > level THEN 'NO' ELSE 'YES' END AS reorder_flag,
+    shelf_life_days - days AS remaining_shelf_life,
+    CASE WHEN days < shelf_life_days THEN 'LOW RISK'
+         WHEN days >= shelf_life_days THEN 'HIGH RISK'
+         WHEN stock IS NULL THEN 'INVALID DATA'
+         ELSE 'HIGH RISK (NO DEMAND)' END AS spoilage_risk"""
+
 _NET_SQL = f"""
 {_LATEST_KNOWN_SQL},
 demand AS (
@@ -233,44 +244,31 @@ shelf AS (SELECT sku_id, max(shelf_life_days) AS shelf_life_days
           FROM refined_products GROUP BY 1 HAVING max(shelf_life_days) IS NOT NULL),
 net_base AS (
     SELECT d.store_id, d.sku_id, s.shelf_life_days, l.quantity_on_hand AS stock,
-           l.reorder_level AS level, d.demand
+           l.reorder_level AS level, d.demand,
+           l.quantity_on_hand / nullif(d.demand, 0) AS days
     FROM demand d
     JOIN latest_known l ON l.store_id = d.store_id AND l.sku_id = d.sku_id
     JOIN shelf s ON s.sku_id = d.sku_id),
-net AS (
-    SELECT store_id, sku_id, shelf_life_days,
-           stock / nullif(demand, 0) AS days_of_inventory,
-           CASE WHEN stock > level THEN 'NO' ELSE 'YES' END AS reorder_flag,
-           shelf_life_days - stock / nullif(demand, 0) AS remaining_shelf_life,
-           CASE WHEN stock / nullif(demand, 0) < shelf_life_days THEN 'LOW RISK'
-                WHEN stock / nullif(demand, 0) >= shelf_life_days THEN 'HIGH RISK'
-                WHEN stock IS NULL THEN 'INVALID DATA'
-                WHEN demand IS NULL OR demand = 0 THEN 'HIGH RISK (NO DEMAND)' END
-               AS spoilage_risk
-    FROM net_base)
+net AS (SELECT {_METRIC_COLUMNS_SQL} FROM net_base)
 """
 
 STORE_SKU_METRICS_SQL = f"""
 WITH {REFINED_CTES_SQL},
-base AS (
+combos AS (
     SELECT o.store_id, o.sku_id, p.shelf_life_days,
-           avg(CASE WHEN o.quantity_ordered < 0 THEN 0 ELSE o.quantity_ordered END) AS demand,
-           CAST(sum(i.quantity_on_hand) AS BIGINT) AS stock,
-           CAST(sum(i.reorder_level) AS BIGINT) AS level
+           CASE WHEN o.quantity_ordered < 0 THEN 0 ELSE o.quantity_ordered END AS clamped,
+           i.quantity_on_hand, i.reorder_level
     FROM refined_orders o
-    LEFT JOIN refined_products p ON o.sku_id = p.sku_id
-    LEFT JOIN refined_inventory i ON o.sku_id = i.sku_id AND o.store_id = i.store_id
-    WHERE p.shelf_life_days IS NOT NULL AND i.quantity_on_hand IS NOT NULL
-    GROUP BY 1, 2, 3)
-SELECT store_id, sku_id, shelf_life_days,
-       stock / nullif(demand, 0) AS days_of_inventory,
-       CASE WHEN stock > level THEN 'NO' ELSE 'YES' END AS reorder_flag,
-       shelf_life_days - stock / nullif(demand, 0) AS remaining_shelf_life,
-       CASE WHEN stock / nullif(demand, 0) < shelf_life_days THEN 'LOW RISK'
-            WHEN stock / nullif(demand, 0) >= shelf_life_days THEN 'HIGH RISK'
-            WHEN stock IS NULL THEN 'INVALID DATA'
-            WHEN demand IS NULL OR demand = 0 THEN 'HIGH RISK (NO DEMAND)' END AS spoilage_risk
-FROM base
+    JOIN refined_products p ON p.sku_id = o.sku_id
+    JOIN refined_inventory i ON i.store_id = o.store_id AND i.sku_id = o.sku_id
+    WHERE p.shelf_life_days IS NOT NULL AND i.quantity_on_hand IS NOT NULL),
+per_pair AS (
+    SELECT store_id, sku_id, shelf_life_days, avg(clamped) AS demand,
+           CAST(sum(quantity_on_hand) AS BIGINT) AS stock,
+           CAST(sum(reorder_level) AS BIGINT) AS level
+    FROM combos GROUP BY store_id, sku_id, shelf_life_days),
+with_days AS (SELECT *, stock / nullif(demand, 0) AS days FROM per_pair)
+SELECT {_METRIC_COLUMNS_SQL} FROM with_days
 """
 
 STORE_SKU_METRICS_NET_SQL = f"""

@@ -124,7 +124,7 @@ def read_registered(spark: SparkSession, table: str, feed: str) -> DataFrame:
 
 
 def alternate_format_scan(spark: SparkSession, path: str, fmt: str, feed: str) -> DataFrame:
-    """Read a feed delivered as JSON lines, Parquet or ORC under the all-text raw contract.
+    """Read a feed delivered as JSON lines, Parquet or ORC under the all-text raw schema.
 
     JSON is read with the declared all-text schema, so numbers and sentinels
     arrive as their text.  Parquet and ORC carry their own types: the declared

@@ -35,7 +35,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def tables_dir(data_root) -> str:
-    """The small-scale tables the reference SQL comparisons run on."""
+    """The small-scale tables the check SQL comparisons run on."""
     return os.path.join(data_root, "sf0.01")
 
 

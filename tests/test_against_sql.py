@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same raw tables."""
+"""Each job against its check SQL, run by DuckDB over the same raw tables."""
 
 from __future__ import annotations
 
