@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockflow.functions.lineage import landing_date_from_path, relative_landing_path
 from stockflow.schemas import RAW_COLUMNS
@@ -33,3 +33,17 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise err
+
+
+def start(writer: DataStreamWriter, trigger: dict | None = None) -> StreamingQuery | None:
+    """Start a stream.
+
+    With no ``trigger`` the stream processes everything landed so far and
+    stops (``availableNow``), and this call waits for it.  With a trigger
+    such as ``{"processingTime": "5 minutes"}`` it keeps running and the
+    query is returned to the caller.
+    """
+    if trigger is None:
+        run_until_caught_up(writer.trigger(availableNow=True).start())
+        return None
+    return writer.trigger(**trigger).start()

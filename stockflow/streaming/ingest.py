@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from stockflow.streaming.files import feed_stream, run_until_caught_up
+from stockflow.streaming.files import feed_stream, start
 
 
 def incremental_ingest(spark: SparkSession, root: str, feed: str, target: str,
-                       checkpoint: str) -> None:
+                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
     """Append every file landed since the last run to the Parquet table ``target``.
 
     Progress lives in ``checkpoint``: a restart neither reloads nor skips a
@@ -17,12 +18,10 @@ def incremental_ingest(spark: SparkSession, root: str, feed: str, target: str,
     commits each batch atomically, so readers never see a partial batch.
     """
     rows = feed_stream(spark, root, feed).drop("landing_path")
-    query = (rows.writeStream.format("parquet")
-             .option("checkpointLocation", checkpoint)
-             .option("path", target)
-             .trigger(availableNow=True)
-             .start())
-    run_until_caught_up(query)
+    writer = (rows.writeStream.format("parquet")
+              .option("checkpointLocation", checkpoint)
+              .option("path", target))
+    return start(writer, trigger)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:

@@ -21,13 +21,14 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.operators.latest import latest_by_max
 from stockflow.operators.refine import refine_deliveries, refine_inventory
 from stockflow.plans.inventory import PAIR, SNAPSHOT_ORDER
 from stockflow.plans.publish import committed, latest_commit, record_commit
 from stockflow.plans.suppliers import is_on_time, order_suppliers
-from stockflow.streaming.files import feed_stream, run_until_caught_up
+from stockflow.streaming.files import feed_stream, start
 
 QUARANTINE_REASONS = (
     ("snapshot_date", "missing snapshot_date"),
@@ -57,18 +58,17 @@ ORDER_PARTS_SCHEMA = "landing_date date, store_id string, order_id string, rows
 
 
 def stream_daily_order_counts(spark: SparkSession, root: str, parts: str,
-                              checkpoint: str) -> None:
+                              checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
     """Process newly landed order files into per-batch (day, store, order) row counts."""
     def write_part(batch: DataFrame, batch_id: int) -> None:
         reduced = batch.groupBy("landing_date", "store_id", "order_id").agg(
             F.count("*").alias("rows"))
         reduced.write.mode("overwrite").parquet(_batch_folder(parts, batch_id))
 
-    query = (feed_stream(spark, root, "orders").writeStream
-             .foreachBatch(write_part)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    writer = (feed_stream(spark, root, "orders").writeStream
+              .foreachBatch(write_part)
+              .option("checkpointLocation", checkpoint))
+    return start(writer, trigger)
 
 
 def daily_order_counts(spark: SparkSession, parts: str) -> DataFrame:
@@ -95,7 +95,8 @@ def write_order_suppliers(orders: DataFrame, path: str) -> DataFrame:
 
 
 def stream_supplier_delivery_counts(spark: SparkSession, root: str, order_supplier: DataFrame,
-                                    published: str, checkpoint: str) -> None:
+                                    published: str, checkpoint: str,
+                                    trigger: dict | None = None) -> StreamingQuery | None:
     """Keep supplier reliability counts current as delivery files land.
 
     ``order_supplier`` holds the distinct (order_id, supplier_id) of the known
@@ -121,11 +122,10 @@ def stream_supplier_delivery_counts(spark: SparkSession, root: str, order_suppli
         out.write.mode("overwrite").parquet(target)
         record_commit(spark, f"{published}/_log", "counts", f"{batch_id:012d}", target)
 
-    query = (counts.writeStream.outputMode("complete")
-             .foreachBatch(publish)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    writer = (counts.writeStream.outputMode("complete")
+              .foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    return start(writer, trigger)
 
 
 def published_supplier_delivery_counts(spark: SparkSession, published: str) -> DataFrame:
@@ -147,7 +147,7 @@ def _newest(df: DataFrame, count: F.Column) -> DataFrame:
 
 
 def stream_latest_inventory(spark: SparkSession, root: str, table: str,
-                            checkpoint: str) -> None:
+                            checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
     """Maintain the newest snapshot per store and SKU as inventory files land in any order.
 
     The stream's state holds one row per pair; a late, older snapshot never
@@ -174,11 +174,10 @@ def stream_latest_inventory(spark: SparkSession, root: str, table: str,
         merged.write.mode("overwrite").parquet(target)
         record_commit(spark, log, "snapshot", version, target)
 
-    query = (newest.writeStream.outputMode("update")
-             .foreachBatch(upsert)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    writer = (newest.writeStream.outputMode("update")
+              .foreachBatch(upsert)
+              .option("checkpointLocation", checkpoint))
+    return start(writer, trigger)
 
 
 def current_inventory(spark: SparkSession, table: str) -> DataFrame:
@@ -205,7 +204,8 @@ def quarantine_reason() -> F.Column:
 
 
 def stream_quality_quarantine(spark: SparkSession, root: str, refined_table: str,
-                              quarantine_table: str, checkpoint: str) -> None:
+                              quarantine_table: str, checkpoint: str,
+                              trigger: dict | None = None) -> StreamingQuery | None:
     """Route each landed inventory row to the refined table or to the quarantine."""
     staged = feed_stream(spark, root, "inventory").withColumn(
         "raw_quantity", F.col("quantity_on_hand"))
@@ -225,10 +225,9 @@ def stream_quality_quarantine(spark: SparkSession, root: str, refined_table: str
         finally:
             batch.unpersist()
 
-    query = (tagged.writeStream.foreachBatch(route)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    writer = (tagged.writeStream.foreachBatch(route)
+              .option("checkpointLocation", checkpoint))
+    return start(writer, trigger)
 
 
 def read_quarantine(spark: SparkSession, quarantine_table: str) -> DataFrame:

@@ -176,3 +176,19 @@ def test_quarantine_routes_each_row_once(spark):
                    ("INV-4", "missing last_updated", "5", "inventory/2025/04/01/a.csv")]
     clean = spark.read.parquet(refined).collect()
     assert [(r.inventory_id, r.quantity_on_hand) for r in clean] == [("INV-1", 0)]
+
+
+def test_ingest_keeps_running_with_a_processing_time_trigger(spark):
+    root, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    target, checkpoint = f"{work}/orders", f"{work}/chk"
+    _landing_file(root, "orders", D(2025, 3, 2), "a.csv", [_order(1)])
+    query = ingest.incremental_ingest(spark, root, "orders", target, checkpoint,
+                                      trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        _landing_file(root, "orders", D(2025, 3, 3), "b.csv", [_order(2)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.order_id for r in ingest.read_ingested(spark, target).collect()) == \
+        ["ORD-1", "ORD-2"]
