@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stockflow.functions.casts import id_in_range
 from stockflow.functions.products import pack_size, pack_uom
 from stockflow.operators import refine as R
 from stockflow.schemas import RAW_COLUMNS
@@ -186,3 +187,14 @@ def test_refine_plans_have_no_shuffle_and_no_python(spark, tables_dir, refine, f
     plan = _plan(df)
     assert "Exchange" not in plan
     assert "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("text,low,high,inside", [
+    ("DEL-5", None, None, True), ("DEL-5", 5, 5, True), ("DEL-5", 6, None, False),
+    ("DEL-5", None, 4, False), ("x DEL-12 y", 10, 20, True), ("DEL-", None, None, False),
+    ("TMP-5", None, None, False), (None, None, None, False),
+    ("DEL-99999999999999999999999", 1, None, True),
+])
+def test_id_in_range(spark, text, low, high, inside):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(id_in_range(F.col("t"), "DEL-", low, high).alias("x")).first().x is inside
