@@ -34,10 +34,24 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def replace_external_table(spark: SparkSession, name: str, create_sql: str) -> None:
+    """Run ``create_sql`` (a CREATE TABLE over existing files) after dropping an older entry.
+
+    Only an external table is replaced: dropping it removes catalog metadata,
+    never files.  A managed table of the same name is left alone and an error
+    is raised, since dropping it would delete data this job did not write.
+    """
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
+            raise ValueError(f"{name} is a {kind.lower()} table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(create_sql)
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Point catalog table ``name`` at the Parquet folder ``path`` (metadata only)."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    replace_external_table(spark, name, f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stockflow.functions.lineage import landing_date_from_path, relative_landing_path
+from stockflow.plans.publish import replace_external_table
 from stockflow.schemas import FEEDS, RAW_COLUMNS, raw_schema
 
 CORRUPT_RECORD = "_corrupt_record"
@@ -105,9 +106,9 @@ def register_raw_tables(spark: SparkSession, root: str, namespace: str = "raw",
         options = ", ".join(f"'{k}' '{v}'" for k, v in
                             {**CSV_OPTIONS, "path": feed_glob(root, feed)}.items()
                             if k != "columnNameOfCorruptRecord")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
         try:
-            spark.sql(f"CREATE TABLE {name} ({columns}) USING csv OPTIONS ({options})")
+            replace_external_table(
+                spark, name, f"CREATE TABLE {name} ({columns}) USING csv OPTIONS ({options})")
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise

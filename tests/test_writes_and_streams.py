@@ -192,3 +192,19 @@ def test_ingest_keeps_running_with_a_processing_time_trigger(spark):
         query.stop()
     assert sorted(r.order_id for r in ingest.read_ingested(spark, target).collect()) == \
         ["ORD-1", "ORD-2"]
+
+
+def test_registering_never_replaces_a_managed_table(spark):
+    import pytest
+
+    from stockflow.plans.publish import register_table
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS guarded")
+    spark.createDataFrame([(1,)], "x int").write.mode("overwrite").saveAsTable("guarded.kept")
+    with pytest.raises(ValueError):
+        register_table(spark, "guarded.kept", tempfile.mkdtemp())
+    assert spark.table("guarded.kept").count() == 1
+    path = f"{tempfile.mkdtemp()}/t"
+    spark.createDataFrame([(2,)], "x int").write.parquet(path)
+    register_table(spark, "guarded.external", path)
+    register_table(spark, "guarded.external", path)
+    assert spark.table("guarded.external").first().x == 2
