@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.operators import refine as R
 from stockflow.plans import dimensions, fill_rate, inventory, orders, quality, reconciliation
 from stockflow.plans import suppliers, writes
-from stockflow.plans.publish import publish_view, replace_table
+from stockflow.plans.publish import publish_view, write_table
 from stockflow.schemas import RAW_COLUMNS
 from stockflow.session import new_work_dir
 from stockflow.sources.tables import read_all_raw, read_raw, spread
@@ -62,7 +62,7 @@ def _refined_all(spark, d) -> dict[str, DataFrame]:
 
 
 def _replace(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return replace_table(df, f"{new_work_dir(spark, name)}/{name}")
+    return write_table(df, f"{new_work_dir(spark, name)}/{name}")
 
 
 # Refine jobs: replace each refined table whole.

@@ -3,7 +3,7 @@
 Steps:
 
 1. Register the five landing feeds as all-text raw tables (namespace ``raw``).
-2. Refine each feed and write it to ``<warehouse>/refined/<feed>/run=<run_id>``;
+2. Refine each feed and write it to a new folder under ``<warehouse>/refined/<feed>/``;
    a table is recorded in the commit log only after its write succeeded.
 3. Point the refined tables (namespace ``refined``) at the committed folders.
 4. Publish the three report views over them.
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from stockflow.operators import refine as R
 from stockflow.plans.fill_rate import store_fill_rate
 from stockflow.plans.inventory import store_sku_metrics
-from stockflow.plans.publish import committed, ensure_namespace, publish_view, record_commit
+from stockflow.plans.publish import committed, ensure_namespace, fresh_folder, publish_view
+from stockflow.plans.publish import record_commit
 from stockflow.plans.publish import register_table
 from stockflow.plans.suppliers import supplier_reliability_score
 from stockflow.schemas import FEEDS
@@ -51,8 +52,8 @@ def refresh_all_layers(spark: SparkSession, landing_root: str, warehouse: str,
     for feed in FEEDS:
         path = done.get((f"refined.{feed}", run_id))
         if path is None:
-            path = f"{warehouse}/refined/{feed}/run={run_id}"
-            REFINERS[feed](raw[feed].drop("landing_date")).write.mode("overwrite").parquet(path)
+            path = fresh_folder(f"{warehouse}/refined/{feed}", f"run-{run_id}")
+            REFINERS[feed](raw[feed].drop("landing_date")).write.mode("errorifexists").parquet(path)
             record_commit(spark, log, f"refined.{feed}", run_id, path)
         register_table(spark, f"refined.{feed}", path)
         refined[feed] = spark.table(f"refined.{feed}")

@@ -1,14 +1,17 @@
 """Publishing results: namespaces, whole-table replacement, views and a commit log.
 
 Plain Parquet folders have no atomic replace.  Jobs that must survive a
-failure therefore write each result to a new folder and record it in a small
-commit log (a Parquet table of one row per commit) only after the write has
-succeeded.  Readers follow the log, so a half-written folder is never read,
-and a rerun can skip whatever the log shows as done.
+failure therefore write each result to a new, uniquely named folder and
+record it in a small commit log (a Parquet table of one row per commit) only
+after the write has succeeded.  Readers follow the log, so a half-written
+folder is never read, a rerun skips whatever the log shows as done, and no
+job ever deletes or overwrites a folder written by an earlier run.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +25,50 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name}{where}")
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` whole with ``df`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` whole as a new Parquet table at ``path`` and return it read back.
+
+    The path must not exist yet: a table is replaced by writing a new one and
+    pointing readers at it (see ``register_table`` and the commit log).
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def fresh_folder(root: str, name: str) -> str:
+    """A new, uniquely named folder path under ``root`` for one attempt of a write."""
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_once(spark: SparkSession, log_path: str, name: str, version: str,
+               outputs: list[tuple[DataFrame, str, str]]) -> dict[str, str]:
+    """Write one unit of work exactly once: ``outputs`` are (frame, root, label).
+
+    If (name, version) is already committed the write is skipped (a replay
+    after success).  Otherwise every frame goes to a fresh folder under its
+    root and all folders are committed together; a replay after a failure
+    writes new folders, and the abandoned ones are never read.  Returns the
+    committed folder of each label.
+    """
+    done = committed(spark, log_path)
+    if (name, version) in done:
+        return {label: done[(f"{name}:{label}", version)] for _df, _root, label in outputs}
+    paths = {}
+    for df, root, label in outputs:
+        paths[label] = fresh_folder(root, f"{name}-{version}-{label}")
+        df.write.mode("errorifexists").parquet(paths[label])
+    record_commit(spark, log_path, name, version, "",
+                  *[(f"{name}:{label}", version, path) for label, path in paths.items()])
+    return paths
+
+
+def committed_paths(spark: SparkSession, log_path: str, name: str, label: str) -> list[str]:
+    """Every committed folder of ``label`` written by ``write_once`` under ``name``."""
+    rows = (read_log(spark, log_path).where(F.col("name") == f"{name}:{label}")
+            .select("path").distinct().collect())
+    return [r.path for r in rows]
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a (session) view named ``name`` and return the view."""
     df.createOrReplaceTempView(name)

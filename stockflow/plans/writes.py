@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.lineage import landing_date_from_path
 from stockflow.operators.latest import first_per_key
 from stockflow.operators.refine import refine_orders, store_winner_order, type_stores
-from stockflow.plans.publish import committed, latest_commit, record_commit
+from stockflow.plans.publish import committed, fresh_folder, latest_commit, record_commit
 
 CLUSTER_COLUMNS = ("store_id", "sku_id")
 
@@ -90,8 +90,8 @@ def merge_store_day(spark: SparkSession, raw_stores: DataFrame, day: dt.date, ro
         batch = spark.read.parquet(done[("store_dimension", versions[-1])]).unionByName(batch)
     merged = first_per_key(batch, ["store_id"], store_winner_order())
     version = f"{len(versions) + 1:08d}"
-    target = f"{root}/version={version}"
-    merged.write.mode("overwrite").parquet(target)
+    target = fresh_folder(root, f"version-{version}")
+    merged.write.mode("errorifexists").parquet(target)
     record_commit(spark, log, "store_dimension", version, target,
                   ("merged_day", day.isoformat(), target))
     done[("store_dimension", version)] = target

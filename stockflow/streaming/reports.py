@@ -1,9 +1,10 @@
 """Reports kept current as files land.
 
 * Daily order counts: each micro-batch writes its rows reduced to one row
-  per (landing day, store, order) into a folder named by the batch id; the
-  report sums those parts.  A replayed batch overwrites its own folder, so
-  a restart never double counts, and a late file simply adds rows to its day.
+  per (landing day, store, order) as a part committed under its batch id;
+  the report sums the committed parts.  A batch replayed after its commit is
+  skipped, so a restart never double counts, and a late file simply adds
+  rows to its day.
 * Supplier delivery counts: deliveries are refined, met with the known
   orders (a stream-static join) and deduplicated on (supplier, status,
   delivery) in the stream's state, then counted per (supplier, status); the
@@ -13,12 +14,14 @@
   upserted into a versioned snapshot table.
 * Quality quarantine: each batch splits into usable snapshots (appended to
   the refined table) and unusable rows with a reason (appended to the
-  quarantine), both in folders named by batch id.
+  quarantine); both parts of a batch are committed together.
+
+Every output is written to a fresh folder and committed in a log, so a
+batch replayed after a failure never reads or removes a half-written folder.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stockflow.operators.latest import latest_by_max
 from stockflow.operators.refine import refine_deliveries, refine_inventory
 from stockflow.plans.inventory import PAIR, SNAPSHOT_ORDER
-from stockflow.plans.publish import committed, latest_commit, record_commit
+from stockflow.plans.publish import committed, committed_paths, latest_commit, write_once
+from stockflow.plans.publish import write_table
 from stockflow.plans.suppliers import is_on_time, order_suppliers
 from stockflow.streaming.files import feed_stream, start
 
@@ -37,19 +41,16 @@ QUARANTINE_REASONS = (
 )
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id:012d}"
+def _version(batch_id: int) -> str:
+    return f"{batch_id:012d}"
 
 
-def _read_parts(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All batch folders under ``root`` with the given columns (empty before any batch)."""
-    empty = spark.createDataFrame([], schema)
-    try:
-        return spark.read.parquet(root).select(*empty.columns)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return empty
+def _read_parts(spark: SparkSession, root: str, name: str, label: str, schema: str) -> DataFrame:
+    """Every committed part of ``label`` under ``root`` (empty before any batch)."""
+    paths = committed_paths(spark, f"{root}/_log", name, label)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 # Daily order counts.
@@ -63,7 +64,8 @@ def stream_daily_order_counts(spark: SparkSession, root: str, parts: str,
     def write_part(batch: DataFrame, batch_id: int) -> None:
         reduced = batch.groupBy("landing_date", "store_id", "order_id").agg(
             F.count("*").alias("rows"))
-        reduced.write.mode("overwrite").parquet(_batch_folder(parts, batch_id))
+        write_once(spark, f"{parts}/_log", "batch", _version(batch_id),
+                   [(reduced, parts, "rows")])
 
     writer = (feed_stream(spark, root, "orders").writeStream
               .foreachBatch(write_part)
@@ -73,7 +75,7 @@ def stream_daily_order_counts(spark: SparkSession, root: str, parts: str,
 
 def daily_order_counts(spark: SparkSession, parts: str) -> DataFrame:
     """Order rows and distinct orders per landing day and store, over every batch so far."""
-    rows = _read_parts(spark, parts, ORDER_PARTS_SCHEMA)
+    rows = _read_parts(spark, parts, "batch", "rows", ORDER_PARTS_SCHEMA)
     per_order = rows.groupBy("landing_date", "store_id", "order_id").agg(
         F.sum("rows").alias("rows"))
     return per_order.groupBy("landing_date", "store_id").agg(
@@ -90,8 +92,7 @@ def write_order_suppliers(orders: DataFrame, path: str) -> DataFrame:
     this reduced, written table instead of re-deriving it from the order feed
     keeps the per-batch cost to one scan of a narrow table.
     """
-    order_suppliers(orders).write.mode("overwrite").parquet(path)
-    return orders.sparkSession.read.parquet(path)
+    return write_table(order_suppliers(orders), path)
 
 
 def stream_supplier_delivery_counts(spark: SparkSession, root: str, order_supplier: DataFrame,
@@ -118,9 +119,8 @@ def stream_supplier_delivery_counts(spark: SparkSession, root: str, order_suppli
             "supplier_id", "delivery_status", "delivery_count",
             F.when(is_on_time(F.col("delivery_status")), F.col("delivery_count"))
             .otherwise(F.lit(0)).cast("bigint").alias("on_time_delivery_count"))
-        target = _batch_folder(published, batch_id)
-        out.write.mode("overwrite").parquet(target)
-        record_commit(spark, f"{published}/_log", "counts", f"{batch_id:012d}", target)
+        write_once(spark, f"{published}/_log", "counts", _version(batch_id),
+                   [(out, published, "table")])
 
     writer = (counts.writeStream.outputMode("complete")
               .foreachBatch(publish)
@@ -130,7 +130,7 @@ def stream_supplier_delivery_counts(spark: SparkSession, root: str, order_suppli
 
 def published_supplier_delivery_counts(spark: SparkSession, published: str) -> DataFrame:
     """The latest published supplier delivery counts."""
-    path = latest_commit(spark, f"{published}/_log", "counts")
+    path = latest_commit(spark, f"{published}/_log", "counts:table")
     schema = ("supplier_id string, delivery_status string, delivery_count bigint, "
               "on_time_delivery_count bigint")
     return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
@@ -161,18 +161,17 @@ def stream_latest_inventory(spark: SparkSession, root: str, table: str,
     log = f"{table}/_log"
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
+        version = _version(batch_id)
         done = committed(spark, log)
         if ("snapshot", version) in done:
             return
-        earlier = [v for (name, v) in done if name == "snapshot" and v < version]
+        earlier = [v for (name, v) in done if name == "snapshot:table" and v < version]
         merged = changed.select(*SNAPSHOT_COLUMNS)
         if earlier:
-            merged = spark.read.parquet(done[("snapshot", max(earlier))]).unionByName(merged)
+            previous = done[("snapshot:table", max(earlier))]
+            merged = spark.read.parquet(previous).unionByName(merged)
             merged = _newest(merged, F.max("snapshot_count")).select(*SNAPSHOT_COLUMNS)
-        target = f"{table}/version={version}"
-        merged.write.mode("overwrite").parquet(target)
-        record_commit(spark, log, "snapshot", version, target)
+        write_once(spark, log, "snapshot", version, [(merged, table, "table")])
 
     writer = (newest.writeStream.outputMode("update")
               .foreachBatch(upsert)
@@ -182,7 +181,7 @@ def stream_latest_inventory(spark: SparkSession, root: str, table: str,
 
 def current_inventory(spark: SparkSession, table: str) -> DataFrame:
     """The current snapshot table: one row per store and SKU."""
-    path = latest_commit(spark, f"{table}/_log", "snapshot")
+    path = latest_commit(spark, f"{table}/_log", "snapshot:table")
     schema = ("store_id string, sku_id string, inventory_id string, snapshot_date date, "
               "quantity_on_hand bigint, reorder_level bigint, last_updated timestamp_ntz, "
               "snapshot_count bigint")
@@ -215,13 +214,12 @@ def stream_quality_quarantine(spark: SparkSession, root: str, refined_table: str
     def route(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
         try:
-            (batch.where(F.col("reason").isNull())
-             .drop("reason", "raw_quantity", "landing_path")
-             .write.mode("overwrite").parquet(_batch_folder(refined_table, batch_id)))
-            (batch.where(F.col("reason").isNotNull())
-             .select("inventory_id", "store_id", "sku_id", "reason", "raw_quantity",
-                     "landing_path")
-             .write.mode("overwrite").parquet(_batch_folder(quarantine_table, batch_id)))
+            clean = batch.where(F.col("reason").isNull()).drop(
+                "reason", "raw_quantity", "landing_path")
+            bad = batch.where(F.col("reason").isNotNull()).select(
+                "inventory_id", "store_id", "sku_id", "reason", "raw_quantity", "landing_path")
+            write_once(spark, f"{quarantine_table}/_log", "batch", _version(batch_id),
+                       [(clean, refined_table, "refined"), (bad, quarantine_table, "quarantine")])
         finally:
             batch.unpersist()
 
@@ -232,4 +230,14 @@ def stream_quality_quarantine(spark: SparkSession, root: str, refined_table: str
 
 def read_quarantine(spark: SparkSession, quarantine_table: str) -> DataFrame:
     """Every quarantined row so far."""
-    return _read_parts(spark, quarantine_table, QUARANTINE_SCHEMA)
+    return _read_parts(spark, quarantine_table, "batch", "quarantine", QUARANTINE_SCHEMA)
+
+
+REFINED_INVENTORY_SCHEMA = ("inventory_id string, store_id string, sku_id string, "
+                            "snapshot_date date, quantity_on_hand bigint, reorder_level bigint, "
+                            "last_updated timestamp_ntz")
+
+
+def read_routed_inventory(spark: SparkSession, quarantine_table: str) -> DataFrame:
+    """Every usable snapshot appended so far by the quarantine stream."""
+    return _read_parts(spark, quarantine_table, "batch", "refined", REFINED_INVENTORY_SCHEMA)

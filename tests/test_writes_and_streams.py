@@ -174,7 +174,7 @@ def test_quarantine_routes_each_row_once(spark):
     assert got == [("INV-2", "missing snapshot_date", "4", "inventory/2025/04/01/a.csv"),
                    ("INV-3", "unknown quantity", "N/A", "inventory/2025/04/01/a.csv"),
                    ("INV-4", "missing last_updated", "5", "inventory/2025/04/01/a.csv")]
-    clean = spark.read.parquet(refined).collect()
+    clean = reports.read_routed_inventory(spark, quarantine).collect()
     assert [(r.inventory_id, r.quantity_on_hand) for r in clean] == [("INV-1", 0)]
 
 
@@ -208,3 +208,19 @@ def test_registering_never_replaces_a_managed_table(spark):
     register_table(spark, "guarded.external", path)
     register_table(spark, "guarded.external", path)
     assert spark.table("guarded.external").first().x == 2
+
+
+def test_write_once_skips_committed_work_and_ignores_abandoned_folders(spark):
+    from stockflow.plans.publish import committed_paths, write_once
+    root = tempfile.mkdtemp()
+    log = f"{root}/_log"
+    # an attempt that wrote its folder but failed before committing
+    spark.createDataFrame([(9,)], "x int").write.parquet(f"{root}/abandoned")
+    first = write_once(spark, log, "batch", "000001",
+                       [(spark.createDataFrame([(1,)], "x int"), root, "rows")])
+    again = write_once(spark, log, "batch", "000001",
+                       [(spark.createDataFrame([(2,)], "x int"), root, "rows")])
+    assert first == again
+    paths = committed_paths(spark, log, "batch", "rows")
+    assert paths == [first["rows"]]
+    assert [r.x for r in spark.read.parquet(*paths).collect()] == [1]
