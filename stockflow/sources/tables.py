@@ -18,10 +18,12 @@ def spread(df: DataFrame) -> DataFrame:
     large table, is returned unchanged, so no shuffle is added at scale.
     Column pruning and filters still reach the scan through the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access (such as Spark Connect) keep the scan as is
+    return df if splits >= cores else df.repartition(cores)
 
 
 def read_raw(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
