@@ -198,3 +198,13 @@ def test_refine_plans_have_no_shuffle_and_no_python(spark, tables_dir, refine, f
 def test_id_in_range(spark, text, low, high, inside):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(id_in_range(F.col("t"), "DEL-", low, high).alias("x")).first().x is inside
+
+
+def test_command_line_lists_every_job(capsys):
+    from stockflow.__main__ import available_jobs, main
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    names = available_jobs()
+    assert len(names) >= 60
+    for name in ("refine_orders", "store_sku_metrics", "multi_day_reprocess"):
+        assert name in names and name in listed
