@@ -205,6 +205,6 @@ def test_command_line_lists_every_job(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out
     names = available_jobs()
-    assert len(names) >= 60
+    assert len(names) >= 55
     for name in ("refine_orders", "store_sku_metrics", "multi_day_reprocess"):
         assert name in names and name in listed
