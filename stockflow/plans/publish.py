@@ -4,8 +4,10 @@ Plain Parquet folders have no atomic replace.  Jobs that must survive a
 failure therefore write each result to a new, uniquely named folder and
 record it in a small commit log (a Parquet table of one row per commit) only
 after the write has succeeded.  Readers follow the log, so a half-written
-folder is never read, a rerun skips whatever the log shows as done, and no
-job ever deletes or overwrites a folder written by an earlier run.
+folder is never read, a rerun skips whatever the log shows as done, and these
+writers never delete or overwrite a folder written by an earlier run.  (The
+day-partitioned orders writer in ``stockflow.plans.writes`` is the one writer
+meant to replace data: it overwrites exactly the day partitions it is given.)
 """
 
 from __future__ import annotations
