@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from stockflow.functions.casts import clamp_negative, strict_double, strict_long
 from stockflow.functions.dates import date_candidates, resolve_mixed_date
 from stockflow.functions.lineage import landing_date_from_path
-from stockflow.functions.metrics import safe_ratio
 from stockflow.operators.latest import latest_by_max, top_n_per_key
 from stockflow.operators.refine_sql import (
     LANDING_DATE_SQL,
