@@ -52,9 +52,11 @@ def write_once(spark: SparkSession, log_path: str, name: str, version: str,
     writes new folders, and the abandoned ones are never read.  Returns the
     committed folder of each label.
     """
-    done = committed(spark, log_path)
-    if (name, version) in done:
-        return {label: done[(f"{name}:{label}", version)] for _df, _root, label in outputs}
+    done = {r.name: r.path for r in read_log(spark, log_path)
+            .where(F.col("version") == version)
+            .where(F.col("name").startswith(name)).collect()}
+    if name in done:
+        return {label: done[f"{name}:{label}"] for _df, _root, label in outputs}
     paths = {}
     for df, root, label in outputs:
         paths[label] = fresh_folder(root, f"{name}-{version}-{label}")
@@ -119,8 +121,18 @@ def record_commit(spark: SparkSession, log_path: str, name: str, version: str, p
     rows.coalesce(1).write.mode("append").parquet(log_path)
 
 
-def latest_commit(spark: SparkSession, log_path: str, name: str) -> str | None:
-    """Path of the greatest committed version of ``name``, or None."""
-    rows = (read_log(spark, log_path).where(F.col("name") == name)
-            .orderBy(F.col("version").desc()).limit(1).collect())
+def latest_commit(spark: SparkSession, log_path: str, name: str,
+                  before: str | None = None) -> str | None:
+    """Path of the greatest committed version of ``name`` (below ``before`` if given)."""
+    log = read_log(spark, log_path).where(F.col("name") == name)
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    rows = log.orderBy(F.col("version").desc()).limit(1).collect()
     return rows[0].path if rows else None
+
+
+def is_committed(spark: SparkSession, log_path: str, name: str, version: str) -> bool:
+    """Whether (name, version) is in the commit log."""
+    log = read_log(spark, log_path)
+    return bool(log.where((F.col("name") == name) & (F.col("version") == version))
+                .limit(1).collect())

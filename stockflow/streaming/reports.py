@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockflow.operators.latest import latest_by_max
 from stockflow.operators.refine import refine_deliveries, refine_inventory
 from stockflow.plans.inventory import PAIR, SNAPSHOT_ORDER
-from stockflow.plans.publish import committed, committed_paths, latest_commit, write_once
+from stockflow.plans.publish import committed_paths, is_committed, latest_commit, write_once
 from stockflow.plans.publish import write_table
 from stockflow.plans.suppliers import is_on_time, order_suppliers
 from stockflow.streaming.files import feed_stream, start
@@ -162,13 +162,11 @@ def stream_latest_inventory(spark: SparkSession, root: str, table: str,
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         version = _version(batch_id)
-        done = committed(spark, log)
-        if ("snapshot", version) in done:
+        if is_committed(spark, log, "snapshot", version):
             return
-        earlier = [v for (name, v) in done if name == "snapshot:table" and v < version]
+        previous = latest_commit(spark, log, "snapshot:table", before=version)
         merged = changed.select(*SNAPSHOT_COLUMNS)
-        if earlier:
-            previous = done[("snapshot:table", max(earlier))]
+        if previous is not None:
             merged = spark.read.parquet(previous).unionByName(merged)
             merged = _newest(merged, F.max("snapshot_count")).select(*SNAPSHOT_COLUMNS)
         write_once(spark, log, "snapshot", version, [(merged, table, "table")])
