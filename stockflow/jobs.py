@@ -179,6 +179,12 @@ def supplier_lead_time_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               _deliveries(spark, tables_dir))
 
 
+def delivery_delay_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries per carrier and delay bucket against the expected date."""
+    return suppliers.delivery_delay_by_carrier(_orders(spark, tables_dir),
+                                               _deliveries(spark, tables_dir))
+
+
 def delivery_order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders without deliveries and deliveries without orders."""
     return reconciliation.delivery_order_reconciliation(_orders(spark, tables_dir),

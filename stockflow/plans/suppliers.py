@@ -181,6 +181,42 @@ def supplier_lead_time_trend(orders: DataFrame, deliveries: DataFrame,
         "on_time_rate", safe_ratio(F.col("on_time_count"), F.col("delivery_count")))
 
 
+# Delay buckets (days after the expected delivery date), in order: label, upper bound.
+DELAY_BUCKETS = (("early", -1), ("on time", 0), ("1-2 days", 2), ("3-6 days", 6))
+LATEST_BUCKET = "7+ days"
+
+
+def delay_bucket(delay) -> F.Column:
+    """The delay bucket of a delay in days (NULL stays NULL)."""
+    bucket = F.when(delay.isNotNull(), F.lit(LATEST_BUCKET))
+    for label, upper in reversed(DELAY_BUCKETS):
+        bucket = F.when(delay <= upper, F.lit(label)).otherwise(bucket)
+    return bucket
+
+
+def delivery_delay_by_carrier(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How late each carrier delivers against the order's expected date, in day buckets.
+
+    Combinations are the distinct (carrier, delivery, expected date, delivery
+    date) of orders met by a delivery, both dates known.  Per carrier and
+    bucket: the combinations and the distinct deliveries among them.
+    """
+    od = (orders.where(F.col("order_id").isNotNull()
+                       & F.col("expected_delivery_date_refined").isNotNull())
+          .select("order_id", "expected_delivery_date_refined").distinct())
+    dl = (deliveries.where(F.col("order_id").isNotNull()
+                           & F.col("actual_delivery_date").isNotNull())
+          .select("order_id", "delivery_id", "carrier", "actual_delivery_date").distinct())
+    combos = (od.join(dl, "order_id")
+              .select("carrier", "delivery_id", "expected_delivery_date_refined",
+                      "actual_delivery_date").distinct())
+    delay = F.datediff(F.col("actual_delivery_date"), F.col("expected_delivery_date_refined"))
+    return (combos.withColumn("delay_bucket", delay_bucket(delay))
+            .groupBy("carrier", "delay_bucket")
+            .agg(F.count("*").alias("combination_count"),
+                 F.count_distinct("delivery_id").alias("delivery_count")))
+
+
 def supplier_scorecard(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per supplier: order volume, fill rate, status and lead-time on-time rates."""
     from stockflow.plans.fill_rate import fill_rate_by
@@ -316,3 +352,19 @@ SELECT supplier_id, CAST(date_trunc('month', order_date_refined) AS DATE) AS mon
            / count(DISTINCT delivery_id) AS on_time_rate
 FROM leads GROUP BY 1, 2
 """
+
+DELIVERY_DELAY_BY_CARRIER_SQL = f"""
+WITH {REFINED_CTES_SQL},
+combos AS (
+    SELECT DISTINCT d.carrier, d.delivery_id, o.expected_delivery_date_refined,
+           d.actual_delivery_date,
+           datediff('day', o.expected_delivery_date_refined, d.actual_delivery_date) AS delay
+    FROM refined_orders o JOIN refined_deliveries d ON o.order_id = d.order_id
+    WHERE o.expected_delivery_date_refined IS NOT NULL AND d.actual_delivery_date IS NOT NULL)
+SELECT carrier,
+       CASE WHEN delay < 0 THEN 'early' WHEN delay = 0 THEN 'on time'
+            WHEN delay <= 2 THEN '1-2 days' WHEN delay <= 6 THEN '3-6 days'
+            ELSE '7+ days' END AS delay_bucket,
+       count(*) AS combination_count, count(DISTINCT delivery_id) AS delivery_count
+FROM combos GROUP BY 1, 2
+"""

@@ -30,6 +30,8 @@ CASES = {
                                    suppliers.SUPPLIER_DELAY_VS_EXPECTED_SQL),
     "supplier_scorecard": (jobs.supplier_scorecard, suppliers.SUPPLIER_SCORECARD_SQL),
     "carrier_on_time_rate": (jobs.carrier_on_time_rate, suppliers.CARRIER_ON_TIME_RATE_SQL),
+    "delivery_delay_by_carrier": (jobs.delivery_delay_by_carrier,
+                                  suppliers.DELIVERY_DELAY_BY_CARRIER_SQL),
     "supplier_lead_time_trend": (jobs.supplier_lead_time_trend,
                                  suppliers.SUPPLIER_LEAD_TIME_TREND_SQL),
     "delivery_order_reconciliation": (jobs.delivery_order_reconciliation,

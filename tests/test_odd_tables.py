@@ -15,7 +15,7 @@ from tests.test_against_sql import CASES
 
 READS_DELIVERY_DATE = {"refine_deliveries", "supplier_on_time_by_lead_days",
                        "supplier_delay_vs_expected", "supplier_scorecard",
-                       "supplier_lead_time_trend"}
+                       "supplier_lead_time_trend", "delivery_delay_by_carrier"}
 
 
 @pytest.mark.parametrize("name", sorted(set(CASES) - READS_DELIVERY_DATE))

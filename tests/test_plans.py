@@ -18,6 +18,7 @@ PLANNED_JOBS = [
     "supplier_on_time_rate", "supplier_reliability_by_carrier",
     "supplier_on_time_by_lead_days", "lead_time_percentiles", "supplier_delay_vs_expected",
     "supplier_scorecard", "supplier_lead_time_trend", "carrier_on_time_rate",
+    "delivery_delay_by_carrier",
     "delivery_order_reconciliation", "store_sku_metrics_net", "latest_inventory_snapshot",
     "reorder_list", "inventory_value_by_store", "stockout_days", "spoilage_risk_by_category",
     "store_stock_cover_by_category", "store_scorecard", "order_current_status",
