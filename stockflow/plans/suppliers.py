@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.metrics import safe_ratio
 from stockflow.operators.refine_sql import REFINED_CTES_SQL
+from stockflow.plans.fill_rate import fill_rate_by
 
 ON_TIME = "ON TIME"
 
@@ -219,23 +220,19 @@ def delivery_delay_by_carrier(orders: DataFrame, deliveries: DataFrame) -> DataF
 
 def supplier_scorecard(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per supplier: order volume, fill rate, status and lead-time on-time rates."""
-    from stockflow.plans.fill_rate import fill_rate_by
-
     known = orders.where(F.col("supplier_id").isNotNull())
     volume = fill_rate_by(known, ("supplier_id",))
     status_rate = supplier_on_time_rate(orders, deliveries).select(
         "supplier_id", F.col("on_time_rate").alias("status_on_time_rate"))
-    pairs = lead_pairs(orders, deliveries)
-    per_delivery = pairs.groupBy("supplier_id", "delivery_id").agg(
-        F.max(F.col("lead").between(0, LEAD_DAYS_ON_TIME)).alias("on_time"))
-    lead_rate = per_delivery.groupBy("supplier_id").agg(
+    per_delivery = lead_pairs(orders, deliveries).groupBy("supplier_id", "delivery_id").agg(
+        F.max(F.col("lead").between(0, LEAD_DAYS_ON_TIME)).alias("on_time"),
+        F.sum("lead").alias("lead_sum"), F.count("*").alias("combos"))
+    lead = per_delivery.groupBy("supplier_id").agg(
         safe_ratio(F.count(F.when(F.col("on_time"), True)), F.count("delivery_id"))
-        .alias("lead_on_time_rate"))
-    mean_lead = pairs.groupBy("supplier_id").agg(
-        F.avg(F.col("lead").cast("double")).alias("mean_lead_days"))
+        .alias("lead_on_time_rate"),
+        (F.sum("lead_sum") / F.sum("combos")).alias("mean_lead_days"))
     return (volume.join(status_rate, "supplier_id", "left")
-                  .join(lead_rate, "supplier_id", "left")
-                  .join(mean_lead, "supplier_id", "left")
+                  .join(lead, "supplier_id", "left")
                   .select("supplier_id", "order_count", "delivered_order_count", "fill_rate",
                           "status_on_time_rate", "lead_on_time_rate", "mean_lead_days"))
 
