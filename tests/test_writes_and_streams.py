@@ -224,3 +224,30 @@ def test_write_once_skips_committed_work_and_ignores_abandoned_folders(spark):
     paths = committed_paths(spark, log, "batch", "rows")
     assert paths == [first["rows"]]
     assert [r.x for r in spark.read.parquet(*paths).collect()] == [1]
+
+
+def test_pipeline_resumes_after_a_failure(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from stockflow.plans.publish import committed
+    root, warehouse = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _landing_file(root, "deliveries", D(2025, 3, 3), "d.csv",
+                  [("DEL-1", "ORD-1", "2025-03-03", "Own Fleet", "On Time")])
+    _landing_file(root, "inventory", D(2025, 3, 2), "i.csv",
+                  [("INV-1", "ST-1", "SKU-1", "2025-03-02", "7", "4", "2025-03-02 08:00:00")])
+    bad = _landing_file(root, "orders", D(2025, 3, 2), "o.csv", [_order(1, qty="seven")])
+    _landing_file(root, "products", D(2025, 1, 1), "p.csv",
+                  [("SKU-1", "Soap 100g", "Home", "12.00", "30", "unit")])
+    _landing_file(root, "stores", D(2025, 1, 1), "s.csv",
+                  [("ST-1", "Main", "City", "North", "Market", "2020-01-01", "SUP-1")])
+    with pytest.raises(PySparkException, match="quantity_ordered"):
+        refresh_all_layers(spark, root, warehouse, "r1")
+    before = committed(spark, f"{warehouse}/_log")
+    assert set(before) == {("refined.deliveries", "r1"), ("refined.inventory", "r1")}
+    with open(bad, "w", encoding="utf-8") as fh:
+        fh.write(",".join(RAW_COLUMNS["orders"]) + "\n" + ",".join(_order(1)) + "\n")
+    refresh_all_layers(spark, root, warehouse, "r1").collect()
+    after = committed(spark, f"{warehouse}/_log")
+    assert len(after) == 5
+    assert all(after[key] == path for key, path in before.items())
