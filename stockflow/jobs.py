@@ -283,6 +283,11 @@ def order_price_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         _products(spark, tables_dir))
 
 
+def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status changes between consecutive landed versions of orders."""
+    return orders.order_status_transitions(read_raw(spark, tables_dir, "orders"))
+
+
 def order_duplicate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact repeats and conflicting statuses per store."""
     return orders.order_duplicate_profile(read_raw(spark, tables_dir, "orders"))

@@ -9,7 +9,7 @@ points), so the choice is total and does not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.casts import clamp_negative, strict_double, strict_long
@@ -145,6 +145,34 @@ def order_duplicate_profile(raw_orders: DataFrame) -> DataFrame:
         "order_count", "conflicting_status_orders")
 
 
+def order_status_transitions(raw_orders: DataFrame) -> DataFrame:
+    """How orders move between statuses: changes between consecutive landed versions.
+
+    An order's versions are its distinct (landing day, landed_at, status)
+    rows, in landing order (status as written breaks ties within a file).
+    Collapsing repeats first bounds an order's versions by the number of
+    landing files rather than by its row count, so the window below never
+    holds a hot order's raw rows.  A transition is a pair of consecutive
+    versions whose status differs (NULL is a status).  Per (from_status,
+    to_status): the transitions and the distinct orders making them.
+    """
+    versions = (raw_orders.where(F.col("order_id").isNotNull())
+                .select("order_id", landing_date_from_path(F.col("landing_path"))
+                        .alias("landing_date"), "landed_at", "status")
+                .distinct())
+    w = Window.partitionBy("order_id").orderBy(
+        F.col("landing_date").asc_nulls_first(), F.col("landed_at").asc_nulls_first(),
+        F.col("status").asc_nulls_first())
+    steps = versions.select("order_id", F.lag("status").over(w).alias("from_status"),
+                            F.col("status").alias("to_status"),
+                            (F.row_number().over(w) > 1).alias("has_previous"))
+    changes = steps.where(F.col("has_previous")
+                          & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return changes.groupBy("from_status", "to_status").agg(
+        F.count("*").alias("transition_count"),
+        F.count_distinct("order_id").alias("order_count"))
+
+
 def off_primary_supplier_orders(current: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store, the share of orders placed with a supplier other than its primary one.
 
@@ -273,3 +301,19 @@ SELECT s.store_id, s.primary_supplier, count(*) AS order_count,
 FROM current_rows o JOIN refined_stores s ON s.store_id = o.store_id
 GROUP BY 1, 2
 """
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""
+WITH versions AS (
+    SELECT DISTINCT order_id, {LANDING_DATE_SQL} AS landing_date, landed_at, status
+    FROM raw_orders WHERE order_id IS NOT NULL),
+steps AS (
+    SELECT order_id, status AS to_status,
+           lag(status) OVER w AS from_status, row_number() OVER w AS n
+    FROM versions
+    WINDOW w AS (PARTITION BY order_id
+                 ORDER BY landing_date NULLS FIRST, landed_at NULLS FIRST, status NULLS FIRST))
+SELECT from_status, to_status, count(*) AS transition_count,
+       count(DISTINCT order_id) AS order_count
+FROM steps WHERE n > 1 AND from_status IS DISTINCT FROM to_status
+GROUP BY 1, 2
+"""

@@ -57,6 +57,8 @@ CASES = {
                                   orders.MONTHLY_SPEND_BY_CATEGORY_SQL),
     "order_price_deviation": (jobs.order_price_deviation, orders.ORDER_PRICE_DEVIATION_SQL),
     "order_duplicate_profile": (jobs.order_duplicate_profile, orders.ORDER_DUPLICATE_PROFILE_SQL),
+    "order_status_transitions": (jobs.order_status_transitions,
+                                 orders.ORDER_STATUS_TRANSITIONS_SQL),
     "off_primary_supplier_orders": (jobs.off_primary_supplier_orders,
                                     orders.OFF_PRIMARY_SUPPLIER_ORDERS_SQL),
     "supplier_dimension": (jobs.supplier_dimension, dimensions.SUPPLIER_DIMENSION_SQL),

@@ -68,3 +68,19 @@ def test_constant_column_profile_counts_nulls_apart(spark):
     assert got == {"sku_id": (2, 0, False), "product_name": (2, 0, False),
                    "category": (1, 1, True), "unit_cost": (2, 0, False),
                    "shelf_life_days": (1, 2, True), "uom": (1, 0, True)}
+
+
+def test_order_status_transitions_collapse_repeats(spark):
+    from stockflow.plans.orders import order_status_transitions
+    t1, t2, t3 = (dt.datetime(2025, 1, d, 3) for d in (1, 3, 5))
+    rows = ([("o1", "Pending", "orders/2025/01/01/a.csv", t1)] * 500
+            + [("o1", "Delivered", "orders/2025/01/03/a.csv", t2)] * 3
+            + [("o2", "Pending", "orders/2025/01/01/a.csv", t1),
+               ("o2", None, "orders/2025/01/03/a.csv", t2),
+               ("o2", "Cancelled", "orders/2025/01/05/a.csv", t3),
+               ("o3", "Pending", "orders/2025/01/01/a.csv", t1),
+               ("o3", "Pending", "orders/2025/01/03/a.csv", t2)])
+    raw = spark.createDataFrame(rows, f"order_id string, status string, {LINEAGE}")
+    got = sorted(((r.from_status or ""), (r.to_status or ""), r.transition_count, r.order_count)
+                 for r in order_status_transitions(raw).collect())
+    assert got == [("", "Cancelled", 1, 1), ("Pending", "", 1, 1), ("Pending", "Delivered", 1, 1)]
