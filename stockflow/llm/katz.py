@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 from stockflow.llm.shared import stored, text_or_empty
 from stockflow.llm.words import END, mix, tokens
 
-#: Tokens in one bucket, about: some 300 MB while it is worked on.
-BUCKET_TOKENS = 4_000_000
+#: Tokens in one bucket, about: some 150 MB while it is worked on.
+BUCKET_TOKENS = 1_500_000
+
+#: Buckets one task works through; their sums per document are added up before they travel.
+BUCKETS_A_TASK = 4
 
 #: A word with a greater share of the tokens than one in so many is dealt by its context.
 FREQUENT = 2_000
@@ -64,7 +67,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
                        text_or_empty().alias("text"))
     frequent, total = _frequent_words(docs)
     buckets = total // BUCKET_TOKENS + 1
-    dealt = docs.mapInPandas(_dealer(frequent, buckets), DEALT).repartition(buckets, "bucket")
+    dealt = docs.mapInPandas(_dealer(frequent, buckets), DEALT).repartition(
+        buckets // BUCKETS_A_TASK + 1, "bucket")
 
     parts = dealt.groupBy("bucket").applyInPandas(_totals_of(frequent), TOTALS)
     totals = F.broadcast(_summed(parts))
