@@ -45,7 +45,7 @@ LEAST_LOSS = 0.05
 #: Stands for a missing doc_id inside the job.
 NO_ID = -(1 << 63)
 
-DEALT = ("bucket int, doc_ids binary, trained int, words binary, runs binary, "
+DEALT = ("bucket int, part long, doc_ids binary, trained int, words binary, runs binary, "
          "contexts binary, docs binary")
 TOTALS = "tokens long, distinct long, pairs array<long>, frequent array<struct<word: long, n: long>>"
 
@@ -74,7 +74,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     totals = F.broadcast(_summed(parts))
     known = dealt.crossJoin(totals)
     scores = (known.groupBy("bucket").applyInPandas(
-        _scores, "doc_id long, n_tokens long, n_known long, base double, score double"))
+        _scores, "part long, doc_ids binary, sums binary")
+        .groupBy("part").applyInPandas(
+            _added, "doc_id long, n_tokens long, n_known long, base double, score double"))
     missed = known.groupBy("bucket").applyInPandas(
         _missed, "context long, doc_id long, n long")
     contexts = (known.groupBy("bucket").applyInPandas(
@@ -113,11 +115,13 @@ def _frequent_words(docs: DataFrame) -> tuple[np.ndarray, int]:
 def _dealer(frequent: np.ndarray, buckets: int):
     """Deals the tokens of each part of a batch into one row per bucket."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             # Training texts come first, so that a number tells them from the others.
             batch = batch.sort_values("train", ascending=False, kind="stable")
             ids, train = batch["doc_id"].to_numpy(np.int64), batch["train"].to_numpy(bool)
             for first, words, counts in tokens(batch["text"]):
+                number += 1
                 part = slice(first, first + len(counts))
                 docs = np.repeat(np.arange(len(counts), dtype=np.uint32), counts)
                 contexts = np.concatenate(([END], words[:-1]))
@@ -131,7 +135,7 @@ def _dealer(frequent: np.ndarray, buckets: int):
                     if len(chosen):
                         values, runs = np.unique(words[chosen], return_counts=True)
                         own, docs_of = np.unique(docs[chosen], return_inverse=True)
-                        rows.append((bucket, ids[part][own].tobytes(), int(train[part][own].sum()),
+                        rows.append((bucket, number, ids[part][own].tobytes(), int(train[part][own].sum()),
                                      values.tobytes(), runs.astype(np.uint32).tobytes(),
                                      contexts[chosen].tobytes(), _small(docs_of)))
                 yield pd.DataFrame(rows, columns=[f.split()[0] for f in DEALT.split(", ")])
@@ -161,6 +165,7 @@ class Bucket:
             seen += len(ids[-1])
         self.words, self.contexts = np.concatenate(words), np.concatenate(contexts)
         self.docs, self.doc_ids = np.concatenate(docs), np.concatenate(ids)
+        self.parts = np.cumsum([len(part) for part in ids])[:-1]
         self.trained = np.concatenate(trained)
         self.word_values, self.word_of = np.unique(self.words, return_inverse=True)
         self.word_counts = np.bincount(self.word_of, self.trained).astype(np.int64)
@@ -232,7 +237,7 @@ def _known(rows: pd.DataFrame) -> tuple[Bucket, pd.Series, np.ndarray]:
 
 
 def _scores(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per document the sums over this bucket's tokens, without backoff weights.
+    """Sums over this bucket's tokens for the documents of each part, without backoff weights.
 
     A text's contexts are its own tokens, the end standing before the first
     word, so each token divides by its own count instead of its context's.
@@ -244,12 +249,19 @@ def _scores(rows: pd.DataFrame) -> pd.DataFrame:
     score = np.where(counts > 0, pair[bucket.pair_of], base[bucket.word_of])
     score -= np.log10(np.maximum(bucket.word_counts, 1))[bucket.word_of]
     known = bucket.word_counts[bucket.word_of] > 0
-    size = len(bucket.doc_ids)
-    return pd.DataFrame({
-        "doc_id": bucket.doc_ids, "n_tokens": np.bincount(bucket.docs, minlength=size),
-        "n_known": np.bincount(bucket.docs, known, size).astype(np.int64),
-        "base": np.bincount(bucket.docs, base[bucket.word_of], size),
-        "score": np.bincount(bucket.docs, score, size)}).groupby("doc_id", as_index=False).sum()
+    sums = np.stack([np.bincount(bucket.docs, values, len(bucket.doc_ids))
+                     for values in (None, known, base[bucket.word_of], score)], axis=1)
+    return pd.DataFrame({"part": rows["part"], "doc_ids": rows["doc_ids"],
+                         "sums": [part.tobytes() for part in np.split(sums, bucket.parts)]})
+
+
+def _added(rows: pd.DataFrame) -> pd.DataFrame:
+    """The sums of all buckets for the documents of one part of the corpus."""
+    sums = np.frombuffer(b"".join(rows["sums"])).reshape(-1, 4)
+    found = pd.DataFrame(sums, columns=["n_tokens", "n_known", "base", "score"])
+    found.insert(0, "doc_id", np.frombuffer(b"".join(rows["doc_ids"]), np.int64))
+    return (found.groupby("doc_id", as_index=False).sum()
+            .astype({"n_tokens": "int64", "n_known": "int64"}))
 
 
 def _missed(rows: pd.DataFrame) -> pd.DataFrame:
