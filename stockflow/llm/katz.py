@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from stockflow.llm.shared import stored, text_or_empty
 from stockflow.llm.words import END, mix, tokens
 
-#: Tokens in one bucket, about: some 150 MB while it is worked on.
-BUCKET_TOKENS = 1_500_000
+#: Tokens in one bucket, about: some 200 MB while it is worked on.
+BUCKET_TOKENS = 2_000_000
 
 #: Buckets one task works through; their sums per document are added up before they travel.
 BUCKETS_A_TASK = 4
@@ -74,7 +74,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     totals = F.broadcast(_summed(parts))
     known = dealt.crossJoin(totals)
     scores = (known.groupBy("bucket").applyInPandas(
-        _scores, "part long, doc_ids binary, sums binary")
+        _scores, "part long, doc_ids binary, n_tokens binary, n_known binary, base binary, "
+                 "score binary")
         .groupBy("part").applyInPandas(
             _added, "doc_id long, n_tokens long, n_known long, base double, score double"))
     missed = known.groupBy("bucket").applyInPandas(
@@ -148,6 +149,11 @@ def _small(numbers: np.ndarray) -> bytes:
     return numbers.astype(np.uint16 if numbers.max() < 1 << 16 else np.uint32).tobytes()
 
 
+def _numbers(data: bytes, count: int) -> np.ndarray:
+    """``count`` numbers as written by ``_small``."""
+    return np.frombuffer(data, np.uint32 if len(data) == 4 * count else np.uint16)
+
+
 class Bucket:
     """The tokens of a bucket with the counts of their words and pairs in training."""
 
@@ -157,8 +163,7 @@ class Bucket:
             runs = np.frombuffer(row.runs, np.uint32)
             words.append(np.repeat(np.frombuffer(row.words, np.uint64), runs))
             contexts.append(np.frombuffer(row.contexts, np.uint64))
-            wide = len(row.docs) == 4 * len(contexts[-1])
-            own = np.frombuffer(row.docs, np.uint32 if wide else np.uint16)
+            own = _numbers(row.docs, len(contexts[-1]))
             trained.append(own < row.trained)
             docs.append(own.astype(np.int32) + seen)
             ids.append(np.frombuffer(row.doc_ids, np.int64))
@@ -249,19 +254,24 @@ def _scores(rows: pd.DataFrame) -> pd.DataFrame:
     score = np.where(counts > 0, pair[bucket.pair_of], base[bucket.word_of])
     score -= np.log10(np.maximum(bucket.word_counts, 1))[bucket.word_of]
     known = bucket.word_counts[bucket.word_of] > 0
-    sums = np.stack([np.bincount(bucket.docs, values, len(bucket.doc_ids))
-                     for values in (None, known, base[bucket.word_of], score)], axis=1)
-    return pd.DataFrame({"part": rows["part"], "doc_ids": rows["doc_ids"],
-                         "sums": [part.tobytes() for part in np.split(sums, bucket.parts)]})
+    sums = {"n_tokens": None, "n_known": known, "base": base[bucket.word_of], "score": score}
+    found = {"part": rows["part"], "doc_ids": rows["doc_ids"]}
+    for name, values in sums.items():
+        total = np.bincount(bucket.docs, values, len(bucket.doc_ids))
+        write = _small if name.startswith("n_") else np.ndarray.tobytes
+        found[name] = [write(part) for part in np.split(total, bucket.parts)]
+    return pd.DataFrame(found)
 
 
 def _added(rows: pd.DataFrame) -> pd.DataFrame:
     """The sums of all buckets for the documents of one part of the corpus."""
-    sums = np.frombuffer(b"".join(rows["sums"])).reshape(-1, 4)
-    found = pd.DataFrame(sums, columns=["n_tokens", "n_known", "base", "score"])
-    found.insert(0, "doc_id", np.frombuffer(b"".join(rows["doc_ids"]), np.int64))
-    return (found.groupby("doc_id", as_index=False).sum()
-            .astype({"n_tokens": "int64", "n_known": "int64"}))
+    found = pd.DataFrame({"doc_id": np.frombuffer(b"".join(rows["doc_ids"]), np.int64)})
+    for name in ("n_tokens", "n_known"):
+        found[name] = np.concatenate([_numbers(data, len(ids) // 8) for data, ids in
+                                      zip(rows[name], rows["doc_ids"])]).astype(np.int64)
+    for name in ("base", "score"):
+        found[name] = np.frombuffer(b"".join(rows[name]))
+    return found.groupby("doc_id", as_index=False).sum()
 
 
 def _missed(rows: pd.DataFrame) -> pd.DataFrame:
