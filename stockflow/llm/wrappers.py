@@ -143,7 +143,7 @@ def _aligned(found: Iterable[tuple[int, list[Token]]]) -> tuple[int, list[Token]
     found = iter(found)
     pages, wrapper = next(found)
     for more, tokens in found:
-        if tokens != wrapper:
+        if more > 1 or tokens != wrapper:
             wrapper = align(wrapper, tokens)
             pages += more
     return pages, wrapper
