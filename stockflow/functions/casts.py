@@ -20,6 +20,14 @@ ZERO_SENTINELS = ("wala",)
 UNKNOWN_SENTINELS = ("null", "N/A")
 
 
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
+def strip(text: Column) -> Column:
+    """The text without surrounding white space of any kind."""
+    return F.trim(text, F.lit(WHITE_SPACE))
+
+
 def _fail_unless_read(text: Column, value: Column, what: str) -> Column:
     message = F.concat(F.lit(f"cannot read {what}: '"), text, F.lit("'"))
     return F.when(text.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stockflow.functions.casts import strip
+
 # The four accepted layouts as Spark date patterns; numbers may be unpadded, years
 # have four digits, the month abbreviation matches in any case.
 ISO_PATTERN = "yyyy-M-d"
@@ -34,7 +36,7 @@ DATE_CLASSES = ("null", "iso", "month_first", "day_first", "month_name", "ambigu
 
 def date_candidates(text: Column) -> dict[str, Column]:
     """The value parsed in each of the four layouts (NULL where it does not fit)."""
-    t = F.trim(text)
+    t = strip(text)
     slash = t.rlike(SLASH_SHAPE)
     return {
         "iso": F.when(t.rlike(ISO_SHAPE), F.try_to_date(t, ISO_PATTERN)),

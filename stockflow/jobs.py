@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import refine as R
 from stockflow.plans import dimensions, fill_rate, inventory, orders, quality, reconciliation
-from stockflow.plans import suppliers, writes
-from stockflow.plans.publish import publish_view, write_table
+from stockflow.plans import reporting, suppliers, writes
+from stockflow.plans.reporting import replace_table
 from stockflow.schemas import RAW_COLUMNS
 from stockflow.session import new_work_dir
-from stockflow.sources.tables import read_all_raw, read_raw, spread
+from stockflow.sources.tables import read_all_raw, read_raw
 
 # Landing year covered by the load completeness check.
 COMPLETENESS_START = dt.date(2025, 1, 1)
@@ -30,21 +30,16 @@ REPROCESS_START = dt.date(2025, 3, 1)
 REPROCESS_END = dt.date(2025, 3, 7)
 
 
-def _parsed(spark, d, feed):
-    """A raw table about to go through per-row parsing, spread over the cores if needed."""
-    return spread(read_raw(spark, d, feed))
-
-
 def _orders(spark, d):
-    return R.refine_orders(_parsed(spark, d, "orders"))
+    return R.refine_orders(read_raw(spark, d, "orders"))
 
 
-def _deliveries(spark, d):
-    return R.refine_deliveries(_parsed(spark, d, "deliveries"))
+def _deliveries(spark, d, threshold=None):
+    return R.refine_deliveries(read_raw(spark, d, "deliveries"), threshold=threshold)
 
 
 def _inventory(spark, d):
-    return R.refine_inventory(_parsed(spark, d, "inventory"))
+    return R.refine_inventory(read_raw(spark, d, "inventory"))
 
 
 def _products(spark, d):
@@ -61,56 +56,70 @@ def _refined_all(spark, d) -> dict[str, DataFrame]:
             "stores": _stores(spark, d)}
 
 
-def _replace(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return write_table(df, f"{new_work_dir(spark, name)}/{name}")
+# Refine jobs: replace each refined table whole and return the rows just written.
 
+def refine_deliveries(spark: SparkSession, tables_dir: str,
+                      threshold: int | None = None) -> DataFrame:
+    """Refined deliveries: shifted rows realigned, rows without a delivery id dropped.
 
-# Refine jobs: replace each refined table whole.
-
-def refine_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refined deliveries: shifted rows realigned, rows without a delivery id dropped."""
-    return _replace(spark, _deliveries(spark, tables_dir), "refined_deliveries")
+    With ``threshold``, ids up to it are read as aligned and those above it as shifted.
+    """
+    return replace_table(_deliveries(spark, tables_dir, threshold), "deliveries")
 
 
 def refine_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refined inventory snapshots with stock sentinels mapped."""
-    return _replace(spark, _inventory(spark, tables_dir), "refined_inventory")
+    return replace_table(_inventory(spark, tables_dir), "inventory")
 
 
 def refine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refined orders with both mixed-format dates resolved and flagged."""
-    return _replace(spark, _orders(spark, tables_dir), "refined_orders")
+    return replace_table(_orders(spark, tables_dir), "orders")
 
 
 def refine_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refined product list with cleaned prices."""
-    return _replace(spark, _products(spark, tables_dir), "refined_products")
+    return replace_table(_products(spark, tables_dir), "products")
 
 
 def refine_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refined store list, one row per store (latest opening date)."""
-    return _replace(spark, _stores(spark, tables_dir), "refined_stores")
+    return replace_table(_stores(spark, tables_dir), "stores")
+
 
+# Published reports: views in the reporting namespace over the stored refined tables.
+# Each job returns the report over the tables it has just written.
+
+def publish_reporting_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All five refined tables replaced and all three report views published, with row counts."""
+    tables = reporting.replace_tables(_refined_all(spark, tables_dir))
+    for name in reporting.REPORT_VIEWS:
+        reporting.publish_report(spark, name)
+    return reporting.published_objects(spark, list(tables))
 
-# Published report views.
 
 def store_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct and delivered orders per store and status (published view)."""
-    return publish_view(fill_rate.store_fill_rate(_orders(spark, tables_dir)), "store_fill_rate")
+    stored = refine_orders(spark, tables_dir)
+    reporting.publish_report(spark, "store_fill_rate")
+    return fill_rate.store_fill_rate(stored)
 
 
 def supplier_reliability_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct and on-time deliveries per supplier and status (published view)."""
-    df = suppliers.supplier_reliability_score(_orders(spark, tables_dir),
-                                              _deliveries(spark, tables_dir))
-    return publish_view(df, "supplier_reliability_score")
+    stored = reporting.replace_tables({"orders": _orders(spark, tables_dir),
+                                       "deliveries": _deliveries(spark, tables_dir)})
+    reporting.publish_report(spark, "supplier_reliability_score")
+    return suppliers.supplier_reliability_score(stored["orders"], stored["deliveries"])
 
 
 def store_sku_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store-SKU inventory metrics with the view's join fan-out (published view)."""
-    df = inventory.store_sku_metrics(_orders(spark, tables_dir), _products(spark, tables_dir),
-                                     _inventory(spark, tables_dir))
-    return publish_view(df, "store_sku_metrics")
+    stored = reporting.replace_tables({"orders": _orders(spark, tables_dir),
+                                       "products": _products(spark, tables_dir),
+                                       "inventory": _inventory(spark, tables_dir)})
+    reporting.publish_report(spark, "store_sku_metrics")
+    return inventory.store_sku_metrics(stored["orders"], stored["products"], stored["inventory"])
 
 
 # Fill rate.
@@ -248,12 +257,12 @@ def store_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Orders.
 
 def _current(spark, d):
-    return orders.current_order_rows(_parsed(spark, d, "orders"))
+    return orders.current_order_rows(read_raw(spark, d, "orders"))
 
 
 def order_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of each order."""
-    return orders.order_current_status(_parsed(spark, tables_dir, "orders"))
+    return orders.order_current_status(read_raw(spark, tables_dir, "orders"))
 
 
 def daily_order_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,7 +319,7 @@ def supplier_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest listing per SKU, replacing the product dimension table whole."""
     df = dimensions.product_dimension(read_raw(spark, tables_dir, "products"))
-    return _replace(spark, df, "product_dimension")
+    return replace_table(df, "product_dimension")
 
 
 def product_pack_size(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,9 +372,9 @@ def constant_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows needing follow-up, written to a quarantine table."""
-    df = quality.quality_exceptions(_parsed(spark, tables_dir, "orders"),
-                                    _parsed(spark, tables_dir, "deliveries"))
-    return _replace(spark, df, "quality_exceptions")
+    df = quality.quality_exceptions(read_raw(spark, tables_dir, "orders"),
+                                    read_raw(spark, tables_dir, "deliveries"))
+    return replace_table(df, "exceptions", "quarantine")
 
 
 def load_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,12 +395,12 @@ def inventory_sentinel_profile(spark: SparkSession, tables_dir: str) -> DataFram
 
 def date_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order rows per date class, for both order date columns."""
-    return quality.date_quality_summary(_parsed(spark, tables_dir, "orders"))
+    return quality.date_quality_summary(read_raw(spark, tables_dir, "orders"))
 
 
 def ambiguous_date_order_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-first or day-first habit of each supplier."""
-    return quality.ambiguous_date_order_inference(_parsed(spark, tables_dir, "orders"))
+    return quality.ambiguous_date_order_inference(read_raw(spark, tables_dir, "orders"))
 
 
 # Day-partitioned refined orders.
@@ -399,15 +408,14 @@ def ambiguous_date_order_inference(spark: SparkSession, tables_dir: str) -> Data
 def partitioned_refined_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refined orders written partitioned by landing day, read back whole."""
     path = f"{new_work_dir(spark, 'refined_orders_by_day')}/orders"
-    rows = writes.refined_orders_by_landing_day(_parsed(spark, tables_dir, "orders"))
+    rows = writes.refined_orders_by_landing_day(read_raw(spark, tables_dir, "orders"))
     writes.partitioned_write(rows, path)
     return spark.read.parquet(path)
 
 
 def multi_day_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A range of landing days rebuilt in the day-partitioned refined orders."""
-    raw = _parsed(spark, tables_dir, "orders")
-    path = f"{new_work_dir(spark, 'refined_orders_by_day')}/orders"
-    writes.partitioned_write(writes.refined_orders_by_landing_day(raw), path)
-    writes.reprocess_days(raw, path, REPROCESS_START, REPROCESS_END)
-    return writes.read_days(spark, path, REPROCESS_START, REPROCESS_END)
+    """A range of landing days rebuilt in the day-by-day refined orders."""
+    root = new_work_dir(spark, "refined_orders_days")
+    writes.reprocess_days(read_raw(spark, tables_dir, "orders"), root,
+                          REPROCESS_START, REPROCESS_END)
+    return writes.read_days(spark, root, REPROCESS_START, REPROCESS_END)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.casts import strip
 from stockflow.functions.casts import clamp_negative, strict_double, strict_long
 from stockflow.functions.dates import date_candidates, resolve_mixed_date
 from stockflow.functions.lineage import landing_date_from_path
@@ -35,7 +36,7 @@ TOP_SKUS = 10
 
 def normalized_status(status) -> F.Column:
     """Status with surrounding spaces removed and upper-cased; NULL stays NULL."""
-    return F.upper(F.trim(status))
+    return F.upper(strip(status))
 
 
 def current_order_rows(raw_orders: DataFrame) -> DataFrame:

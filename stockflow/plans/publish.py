@@ -95,7 +95,16 @@ def replace_external_table(spark: SparkSession, name: str, create_sql: str) -> N
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Point catalog table ``name`` at the Parquet folder ``path`` (metadata only)."""
+    """Point catalog table ``name`` at the Parquet folder ``path`` (metadata only).
+
+    An external table with the same columns is repointed in place, so that
+    readers always find it.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return
     replace_external_table(spark, name, f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 

@@ -10,107 +10,138 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.lineage import landing_date_from_path
 from stockflow.operators.latest import first_per_key
 from stockflow.operators.refine import refine_orders, store_winner_order, type_stores
-from stockflow.plans.publish import committed, fresh_folder, latest_commit, record_commit
+from stockflow.plans.publish import committed, fresh_folder, latest_commit, read_log
+from stockflow.plans.publish import record_commit
+from stockflow.schemas import RAW_COLUMNS, raw_schema
 
 CLUSTER_COLUMNS = ("store_id", "sku_id")
 
 
 def refined_orders_by_landing_day(raw_orders: DataFrame) -> DataFrame:
-    """Refined orders with ``landing_date``, the date of each row's landing folder."""
+    """Refined orders with ``landing_date``, ready to be written by day.
+
+    The raw rows are range-partitioned on (day, store, SKU) before any date is
+    parsed, so that the sampling this needs reads plain text columns only.
+    That gives balanced tasks even when one store holds much of a day.
+    """
     staged = raw_orders.withColumn("landing_date", landing_date_from_path(F.col("landing_path")))
-    return refine_orders(staged, keep=("landing_date",))
+    return refine_orders(staged.repartitionByRange("landing_date", *CLUSTER_COLUMNS),
+                         keep=("landing_date",))
 
 
 def partitioned_write(df: DataFrame, path: str, date_col: str = "landing_date",
                       cluster_cols: tuple[str, ...] = CLUSTER_COLUMNS) -> None:
-    """Write ``df`` partitioned by ``date_col``, clustered by ``cluster_cols`` within files.
+    """Write ``df`` partitioned by ``date_col``, sorted by ``cluster_cols`` within files.
 
-    Only the partitions present in ``df`` are replaced (dynamic partition
-    overwrite).  Range partitioning on (date, cluster columns) gives balanced
-    tasks even when one store holds a large share of a day, and each output
-    file covers a contiguous, sorted key range.
+    Only the partitions present in ``df`` are replaced (dynamic partition overwrite).
     """
-    ordered = (df.repartitionByRange(date_col, *cluster_cols)
-               .sortWithinPartitions(date_col, *cluster_cols))
-    (ordered.write.mode("overwrite")
+    (df.sortWithinPartitions(date_col, *cluster_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col)
      .parquet(path))
 
 
-def read_days(spark: SparkSession, path: str, start: dt.date, end: dt.date,
-              date_col: str = "landing_date") -> DataFrame:
-    """Rows of a day-partitioned table for days ``start`` to ``end`` (partitions pruned)."""
-    return spark.read.parquet(path).where(F.col(date_col).between(F.lit(start), F.lit(end)))
-
+def reprocess_days(raw_orders: DataFrame, root: str, start: dt.date, end: dt.date) -> None:
+    """Rebuild the refined orders of landing days ``start`` to ``end``; no other day is touched.
 
-def reprocess_days(raw_orders: DataFrame, path: str, start: dt.date, end: dt.date) -> None:
-    """Rebuild the refined orders of landing days ``start`` to ``end`` and replace only those.
-
-    Every raw row whose folder date lies in the range is refined again,
-    whenever its file landed, so late files are included; rerunning gives the
-    same table.
+    The days' rows go to a new folder under ``root`` and a log entry per day
+    then points to it.  A day without rows gets an entry without a folder, so
+    rows that have gone from the feed are gone here too.  Every raw row whose
+    folder date lies in the range counts, whenever its file landed.
     """
-    rows = refined_orders_by_landing_day(raw_orders).where(
-        F.col("landing_date").between(F.lit(start), F.lit(end)))
-    partitioned_write(rows, path)
-
-
-def _store_batch(raw_stores: DataFrame, day: dt.date) -> DataFrame:
-    day_rows = raw_stores.where(landing_date_from_path(F.col("landing_path")) == F.lit(day))
-    return type_stores(day_rows)
-
-
-def merge_store_day(spark: SparkSession, raw_stores: DataFrame, day: dt.date, root: str,
-                    done: dict[tuple[str, str], str] | None = None) -> bool:
-    """Upsert one landing day's store rows into the store dimension stored under ``root``.
+    day = landing_date_from_path(F.col("landing_path"))
+    rows = refined_orders_by_landing_day(
+        raw_orders.where(day.between(F.lit(start), F.lit(end))))
+    folder = fresh_folder(root, "days")
+    spark = raw_orders.sparkSession
+    partitioned_write(rows, folder)
+    try:
+        written = {r[0] for r in spark.read.parquet(folder).select("landing_date").distinct()
+                   .collect()}
+    except AnalysisException:  # not one row in the whole range
+        written = set()
+    version = dt.datetime.now(dt.UTC).isoformat()
+    days = [start + dt.timedelta(n) for n in range((end - start).days + 1)]
+    entries = [(d.isoformat(), version, folder if d in written else "") for d in days]
+    record_commit(spark, f"{root}/_log", *entries[0], *entries[1:])
+
+
+def read_days(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
+    """The refined orders of landing days ``start`` to ``end`` as last processed."""
+    entries = (read_log(spark, f"{root}/_log")
+               .where(F.col("name").between(start.isoformat(), end.isoformat()))
+               .groupBy("name").agg(F.max_by("path", "version").alias("path")).collect())
+    folders: dict[str, list[str]] = {}
+    for entry in entries:
+        if entry.path:
+            folders.setdefault(entry.path, []).append(f"{entry.path}/landing_date={entry.name}")
+    frames = [spark.read.option("basePath", folder).parquet(*days)
+              for folder, days in folders.items()]
+    if not frames:
+        empty = spark.createDataFrame([], raw_schema("orders")).withColumn(
+            "landing_date", F.lit(None).cast("date"))
+        return refine_orders(empty, keep=("landing_date",))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def merge_store_files(spark: SparkSession, stores: DataFrame, files: list[str], root: str,
+                      done: dict[tuple[str, str], str] | None = None) -> bool:
+    """Upsert the store rows of landing ``files`` into the dimension stored under ``root``.
 
     A stored row is replaced when an incoming row of the same store wins
     under the store rule (later opening date, NULL dates lose, then the first
     by the descriptive columns).  The new dimension is written as a new
-    version and committed in the log together with the day; a day already
-    committed is skipped, so re-merging it is a no-op.  ``done`` is the log
-    as already read by the caller (it is updated in place).  Returns whether
-    a merge happened.
+    version and committed in the log together with its files.  Files already
+    merged are skipped, however late a new one lands in an old day's folder.
+    ``done`` is the log as already read by the caller (it is updated in
+    place).  Returns whether a merge happened.
     """
     log = f"{root}/_log"
     if done is None:
         done = committed(spark, log)
-    if ("merged_day", day.isoformat()) in done:
+    new = [f for f in files if ("merged_file", f) not in done]
+    if not new:
         return False
     versions = sorted(v for name, v in done if name == "store_dimension")
-    batch = _store_batch(raw_stores, day)
+    batch = type_stores(stores.where(F.col("landing_path").isin(new)))
     if versions:
         batch = spark.read.parquet(done[("store_dimension", versions[-1])]).unionByName(batch)
     merged = first_per_key(batch, ["store_id"], store_winner_order())
     version = f"{len(versions) + 1:08d}"
     target = fresh_folder(root, f"version-{version}")
     merged.write.mode("errorifexists").parquet(target)
-    record_commit(spark, log, "store_dimension", version, target,
-                  ("merged_day", day.isoformat(), target))
-    done[("store_dimension", version)] = target
-    done[("merged_day", day.isoformat())] = target
+    merges = [("merged_file", f, target) for f in new]
+    record_commit(spark, log, "store_dimension", version, target, *merges)
+    done |= {("store_dimension", version): target} | {(n, v): p for n, v, p in merges}
     return True
 
 
-def landing_days(raw: DataFrame) -> list[dt.date]:
-    """The distinct landing days of a feed (at most one per calendar day), ascending."""
-    days = (raw.select(landing_date_from_path(F.col("landing_path")).alias("d"))
-            .where(F.col("d").isNotNull()).distinct().orderBy("d").collect())
-    return [r.d for r in days]
-
-
 def store_dimension_upsert(spark: SparkSession, raw_stores: DataFrame, root: str) -> DataFrame:
-    """Merge every landing day's store rows into the dimension, one merge per day in order."""
+    """Merge every landing day's new store files into the dimension, day by day in order.
+
+    The feed is read once and reduced to its distinct rows per file; the days
+    are then merged from those.
+    """
     done = committed(spark, f"{root}/_log")
-    for day in landing_days(raw_stores):
-        merge_store_day(spark, raw_stores, day, root, done)
+    rows = fresh_folder(root, "rows")
+    raw_stores.select(*RAW_COLUMNS["stores"], "landing_path").distinct().write.parquet(rows)
+    stores = spark.read.parquet(rows)
+    days: dict[dt.date, list[str]] = {}
+    for file in stores.select("landing_path", landing_date_from_path(F.col("landing_path"))
+                              .alias("day")).distinct().orderBy("day", "landing_path").collect():
+        days.setdefault(file.day, []).append(file.landing_path)
+    for files in days.values():
+        merge_store_files(spark, stores, files, root, done)
     current = latest_commit(spark, f"{root}/_log", "store_dimension")
     if current is None:
         return type_stores(raw_stores).limit(0)

@@ -150,9 +150,12 @@ def land_raw_feeds(spark: SparkSession, root: str, namespace: str = "raw",
     table per feed over its landing files, and returns each feed's rows (one
     per data line, duplicates kept) with the landing day of its folder.
     Malformed lines are kept, never failing the load.  A feed with no file
-    yet is not registered and lands as an empty frame.
+    yet is not registered and lands as an empty frame; a root without any
+    file is an error.
     """
     names = register_raw_tables(spark, root, namespace, location)
+    if not names:
+        raise FileNotFoundError(f"no landing file of any feed under {root}")
     out = {}
     for feed in FEEDS:
         if feed in names:

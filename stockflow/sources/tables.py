@@ -7,25 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.schemas import FEEDS, raw_table_name
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer splits than cores.
-
-    A table stored as one large unsplittable file (a single Parquet row group,
-    a compressed CSV) is read by one task, and every per-row step above it
-    then runs on one core.  Jobs call this in front of expensive per-row work
-    (date parsing, realignment, strict casts); such inputs are spread
-    round-robin, while a scan that already has enough splits, which is every
-    large table, is returned unchanged, so no shuffle is added at scale.
-    Column pruning and filters still reach the scan through the repartition.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # sessions without RDD access (such as Spark Connect) keep the scan as is
-    return df if splits >= cores else df.repartition(cores)
-
-
 def read_raw(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     """A feed's raw table (all business columns text, plus ``landing_path`` and ``landed_at``)."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{raw_table_name(feed)}.parquet")

@@ -10,8 +10,8 @@ from stockflow.functions.lineage import landing_date_from_path, relative_landing
 from stockflow.schemas import RAW_COLUMNS
 from stockflow.sources.landing import CSV_OPTIONS, _landing_schema, feed_glob
 
-# Files are never skipped for their age: a file landing weeks late must still load.
-MAX_FILE_AGE = "3650d"
+# Files are never skipped for their age, not even one whose time was reset to 1970.
+MAX_FILE_AGE = "36500d"
 
 
 def feed_stream(spark: SparkSession, root: str, feed: str,

@@ -67,18 +67,3 @@ def test_filters_and_columns_reach_the_scan(spark, tables_dir):
     assert "order_id" in scan and "status" in scan and "unit_cost" not in scan
     plan = plan_of(jobs.supplier_dimension(spark, tables_dir))
     assert "PushedFilters: [IsNotNull(supplier_id)]" in plan
-
-
-def test_spread_only_repartitions_scans_with_fewer_splits_than_cores(spark, tables_dir):
-    import tempfile
-
-    from stockflow.sources.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    single = spark.read.parquet(f"{tables_dir}/raw_orders.parquet")
-    assert single.rdd.getNumPartitions() < cores
-    assert spread(single).rdd.getNumPartitions() == cores
-    path = f"{tempfile.mkdtemp()}/many"
-    single.repartition(cores * 2).write.parquet(path)
-    many = spark.read.option("maxPartitionBytes", 1024).parquet(path)
-    assert many.rdd.getNumPartitions() >= cores
-    assert spread(many) is many

@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockflow.plans import writes
@@ -95,15 +96,26 @@ def test_partitioned_write_replaces_only_written_days(spark):
 
 
 def test_reprocess_is_repeatable(spark, tables_dir):
-    path = f"{tempfile.mkdtemp()}/orders"
+    root = tempfile.mkdtemp()
+    raw = spark.read.parquet(f"{tables_dir}/raw_orders.parquet")
+    whole = writes.refined_orders_by_landing_day(raw)
+    writes.reprocess_days(raw, root, D(2025, 3, 1), D(2025, 3, 9))
+    writes.reprocess_days(raw, root, D(2025, 3, 1), D(2025, 3, 7))
+    for last in (7, 9):
+        got = writes.read_days(spark, root, D(2025, 3, 1), D(2025, 3, last))
+        want = whole.where(F.col("landing_date").between(D(2025, 3, 1), D(2025, 3, last)))
+        assert got.exceptAll(want).count() == 0 == want.exceptAll(got).count()
+
+
+def test_a_reprocessed_day_without_rows_is_empty(spark, tables_dir):
+    root = tempfile.mkdtemp()
     raw = spark.read.parquet(f"{tables_dir}/raw_orders.parquet")
-    writes.partitioned_write(writes.refined_orders_by_landing_day(raw), path)
-    before = spark.read.parquet(path).where(F.col("landing_date") > D(2025, 3, 7)).count()
-    writes.reprocess_days(raw, path, D(2025, 3, 1), D(2025, 3, 7))
-    first = spark.read.parquet(path).count()
-    writes.reprocess_days(raw, path, D(2025, 3, 1), D(2025, 3, 7))
-    assert spark.read.parquet(path).count() == first == raw.count()
-    assert spark.read.parquet(path).where(F.col("landing_date") > D(2025, 3, 7)).count() == before
+    writes.reprocess_days(raw, root, D(2025, 3, 1), D(2025, 3, 3))
+    gone = raw.where(~F.col("landing_path").contains("/2025/03/02/"))
+    writes.reprocess_days(gone, root, D(2025, 3, 2), D(2025, 3, 2))
+    left = {r[0] for r in writes.read_days(spark, root, D(2025, 3, 1), D(2025, 3, 3))
+            .select("landing_date").distinct().collect()}
+    assert left == {D(2025, 3, 1), D(2025, 3, 3)}
 
 
 def test_store_upsert_equals_refine_and_remerge_is_noop(spark, tables_dir):
@@ -114,8 +126,14 @@ def test_store_upsert_equals_refine_and_remerge_is_noop(spark, tables_dir):
     expected = refine_stores(raw)
     assert sorted(map(tuple, merged.collect()), key=str) == \
         sorted(map(tuple, expected.collect()), key=str)
-    first_day = writes.landing_days(raw)[0]
-    assert writes.merge_store_day(spark, raw, first_day, root) is False
+    late = raw.limit(1).withColumn("landing_path", F.concat("landing_path", F.lit(".late.csv"))) \
+        .withColumn("opened_date", F.lit("2031-01-01"))
+    (row,) = late.collect()
+    files = [r[0] for r in raw.select("landing_path").distinct().collect()]
+    assert writes.merge_store_files(spark, raw, files, root) is False
+    again = writes.store_dimension_upsert(spark, raw.unionByName(late), root)
+    assert again.where(F.col("store_id") == row.store_id).first().opened_date == D(2031, 1, 1)
+    assert writes.merge_store_files(spark, late, [row.landing_path], root) is False
 
 
 def test_pipeline_rerun_gives_same_tables(spark):
@@ -137,7 +155,7 @@ def test_pipeline_rerun_gives_same_tables(spark):
     counts = {(layer, name): n for layer, name, n in first}
     assert counts[("refined", "deliveries")] == 2
     assert counts[("report", "store_sku_metrics")] == 1
-    assert spark.table("store_fill_rate").where("status = 'Delivered'").first() \
+    assert spark.table("reporting.store_fill_rate").where("status = 'Delivered'").first() \
         .delivered_order_count == 1
 
 
@@ -251,3 +269,43 @@ def test_pipeline_resumes_after_a_failure(spark):
     after = committed(spark, f"{warehouse}/_log")
     assert len(after) == 5
     assert all(after[key] == path for key, path in before.items())
+
+
+def test_a_file_with_a_reset_time_still_loads(spark):
+    root, raw, state = (tempfile.mkdtemp() for _ in range(3))
+    _landing_file(root, "orders", D(2025, 3, 2), "a.csv", [_order(1)])
+    ingest.incremental_ingest(spark, root, "orders", f"{raw}/orders", f"{state}/orders")
+    _landing_file(root, "orders", D(2025, 3, 2), "b.csv", [_order(2)])
+    os.utime(os.path.join(root, "orders/2025/03/02/b.csv"), (0, 0))
+    ingest.incremental_ingest(spark, root, "orders", f"{raw}/orders", f"{state}/orders")
+    got = spark.read.parquet(f"{raw}/orders").select("order_id").collect()
+    assert sorted(r.order_id for r in got) == ["ORD-1", "ORD-2"]
+
+
+def test_an_empty_landing_root_is_an_error(spark):
+    warehouse = tempfile.mkdtemp()
+    with pytest.raises(FileNotFoundError):
+        refresh_all_layers(spark, tempfile.mkdtemp(), warehouse, "r1")
+    assert not os.path.exists(f"{warehouse}/_log")
+
+
+def test_published_names_show_the_last_run_and_outlive_the_session(spark, tables_dir):
+    from stockflow import jobs
+    first = sorted(map(tuple, jobs.publish_reporting_layer(spark, tables_dir).collect()))
+    again = sorted(map(tuple, jobs.publish_reporting_layer(spark, tables_dir).collect()))
+    assert first == again and len(first) == 8
+    later = spark.newSession()
+    for name in ("store_fill_rate", "supplier_reliability_score", "store_sku_metrics"):
+        want = getattr(jobs, name)(spark, tables_dir).select(
+            *[F.round(c, 6).alias(c) if t == "double" else F.col(c)
+              for c, t in getattr(jobs, name)(spark, tables_dir).dtypes])
+        got = later.table(f"reporting.{name}")
+        got = got.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c)
+                           for c, t in got.dtypes])
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_dates_and_statuses_ignore_tabs_and_line_breaks(spark):
+    from stockflow.functions.dates import date_candidates
+    df = spark.createDataFrame([("\t2025-03-04\r\n",)], "d string")
+    assert df.select(date_candidates(F.col("d"))["iso"]).first()[0] == D(2025, 3, 4)
