@@ -78,40 +78,34 @@ def refine_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def delivery_row_tests(threshold: int | None = None) -> tuple:
-    """The two independent realignment tests of a raw delivery row.
+def delivery_row_tests(threshold: int | None = None) -> tuple[Column, Column]:
+    """Whether a raw delivery row is aligned, and whether it is shifted one column right.
 
-    ``aligned``: the delivery id column holds a delivery id (numbered at most
-    ``threshold`` when given).  ``shifted``: the order id column holds a delivery
-    id (numbered above ``threshold`` when given), i.e. the row moved one column
-    right.  A row can pass both (it is then emitted twice) or neither (dropped).
+    ``shifted``: the order id column holds a delivery id (numbered above
+    ``threshold`` when given), whatever the delivery id column holds.
+    ``aligned``: any other row whose delivery id column holds one (numbered at
+    most ``threshold`` when given).  A row that is neither is dropped.
     """
     above = None if threshold is None else threshold + 1
-    return (id_in_range(F.col("delivery_id"), DELIVERY_ID_PREFIX, high=threshold),
-            id_in_range(F.col("order_id"), DELIVERY_ID_PREFIX, low=above))
+    shifted = F.coalesce(id_in_range(F.col("order_id"), DELIVERY_ID_PREFIX, low=above),
+                         F.lit(False))
+    aligned = F.coalesce(id_in_range(F.col("delivery_id"), DELIVERY_ID_PREFIX, high=threshold),
+                         F.lit(False))
+    return aligned & ~shifted, shifted
 
 
 def realign_deliveries(raw: DataFrame, threshold: int | None = None,
                        keep: Sequence[str] = ()) -> DataFrame:
-    """Aligned rows as they are plus shifted rows moved one column left, all text.
+    """Aligned rows as they are and shifted rows moved one column left, all text.
 
-    Both branches come out of a single scan: each raw row yields an array of
-    zero, one or two candidate rows that ``inline`` flattens, so no union of
-    two scans and no shuffle is needed.  Shifted rows lose their status.
+    Shifted rows lose their status.
     """
     aligned, shifted = delivery_row_tests(threshold)
-    as_is = F.struct(
-        F.col("delivery_id").alias("delivery_id"), F.col("order_id").alias("order_id"),
-        F.col("actual_delivery_date").alias("actual_delivery_date"),
-        F.col("carrier").alias("carrier"), F.col("delivery_status").alias("delivery_status"))
-    moved = F.struct(
-        F.col("order_id").alias("delivery_id"), F.col("actual_delivery_date").alias("order_id"),
-        F.col("carrier").alias("actual_delivery_date"),
-        F.col("delivery_status").alias("carrier"),
-        F.lit(None).cast("string").alias("delivery_status"))
-    candidates = F.array(F.when(aligned, as_is), F.when(shifted, moved))
-    rows = F.filter(candidates, lambda r: r.isNotNull())
-    return raw.select(F.inline(rows), *_keep(keep))
+    columns = ("delivery_id", "order_id", "actual_delivery_date", "carrier", "delivery_status")
+    following = (*map(F.col, columns[1:]), F.lit(None).cast("string"))
+    return raw.where(aligned | shifted).select(
+        *[F.when(shifted, moved).otherwise(F.col(name)).alias(name)
+          for name, moved in zip(columns, following)], *_keep(keep))
 
 
 def refine_deliveries(raw: DataFrame, threshold: int | None = None,

@@ -125,11 +125,10 @@ def test_realignment_by_pattern(spark):
     ]
 
 
-def test_row_passing_both_tests_appears_twice(spark):
+def test_row_with_two_delivery_ids_counts_as_shifted(spark):
     row = ("DEL-5", "DEL-6", "2025-01-02", "2025-01-03", "A")
     out = R.realign_deliveries(raw(spark, "deliveries", [row]))
-    assert _rows(out) == [("DEL-5", "DEL-6", "2025-01-02", "2025-01-03", "A"),
-                          ("DEL-6", "2025-01-02", "2025-01-03", "A", None)]
+    assert _rows(out) == [("DEL-6", "2025-01-02", "2025-01-03", "A", None)]
 
 
 def test_delivery_date_unreadable_fails(spark):

@@ -1,29 +1,23 @@
-"""The jobs on tables with NULLs, repeated rows and repeated keys.
-
-Jobs that read the delivery date are left out: the odd delivery rows carry an
-order id in the date column, which the strict date read rejects (tested below).
-"""
+"""The jobs on tables with NULLs, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.errors import PySparkException
 
-from stockflow import jobs
+from stockflow.operators.refine import refine_deliveries
 from tests.compare import assert_same_rows
 from tests.test_against_sql import CASES
 
-READS_DELIVERY_DATE = {"refine_deliveries", "supplier_on_time_by_lead_days",
-                       "supplier_delay_vs_expected", "supplier_scorecard",
-                       "supplier_lead_time_trend", "delivery_delay_by_carrier"}
-
-
-@pytest.mark.parametrize("name", sorted(set(CASES) - READS_DELIVERY_DATE))
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql_on_odd_tables(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
 
 
-def test_unreadable_delivery_date_fails_the_refine_job(spark, odd_dir):
+def test_unreadable_delivery_date_fails_the_refine_job(spark):
+    raw = spark.createDataFrame([("DEL-1", "ORD-1", "soon", "Own Fleet", "Late")],
+                                "delivery_id string, order_id string, actual_delivery_date string, "
+                                "carrier string, delivery_status string")
     with pytest.raises(PySparkException, match="actual_delivery_date"):
-        jobs.refine_deliveries(spark, odd_dir)
+        refine_deliveries(raw).collect()
