@@ -30,6 +30,9 @@ LONGEST_GROUP = 24
 #: Different pages that must share a text before it counts as template.
 TEMPLATE_PAGES = 10
 
+#: Tasks that can share the pages of one host.
+HOST_SHARES = 64
+
 #: Longest text that can be template.
 LONGEST_TEMPLATE = 200
 
@@ -181,7 +184,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     templates = (wrappers.filter(F.col("pages") >= TEMPLATE_PAGES)
                  .select("host", F.transform(same, lambda t: F.concat(t["shape"], t["text"]))
                          .alias("template"))
-                 .filter(F.size("template") > 0))
+                 .filter(F.size("template") > 0)
+                 .withColumn("share", F.explode(F.expr(f"sequence(0L, {HOST_SHARES - 1}L)"))))
+    # The pages of a busy host are dealt to many tasks.
+    share = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_SHARES))
 
     @F.pandas_udf("string")
     def text_of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -189,5 +195,5 @@ def main_texts(pages: DataFrame) -> DataFrame:
             yield pd.Series([extract_text(html, frozenset(() if same is None else same))
                              for html, same in zip(htmls, found)], dtype=object)
 
-    return (pages.join(templates, "host", "left")
+    return (pages.withColumn("share", share).join(templates, ["host", "share"], "left")
             .select("page_id", "url", text_of("html", "template").alias("text")))
