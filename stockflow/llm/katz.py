@@ -137,7 +137,7 @@ def _dealer(frequent: np.ndarray, buckets: int):
                         values, runs = np.unique(words[chosen], return_counts=True)
                         own, docs_of = np.unique(docs[chosen], return_inverse=True)
                         rows.append((bucket, number, ids[part][own].tobytes(), int(train[part][own].sum()),
-                                     values.tobytes(), runs.astype(np.uint32).tobytes(),
+                                     values.tobytes(), _small(runs),
                                      contexts[chosen].tobytes(), _small(docs_of)))
                 yield pd.DataFrame(rows, columns=[f.split()[0] for f in DEALT.split(", ")])
 
@@ -160,8 +160,8 @@ class Bucket:
     def __init__(self, rows: pd.DataFrame):
         words, contexts, docs, ids, trained, seen = [], [], [], [], [], 0
         for row in rows.itertuples(index=False):
-            runs = np.frombuffer(row.runs, np.uint32)
-            words.append(np.repeat(np.frombuffer(row.words, np.uint64), runs))
+            values = np.frombuffer(row.words, np.uint64)
+            words.append(np.repeat(values, _numbers(row.runs, len(values))))
             contexts.append(np.frombuffer(row.contexts, np.uint64))
             own = _numbers(row.docs, len(contexts[-1]))
             trained.append(own < row.trained)

@@ -10,7 +10,7 @@ import numpy as np
 END = np.uint64(0x9E3779B97F4A7C15)
 
 #: Bytes of text hashed at a time.
-CHUNK = 1 << 21
+CHUNK = 1 << 22
 
 #: A fixed odd base, its inverse modulo 2**64 and a fixed random number per byte.
 BASE = 0xD6E8FEB86659FD93
@@ -54,7 +54,9 @@ def _hashed(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     # A word starts after and ends before a blank; the first one has none before it.
     edges = np.flatnonzero(np.diff(blank, prepend=True))
     starts, stops = edges[0::2], edges[1::2]
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(LETTERS[letters] * _powers(BASE, size))))
+    sums = _powers(BASE, size)
+    sums *= LETTERS[letters]
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(sums, out=sums)))
     words = (sums[stops] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), size)[starts]
     ends = np.cumsum([len(t) + 1 for t in texts])
     text_of = np.searchsorted(ends, starts, side="right")
