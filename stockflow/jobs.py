@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import refine as R
 from stockflow.plans import dimensions, fill_rate, inventory, orders, quality, reconciliation
-from stockflow.plans import reporting, suppliers, writes
+from stockflow.plans import purchasing, reporting, suppliers, writes
 from stockflow.plans.reporting import replace_table
 from stockflow.schemas import RAW_COLUMNS
 from stockflow.session import new_work_dir
@@ -29,6 +29,9 @@ COMPLETENESS_END = dt.date(2025, 12, 31)
 REPROCESS_START = dt.date(2025, 3, 1)
 REPROCESS_END = dt.date(2025, 3, 7)
 
+# The day on which open orders are checked for being overdue.
+OVERDUE_AS_OF = dt.date(2025, 12, 31)
+
 
 def _orders(spark, d):
     return R.refine_orders(read_raw(spark, d, "orders"))
@@ -308,6 +311,30 @@ def off_primary_supplier_orders(spark: SparkSession, tables_dir: str) -> DataFra
                                               _stores(spark, tables_dir))
 
 
+# Purchasing.
+
+def overdue_orders(spark: SparkSession, tables_dir: str,
+                   as_of: dt.date = OVERDUE_AS_OF) -> DataFrame:
+    """Orders still open after their expected delivery date."""
+    return purchasing.overdue_orders(orders.current_order_rows(read_raw(spark, tables_dir, "orders")),
+                                     _deliveries(spark, tables_dir), as_of)
+
+
+def purchase_proposal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to buy now: pairs short of their reorder level even after open orders arrive."""
+    return purchasing.purchase_proposal(
+        orders.current_order_rows(read_raw(spark, tables_dir, "orders")),
+        _deliveries(spark, tables_dir), _inventory(spark, tables_dir),
+        _products(spark, tables_dir), _stores(spark, tables_dir))
+
+
+def unit_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units received over units ordered per store."""
+    return purchasing.unit_fill_rate(
+        orders.current_order_rows(read_raw(spark, tables_dir, "orders")),
+        _deliveries(spark, tables_dir), read_raw(spark, tables_dir, "receipts"))
+
+
 # Dimensions.
 
 def supplier_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,19 +43,21 @@ def current_order_rows(raw_orders: DataFrame) -> DataFrame:
     """One typed row per non-NULL order id: its current row, plus ``version_count``.
 
     Returns order_id, store_id, sku_id, supplier_id, quantity_ordered (bigint),
-    unit_cost (double), order_date_refined (date), status (as written),
-    landing_date and version_count (all rows of the order, duplicates included).
+    unit_cost (double), order_date_refined and expected_delivery_date (dates), status
+    (as written), landing_date and version_count (all rows of the order, duplicates included).
     """
     staged = (raw_orders.where(F.col("order_id").isNotNull())
               .withColumn("landing_date", landing_date_from_path(F.col("landing_path"))))
     current = latest_by_max(staged, ["order_id"], ORDER_VERSION_ORDER,
                             extra_aggs=[F.count("*").alias("version_count")])
     parsed = date_candidates(F.col("order_date"))
+    expected = date_candidates(F.col("expected_delivery_date"))
     return current.select(
         "order_id", "store_id", "sku_id", "supplier_id",
         strict_long(F.col("quantity_ordered"), "quantity_ordered").alias("quantity_ordered"),
         strict_double(F.col("unit_cost"), "unit_cost").alias("unit_cost"),
         resolve_mixed_date(*parsed.values()).alias("order_date_refined"),
+        resolve_mixed_date(*expected.values()).alias("expected_delivery_date"),
         "status", "landing_date", "version_count")
 
 
