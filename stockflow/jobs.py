@@ -2,7 +2,7 @@
 
 ``tables_dir`` holds one Parquet table per feed (``raw_orders.parquet``,
 ``raw_deliveries.parquet``, ``raw_inventory.parquet``, ``raw_products.parquet``,
-``raw_stores.parquet``), every business column text plus ``landing_path`` and
+``raw_stores.parquet``; ``raw_receipts.parquet`` for received units), every business column text plus ``landing_path`` and
 ``landed_at``.  Jobs that publish a table write it under the session's shared
 checkpoint folder (see ``stockflow.session``) and return it read back.
 """
