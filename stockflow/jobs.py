@@ -2,8 +2,8 @@
 
 ``tables_dir`` holds one Parquet table per feed (``raw_orders.parquet``,
 ``raw_deliveries.parquet``, ``raw_inventory.parquet``, ``raw_products.parquet``,
-``raw_stores.parquet``; ``raw_receipts.parquet`` for received units), every business column text plus ``landing_path`` and
-``landed_at``.  Jobs that publish a table write it under the session's shared
+``raw_stores.parquet``; ``raw_receipts.parquet`` for received units), every
+business column text plus ``landing_path`` and ``landed_at``.  Jobs that publish a table write it under the session's shared
 checkpoint folder (see ``stockflow.session``) and return it read back.
 """
 
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import refine as R
 from stockflow.plans import dimensions, fill_rate, inventory, orders, quality, reconciliation
-from stockflow.plans import purchasing, reporting, suppliers, writes
+from stockflow.plans import facts, forecast, lots, purchasing, references, reporting, suppliers
+from stockflow.plans import writes
 from stockflow.plans.reporting import replace_table
 from stockflow.schemas import RAW_COLUMNS
 from stockflow.session import new_work_dir
@@ -32,6 +33,9 @@ REPROCESS_END = dt.date(2025, 3, 7)
 # The day on which open orders are checked for being overdue.
 OVERDUE_AS_OF = dt.date(2025, 12, 31)
 
+# The Monday from which demand is forecast.
+FORECAST_START = dt.date(2025, 12, 1)
+
 
 def _orders(spark, d):
     return R.refine_orders(read_raw(spark, d, "orders"))
@@ -335,6 +339,40 @@ def unit_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
         _deliveries(spark, tables_dir), read_raw(spark, tables_dir, "receipts"))
 
 
+# Stock flow.
+
+def _lots(spark, d):
+    return lots.daily_lots(_current(spark, d), _deliveries(spark, d), read_raw(spark, d, "receipts"))
+
+
+def stock_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of the stock on the shelves, first in first out, and units past their shelf life."""
+    return lots.stock_ageing(_lots(spark, tables_dir), _inventory(spark, tables_dir),
+                             _products(spark, tables_dir))
+
+
+def actual_stock_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily usage per store and SKU from stock counts and goods received."""
+    return lots.actual_stock_usage(_lots(spark, tables_dir), _inventory(spark, tables_dir))
+
+
+def weekly_demand_forecast(spark: SparkSession, tables_dir: str,
+                           start: dt.date = FORECAST_START) -> DataFrame:
+    """Units per store, category and week for four weeks ahead, beside what was ordered."""
+    demand = forecast.daily_demand(_current(spark, tables_dir),
+                                   read_raw(spark, tables_dir, "products"))
+    return forecast.weekly_demand_forecast(demand, start)
+
+
+def order_fulfilment_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order fact table, replaced whole and partitioned by order date."""
+    fact = facts.order_fulfilment_fact(
+        _current(spark, tables_dir), _deliveries(spark, tables_dir),
+        read_raw(spark, tables_dir, "receipts"),
+        dimensions.store_versions(read_raw(spark, tables_dir, "stores")))
+    return reporting.replace_partitioned_table(fact, "order_fulfilment", "order_date")
+
+
 # Dimensions.
 
 def supplier_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,6 +442,13 @@ def quality_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_table(df, "exceptions", "quarantine")
 
 
+def reference_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that refer to unknown stores, SKUs, orders or deliveries; they go to quarantine."""
+    tables = _refined_all(spark, tables_dir) | {"receipts": read_raw(spark, tables_dir, "receipts")}
+    orphans = replace_table(references.orphan_rows(tables), "orphans", "quarantine")
+    return references.reference_integrity(tables, orphans)
+
+
 def load_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per feed and landing day over the landing year."""
     return quality.load_completeness(spark, read_all_raw(spark, tables_dir),

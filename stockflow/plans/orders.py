@@ -18,6 +18,7 @@ from stockflow.functions.dates import date_candidates, resolve_mixed_date
 from stockflow.functions.lineage import landing_date_from_path
 from stockflow.operators.latest import latest_by_max, top_n_per_key
 from stockflow.operators.refine_sql import (
+    EXPECTED_DATE_SQL,
     LANDING_DATE_SQL,
     ORDER_DATE_SQL,
     REFINED_CTES_SQL,
@@ -192,13 +193,13 @@ def off_primary_supplier_orders(current: DataFrame, stores: DataFrame) -> DataFr
         "off_primary_share", F.col("off_primary_count").cast("double") / F.col("order_count"))
 
 
-_CURRENT_SQL = f"""
+CURRENT_ORDERS_SQL = f"""
 current_rows AS (
     SELECT order_id, store_id, sku_id, supplier_id,
            CAST(quantity_ordered AS BIGINT) AS quantity_ordered,
            CAST(unit_cost AS DOUBLE) AS unit_cost,
-           {ORDER_DATE_SQL} AS order_date_refined, status, landing_date,
-           version_count
+           {ORDER_DATE_SQL} AS order_date_refined,
+           {EXPECTED_DATE_SQL} AS expected_delivery_date, status, landing_date, version_count
     FROM (SELECT *, {LANDING_DATE_SQL} AS landing_date,
                  count(*) OVER (PARTITION BY order_id) AS version_count
           FROM raw_orders WHERE order_id IS NOT NULL)
@@ -212,14 +213,14 @@ current_rows AS (
 """
 
 ORDER_CURRENT_STATUS_SQL = f"""
-WITH {_CURRENT_SQL}
+WITH {CURRENT_ORDERS_SQL}
 SELECT order_id, store_id, sku_id, supplier_id, quantity_ordered, order_date_refined, status,
        landing_date, version_count
 FROM current_rows
 """
 
 DAILY_ORDER_VOLUME_SQL = f"""
-WITH {_CURRENT_SQL}
+WITH {CURRENT_ORDERS_SQL}
 SELECT store_id, order_date_refined, count(*) AS order_count,
        CAST(sum(CASE WHEN quantity_ordered < 0 THEN 0 ELSE quantity_ordered END) AS BIGINT)
            AS units,
@@ -235,7 +236,7 @@ FROM raw_orders GROUP BY 1
 """
 
 TOP_ORDERED_SKUS_SQL = f"""
-WITH {_CURRENT_SQL},
+WITH {CURRENT_ORDERS_SQL},
 units AS (
     SELECT store_id, sku_id,
            CAST(sum(CASE WHEN quantity_ordered < 0 THEN 0 ELSE quantity_ordered END) AS BIGINT)
@@ -250,7 +251,7 @@ SELECT * FROM ranked WHERE rank <= 10
 """
 
 MONTHLY_SPEND_BY_CATEGORY_SQL = f"""
-WITH {_CURRENT_SQL},
+WITH {CURRENT_ORDERS_SQL},
 category AS (SELECT sku_id, min(category) AS category FROM raw_products
              WHERE sku_id IS NOT NULL GROUP BY 1)
 SELECT CAST(date_trunc('month', o.order_date_refined) AS DATE) AS month, c.category,
@@ -264,7 +265,7 @@ GROUP BY 1, 2
 """
 
 ORDER_PRICE_DEVIATION_SQL = f"""
-WITH {REFINED_CTES_SQL}, {_CURRENT_SQL},
+WITH {REFINED_CTES_SQL}, {CURRENT_ORDERS_SQL},
 cost AS (SELECT sku_id, max(unit_cost) AS catalogue_cost FROM refined_products
          WHERE sku_id IS NOT NULL GROUP BY 1),
 paid AS (SELECT sku_id, count(*) AS order_count, avg(unit_cost) AS mean_order_cost
@@ -295,7 +296,7 @@ LEFT JOIN orders_ o ON o.store_id IS NOT DISTINCT FROM r.store_id
 """
 
 OFF_PRIMARY_SUPPLIER_ORDERS_SQL = f"""
-WITH {REFINED_CTES_SQL}, {_CURRENT_SQL}
+WITH {REFINED_CTES_SQL}, {CURRENT_ORDERS_SQL}
 SELECT s.store_id, s.primary_supplier, count(*) AS order_count,
        count(*) FILTER (WHERE coalesce(o.supplier_id <> s.primary_supplier, true))
            AS off_primary_count,

@@ -74,6 +74,18 @@ def received_quantities(raw_receipts: DataFrame) -> DataFrame:
             .select("delivery_id", F.col("last.units").alias("units")))
 
 
+def order_deliveries(deliveries: DataFrame, raw_receipts: DataFrame) -> DataFrame:
+    """Each delivery of each order once: its units (null if not counted) and its dates.
+
+    Repeated delivery lines with different dates give the earliest as
+    first_date and the latest as last_date.
+    """
+    paired = (deliveries.where(F.col("order_id").isNotNull()).groupBy("order_id", "delivery_id")
+              .agg(F.min("actual_delivery_date").alias("first_date"),
+                   F.max("actual_delivery_date").alias("last_date")))
+    return paired.join(received_quantities(raw_receipts), "delivery_id", "left")
+
+
 def unit_fill_rate(current: DataFrame, deliveries: DataFrame,
                    raw_receipts: DataFrame) -> DataFrame:
     """Units received over units ordered per store, whatever the orders' status.

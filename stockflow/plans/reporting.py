@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.plans.publish import ensure_namespace, register_table, write_table
+from stockflow.plans.writes import partitioned_write
 from stockflow.session import new_work_dir
 
 REFINED, REPORTING = "refined", "reporting"
@@ -79,6 +80,29 @@ def replace_tables(frames: dict[str, DataFrame], namespace: str = REFINED) -> di
     return written
 
 
+def replace_partitioned_table(df: DataFrame, name: str, date_col: str,
+                              namespace: str = REFINED) -> DataFrame:
+    """Like ``replace_table``, with a folder per ``date_col``, clustered by store and SKU.
+
+    Spark balances the tasks by size, so a busy day becomes several files.
+    The name is a view of the folder: its partitions need no entry in the catalog.
+    """
+    spark = df.sparkSession
+    folder = f"{new_work_dir(spark, name)}/{name}"
+    partitioned_write(df.hint("rebalance", date_col), folder, date_col)
+    written = spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+    ensure_namespace(spark, namespace)
+    columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}"
+                        for f in df.schema)
+    if written.isEmpty():
+        nulls = ", ".join(f"NULL AS {c}" for c in df.columns)
+        source = f"(SELECT {nulls}) WHERE false"
+    else:
+        source = f"parquet.`{folder}`"
+    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT {columns} FROM {source}")
+    return written
+
+
 def publish_report(spark: SparkSession, name: str) -> None:
     """Create or replace the view ``reporting.name`` over the refined tables."""
     ensure_namespace(spark, REPORTING)

@@ -7,7 +7,8 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("raw_orders", "raw_deliveries", "raw_inventory", "raw_products", "raw_stores")
+RAW_TABLES = ("raw_orders", "raw_deliveries", "raw_inventory", "raw_products", "raw_stores",
+              "raw_receipts")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -7,7 +7,7 @@ import pytest
 from stockflow import jobs
 from stockflow.operators import refine_sql
 from stockflow.plans import dimensions, fill_rate, inventory, orders, quality, reconciliation
-from stockflow.plans import suppliers
+from stockflow.plans import facts, lots, references, suppliers
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -61,6 +61,11 @@ CASES = {
                                  orders.ORDER_STATUS_TRANSITIONS_SQL),
     "off_primary_supplier_orders": (jobs.off_primary_supplier_orders,
                                     orders.OFF_PRIMARY_SUPPLIER_ORDERS_SQL),
+    "stock_ageing": (jobs.stock_ageing, lots.STOCK_AGEING_SQL),
+    "actual_stock_usage": (jobs.actual_stock_usage, lots.ACTUAL_STOCK_USAGE_SQL),
+    "order_fulfilment_fact": (jobs.order_fulfilment_fact, facts.ORDER_FULFILMENT_FACT_SQL),
+    "reference_integrity_check": (jobs.reference_integrity_check,
+                                  references.REFERENCE_INTEGRITY_SQL),
     "supplier_dimension": (jobs.supplier_dimension, dimensions.SUPPLIER_DIMENSION_SQL),
     "product_dimension": (jobs.product_dimension, dimensions.PRODUCT_DIMENSION_SQL),
     "product_pack_size": (jobs.product_pack_size, dimensions.PRODUCT_PACK_SIZE_SQL),
