@@ -254,11 +254,9 @@ def store_stock_cover_by_category(spark: SparkSession, tables_dir: str) -> DataF
 
 def store_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per store: fill rate, at-risk and to-reorder SKU counts."""
-    o, inv = _orders(spark, tables_dir), _inventory(spark, tables_dir)
-    net = inventory.store_sku_metrics_net(o, _products(spark, tables_dir), inv)
-    return inventory.store_scorecard(_stores(spark, tables_dir),
-                                     fill_rate.store_fill_rate_ratio(o), net,
-                                     inventory.reorder_list(inv))
+    o = _orders(spark, tables_dir)
+    return inventory.store_scorecard(_stores(spark, tables_dir), fill_rate.store_fill_rate_ratio(o),
+                                     o, _products(spark, tables_dir), _inventory(spark, tables_dir))
 
 
 # Orders.

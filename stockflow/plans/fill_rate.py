@@ -99,20 +99,14 @@ def fill_rate_by_region(orders: DataFrame, stores: DataFrame) -> DataFrame:
     under two stores of the group still counts once.
     """
     per_order = orders_delivered_flag(orders.where(F.col("store_id").isNotNull()))
-    keys = ("region", "format")
-    joined = per_order.join(stores.select("store_id", *keys), "store_id")
-    store_counts = joined.groupBy(*keys).agg(F.count_distinct("store_id").alias("store_count"))
-    by_order = joined.groupBy(*keys, "order_id").agg(F.max("delivered").alias("delivered"))
-    has_id = F.col("order_id").isNotNull()
-    order_counts = by_order.groupBy(*keys).agg(
-        F.count("order_id").alias("order_count"),
-        F.count(F.when(has_id & F.col("delivered"), True)).alias("delivered_order_count"))
-    cond = [store_counts[k].eqNullSafe(order_counts[k]) for k in keys]
-    return (store_counts.join(order_counts, cond)
-            .select(store_counts["region"], store_counts["format"], "store_count",
-                    "order_count", "delivered_order_count",
-                    safe_ratio(F.col("delivered_order_count"), F.col("order_count"))
-                    .alias("fill_rate")))
+    counted = (per_order.join(stores.select("store_id", "region", "format"), "store_id")
+               .groupBy("region", "format").agg(
+                   F.count_distinct("store_id").alias("store_count"),
+                   F.count_distinct("order_id").alias("order_count"),
+                   F.count_distinct(F.when(F.col("delivered"), F.col("order_id")))
+                   .alias("delivered_order_count")))
+    return counted.withColumn(
+        "fill_rate", safe_ratio(F.col("delivered_order_count"), F.col("order_count")))
 
 
 STORE_FILL_RATE_SQL = f"""

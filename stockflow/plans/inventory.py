@@ -119,13 +119,23 @@ def store_sku_metrics_net(orders: DataFrame, products: DataFrame,
                           inventory: DataFrame) -> DataFrame:
     """Store-SKU metrics without fan-out: demand from non-negative quantities only, stock
     and level from the latest known snapshot, the SKU's largest shelf life."""
+    joined = _stocked_pairs(orders, products, inventory, "inner")
+    return _metrics(joined, "stock", "level", "demand")
+
+
+def _stocked_pairs(orders: DataFrame, products: DataFrame, inventory: DataFrame,
+                   how: str) -> DataFrame:
+    """Pairs with a known stock: stock, level, demand, ``ordered`` and shelf_life_days.
+
+    ``how`` joins orders and shelf lives; with "left", pairs without them stay, with nulls.
+    """
     qty = F.col("quantity_ordered")
     demand = (orders.where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull())
-              .groupBy(*PAIR).agg(F.avg(F.when(qty >= 0, qty)).alias("demand")))
+              .groupBy(*PAIR).agg(F.avg(F.when(qty >= 0, qty)).alias("demand"),
+                                  F.count("*").alias("ordered")))
     latest = latest_snapshots(inventory, known_quantity=True).select(
         *PAIR, F.col("quantity_on_hand").alias("stock"), F.col("reorder_level").alias("level"))
-    joined = demand.join(latest, list(PAIR)).join(sku_shelf_life(products), "sku_id")
-    return _metrics(joined, "stock", "level", "demand")
+    return latest.join(demand, list(PAIR), how).join(sku_shelf_life(products), "sku_id", how)
 
 
 def reorder_list(inventory: DataFrame) -> DataFrame:
@@ -194,18 +204,24 @@ def store_stock_cover_by_category(orders: DataFrame, inventory: DataFrame,
         "days_of_cover", days_of_inventory(F.col("units_on_hand"), F.col("demand")))
 
 
-def store_scorecard(stores: DataFrame, fill_rates: DataFrame, net_metrics: DataFrame,
-                    reorders: DataFrame) -> DataFrame:
-    """One row per store: fill rate and counts of at-risk and to-reorder SKUs."""
-    risk = net_metrics.groupBy("store_id").agg(
-        F.count("*").alias("pair_count"),
-        F.count(F.when(F.col("spoilage_risk").startswith(HIGH_RISK), True))
-        .alias("high_risk_count"))
-    reorder = reorders.groupBy("store_id").agg(F.count("*").alias("reorder_count"))
+def store_scorecard(stores: DataFrame, fill_rates: DataFrame, orders: DataFrame,
+                    products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """One row per store: fill rate and counts of at-risk and to-reorder SKUs.
+
+    Both counts come from one pass over the latest snapshots.  Risk needs
+    orders and a shelf life; the need to reorder doesn't.
+    """
+    pairs = _stocked_pairs(orders, products, inventory, "left")
+    judged = F.col("ordered").isNotNull() & F.col("shelf_life_days").isNotNull()
+    risk = spoilage_risk(days_of_inventory(F.col("stock"), F.col("demand")),
+                         F.col("shelf_life_days"), F.col("stock"), F.col("demand"))
+    counts = pairs.groupBy("store_id").agg(
+        F.count_if(judged).alias("pair_count"),
+        F.count_if(judged & risk.startswith(HIGH_RISK)).alias("high_risk_count"),
+        F.count_if(F.coalesce(F.col("stock") <= F.col("level"), F.lit(True))).alias("reorder_count"))
     return (stores.select("store_id", "region", "format")
             .join(fill_rates.select("store_id", "fill_rate"), "store_id", "left")
-            .join(risk, "store_id", "left")
-            .join(reorder, "store_id", "left")
+            .join(counts, "store_id", "left")
             .select("store_id", "region", "format", "fill_rate",
                     F.coalesce("pair_count", F.lit(0)).alias("pair_count"),
                     F.coalesce("high_risk_count", F.lit(0)).alias("high_risk_count"),

@@ -67,10 +67,40 @@ def write_once(spark: SparkSession, log_path: str, name: str, version: str,
 
 
 def committed_paths(spark: SparkSession, log_path: str, name: str, label: str) -> list[str]:
-    """Every committed folder of ``label`` written by ``write_once`` under ``name``."""
-    rows = (read_log(spark, log_path).where(F.col("name") == f"{name}:{label}")
-            .select("path").distinct().collect())
-    return [r.path for r in rows]
+    """The folders that hold every row of ``label`` written by ``write_once`` under ``name``.
+
+    Folders that ``merge_parts`` has merged are replaced by the merged one.
+    """
+    merged, parts = _merged_and_parts(spark, log_path, f"{name}:{label}")
+    return merged + [path for _, path in parts]
+
+
+def merge_parts(spark: SparkSession, log_path: str, name: str, label: str, root: str) -> None:
+    """Merge the folders of ``label`` written since the last merge into one.
+
+    Each row is rewritten once, however long the table grows.  The small
+    folders stay where they are, for readers that have just opened them.
+    """
+    _, parts = _merged_and_parts(spark, log_path, f"{name}:{label}")
+    if len(parts) < 2:
+        return
+    folder, last = fresh_folder(root, f"{name}-merged-{label}"), max(parts)[0]
+    first, *others = [path for _, path in parts]
+    schema = spark.read.parquet(first).schema
+    (spark.read.schema(schema).parquet(first, *others).hint("rebalance")
+     .write.mode("errorifexists").parquet(folder))
+    record_commit(spark, log_path, f"{name}:{label}:merged", last, folder)
+
+
+def _merged_and_parts(spark: SparkSession, log_path: str,
+                      name: str) -> tuple[list[str], list[tuple[str, str]]]:
+    """Merged folders, and (version, folder) of what was written after them."""
+    rows = (read_log(spark, log_path).where(F.col("name").isin(name, f"{name}:merged"))
+            .distinct().collect())
+    merged = {r.version: r.path for r in rows if r.name != name}
+    covered = max(merged, default="")
+    return list(merged.values()), sorted(
+        (r.version, r.path) for r in rows if r.name == name and r.version > covered)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -220,21 +220,26 @@ def delivery_delay_by_carrier(orders: DataFrame, deliveries: DataFrame) -> DataF
 
 def supplier_scorecard(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per supplier: order volume, fill rate, status and lead-time on-time rates."""
-    known = orders.where(F.col("supplier_id").isNotNull())
-    volume = fill_rate_by(known, ("supplier_id",))
-    status_rate = supplier_on_time_rate(orders, deliveries).select(
-        "supplier_id", F.col("on_time_rate").alias("status_on_time_rate"))
-    per_delivery = lead_pairs(orders, deliveries).groupBy("supplier_id", "delivery_id").agg(
-        F.max(F.col("lead").between(0, LEAD_DAYS_ON_TIME)).alias("on_time"),
-        F.sum("lead").alias("lead_sum"), F.count("*").alias("combos"))
-    lead = per_delivery.groupBy("supplier_id").agg(
-        safe_ratio(F.count(F.when(F.col("on_time"), True)), F.count("delivery_id"))
-        .alias("lead_on_time_rate"),
-        (F.sum("lead_sum") / F.sum("combos")).alias("mean_lead_days"))
-    return (volume.join(status_rate, "supplier_id", "left")
-                  .join(lead, "supplier_id", "left")
-                  .select("supplier_id", "order_count", "delivered_order_count", "fill_rate",
-                          "status_on_time_rate", "lead_on_time_rate", "mean_lead_days"))
+    volume = fill_rate_by(orders.where(F.col("supplier_id").isNotNull()), ("supplier_id",))
+    named = (deliveries.where(F.col("order_id").isNotNull())
+             .select("order_id", "delivery_id", "delivery_status", "actual_delivery_date").distinct())
+    status = F.col("delivery_status")
+    dated = (order_suppliers(orders, "order_date_refined").join(named, "order_id")
+             .groupBy("supplier_id", "delivery_id", "order_date_refined", "actual_delivery_date")
+             .agg(F.max(F.when(status.isNotNull(), is_on_time(status))).alias("by_status"))
+             .withColumn("lead", F.datediff("actual_delivery_date", "order_date_refined")))
+    # by_status and by_lead stay null where a delivery has no status or no known dates.
+    per_delivery = dated.groupBy("supplier_id", "delivery_id").agg(
+        F.max("by_status").alias("by_status"),
+        F.max(F.col("lead").between(0, LEAD_DAYS_ON_TIME)).alias("by_lead"),
+        F.sum("lead").alias("lead_sum"), F.count("lead").alias("combos"))
+    rates = per_delivery.groupBy("supplier_id").agg(
+        safe_ratio(F.count_if("by_status"), F.count("by_status")).alias("status_on_time_rate"),
+        safe_ratio(F.count_if("by_lead"), F.count("by_lead")).alias("lead_on_time_rate"),
+        safe_ratio(F.sum("lead_sum"), F.sum("combos")).alias("mean_lead_days"))
+    return (volume.join(rates, "supplier_id", "left")
+            .select("supplier_id", "order_count", "delivered_order_count", "fill_rate",
+                    "status_on_time_rate", "lead_on_time_rate", "mean_lead_days"))
 
 
 _PAIRS_SQL = """

@@ -5,10 +5,10 @@
   the report sums the committed parts.  A batch replayed after its commit is
   skipped, so a restart never double counts, and a late file simply adds
   rows to its day.
-* Supplier delivery counts: deliveries are refined, met with the known
-  orders (a stream-static join) and deduplicated on (supplier, status,
-  delivery) in the stream's state, then counted per (supplier, status); the
-  complete, small count table is republished after every batch.
+* Supplier delivery counts: each micro-batch commits its distinct (order,
+  delivery, status) rows as a part.  The report meets all parts with the
+  orders known when it is read, so a delivery that lands before its order
+  counts as soon as the order is there, and the stream keeps no state.
 * Latest inventory: one state row per (store, SKU), the newest snapshot by a
   streaming ``max`` of the ordering struct; each batch's changed keys are
   upserted into a versioned snapshot table.
@@ -16,7 +16,7 @@
   the refined table) and unusable rows with a reason (appended to the
   quarantine); both parts of a batch are committed together.
 
-Every output is written to a fresh folder and committed in a log, so a
+Small parts are merged after every ``MERGE_EVERY`` batches.  Every output is written to a fresh folder and committed in a log, so a
 batch replayed after a failure never reads or removes a half-written folder.
 """
 
@@ -29,11 +29,14 @@ from pyspark.sql.streaming import StreamingQuery
 from stockflow.operators.latest import latest_by_max
 from stockflow.operators.refine import refine_deliveries, refine_inventory
 from stockflow.plans.inventory import PAIR, SNAPSHOT_ORDER
-from stockflow.plans.publish import committed_paths, is_committed, latest_commit, write_once
-from stockflow.plans.publish import write_table
-from stockflow.plans.suppliers import is_on_time, order_suppliers
+from stockflow.plans.publish import committed_paths, is_committed, latest_commit, merge_parts
+from stockflow.plans.publish import write_once
+from stockflow.plans.suppliers import supplier_reliability_score
 from stockflow.streaming.files import feed_stream, start
 
+#: Batches whose parts are merged into one folder.
+MERGE_EVERY = 100
+
 QUARANTINE_REASONS = (
     ("snapshot_date", "missing snapshot_date"),
     ("quantity_on_hand", "unknown quantity"),
@@ -45,6 +48,15 @@ def _version(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
+def _write_parts(spark: SparkSession, log: str, batch_id: int,
+                 outputs: list[tuple[DataFrame, str, str]]) -> None:
+    """Commit a batch's parts once, and merge those of the last batches when it is time."""
+    write_once(spark, log, "batch", _version(batch_id), outputs)
+    if (batch_id + 1) % MERGE_EVERY == 0:
+        for _, root, label in outputs:
+            merge_parts(spark, log, "batch", label, root)
+
+
 def _read_parts(spark: SparkSession, root: str, name: str, label: str, schema: str) -> DataFrame:
     """Every committed part of ``label`` under ``root`` (empty before any batch)."""
     paths = committed_paths(spark, f"{root}/_log", name, label)
@@ -64,8 +76,7 @@ def stream_daily_order_counts(spark: SparkSession, root: str, parts: str,
     def write_part(batch: DataFrame, batch_id: int) -> None:
         reduced = batch.groupBy("landing_date", "store_id", "order_id").agg(
             F.count("*").alias("rows"))
-        write_once(spark, f"{parts}/_log", "batch", _version(batch_id),
-                   [(reduced, parts, "rows")])
+        _write_parts(spark, f"{parts}/_log", batch_id, [(reduced, parts, "rows")])
 
     writer = (feed_stream(spark, root, "orders").writeStream
               .foreachBatch(write_part)
@@ -85,55 +96,30 @@ def daily_order_counts(spark: SparkSession, parts: str) -> DataFrame:
 
 # Supplier delivery counts.
 
-def write_order_suppliers(orders: DataFrame, path: str) -> DataFrame:
-    """Write the distinct (order_id, supplier_id) of refined orders once, for streams to join.
-
-    Each micro-batch of a stream-static join re-reads its static side; reading
-    this reduced, written table instead of re-deriving it from the order feed
-    keeps the per-batch cost to one scan of a narrow table.
-    """
-    return write_table(order_suppliers(orders), path)
+DELIVERY_PARTS_SCHEMA = "order_id string, delivery_id string, delivery_status string"
 
 
-def stream_supplier_delivery_counts(spark: SparkSession, root: str, order_supplier: DataFrame,
-                                    published: str, checkpoint: str,
+def stream_supplier_delivery_counts(spark: SparkSession, root: str, parts: str, checkpoint: str,
                                     trigger: dict | None = None) -> StreamingQuery | None:
-    """Keep supplier reliability counts current as delivery files land.
+    """Process newly landed delivery files into per-batch deliveries that carry a status."""
+    def write_part(batch: DataFrame, batch_id: int) -> None:
+        named = (batch.dropna(subset=["order_id", "delivery_status"])
+                 .select("order_id", "delivery_id", "delivery_status").distinct())
+        _write_parts(spark, f"{parts}/_log", batch_id, [(named, parts, "deliveries")])
 
-    ``order_supplier`` holds the distinct (order_id, supplier_id) of the known
-    orders (see ``write_order_suppliers``).  Repeated delivery lines and late
-    files do not change the counts, since each (supplier, status, delivery)
-    is kept once in the stream's state.
-    """
-    deliveries = refine_deliveries(feed_stream(spark, root, "deliveries"))
-    pairs = (deliveries.where(F.col("order_id").isNotNull()
-                              & F.col("delivery_status").isNotNull())
-             .join(order_supplier.select("order_id", "supplier_id"), "order_id")
-             .select("supplier_id", "delivery_status", "delivery_id")
-             .dropDuplicates(["supplier_id", "delivery_status", "delivery_id"]))
-    counts = pairs.groupBy("supplier_id", "delivery_status").agg(
-        F.count("delivery_id").alias("delivery_count"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            "supplier_id", "delivery_status", "delivery_count",
-            F.when(is_on_time(F.col("delivery_status")), F.col("delivery_count"))
-            .otherwise(F.lit(0)).cast("bigint").alias("on_time_delivery_count"))
-        write_once(spark, f"{published}/_log", "counts", _version(batch_id),
-                   [(out, published, "table")])
-
-    writer = (counts.writeStream.outputMode("complete")
-              .foreachBatch(publish)
+    writer = (refine_deliveries(feed_stream(spark, root, "deliveries")).writeStream
+              .foreachBatch(write_part)
               .option("checkpointLocation", checkpoint))
     return start(writer, trigger)
 
 
-def published_supplier_delivery_counts(spark: SparkSession, published: str) -> DataFrame:
-    """The latest published supplier delivery counts."""
-    path = latest_commit(spark, f"{published}/_log", "counts:table")
-    schema = ("supplier_id string, delivery_status string, delivery_count bigint, "
-              "on_time_delivery_count bigint")
-    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
+def supplier_delivery_counts(spark: SparkSession, parts: str, orders: DataFrame) -> DataFrame:
+    """Supplier reliability counts over every delivery so far and the ``orders`` known by now.
+
+    Repeated delivery lines and late files of either feed count once.
+    """
+    return supplier_reliability_score(
+        orders, _read_parts(spark, parts, "batch", "deliveries", DELIVERY_PARTS_SCHEMA))
 
 
 # Latest inventory snapshot.
@@ -216,8 +202,8 @@ def stream_quality_quarantine(spark: SparkSession, root: str, refined_table: str
                 "reason", "raw_quantity", "landing_path")
             bad = batch.where(F.col("reason").isNotNull()).select(
                 "inventory_id", "store_id", "sku_id", "reason", "raw_quantity", "landing_path")
-            write_once(spark, f"{quarantine_table}/_log", "batch", _version(batch_id),
-                       [(clean, refined_table, "refined"), (bad, quarantine_table, "quarantine")])
+            _write_parts(spark, f"{quarantine_table}/_log", batch_id,
+                         [(clean, refined_table, "refined"), (bad, quarantine_table, "quarantine")])
         finally:
             batch.unpersist()
 

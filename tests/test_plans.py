@@ -67,3 +67,13 @@ def test_filters_and_columns_reach_the_scan(spark, tables_dir):
     assert "order_id" in scan and "status" in scan and "unit_cost" not in scan
     plan = plan_of(jobs.supplier_dimension(spark, tables_dir))
     assert "PushedFilters: [IsNotNull(supplier_id)]" in plan
+
+
+def _scans(plan: str, column: str) -> int:
+    return sum("FileScan parquet" in line and column in line for line in plan.splitlines())
+
+
+def test_scorecards_read_each_feed_no_more_than_needed(spark, tables_dir):
+    assert _scans(plan_of(jobs.fill_rate_by_region(spark, tables_dir)), "order_id") == 1
+    assert _scans(plan_of(jobs.supplier_scorecard(spark, tables_dir)), "delivery_id") == 1
+    assert _scans(plan_of(jobs.store_scorecard(spark, tables_dir)), "snapshot_date") == 1

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockflow.plans import writes
 from stockflow.plans.pipeline import refresh_all_layers
+from stockflow.plans.publish import committed_paths
 from stockflow.schemas import RAW_COLUMNS
 from stockflow.streaming import ingest, reports
 
@@ -159,22 +160,35 @@ def test_pipeline_rerun_gives_same_tables(spark):
         .delivered_order_count == 1
 
 
-def test_streaming_supplier_counts_ignore_repeated_and_late_lines(spark):
+def test_streaming_supplier_counts_ignore_repeated_and_late_lines(spark, monkeypatch):
+    monkeypatch.setattr(reports, "MERGE_EVERY", 2)
     root, work = tempfile.mkdtemp(), tempfile.mkdtemp()
-    orders = spark.createDataFrame([("ORD-1", "SUP-1"), ("ORD-2", "SUP-1"), ("ORD-1", "SUP-1")],
-                                   "order_id string, supplier_id string")
-    order_supplier = reports.write_order_suppliers(orders, f"{work}/order_supplier")
-    published, checkpoint = f"{work}/published", f"{work}/chk"
+    schema = "order_id string, supplier_id string"
+    orders = spark.createDataFrame([("ORD-1", "SUP-1"), ("ORD-2", "SUP-1"), ("ORD-1", "SUP-1")], schema)
+    parts, checkpoint = f"{work}/parts", f"{work}/chk"
     on_time = ("DEL-1", "ORD-1", "2025-03-03", "Own Fleet", "On Time")
+
+    def counts(known):
+        reports.stream_supplier_delivery_counts(spark, root, parts, checkpoint)
+        return sorted(map(tuple, reports.supplier_delivery_counts(spark, parts, known).collect()))
+
+    assert counts(orders) == []
     _landing_file(root, "deliveries", D(2025, 3, 3), "a.csv", [on_time])
-    reports.stream_supplier_delivery_counts(spark, root, order_supplier, published, checkpoint)
+    assert counts(orders) == [("SUP-1", "On Time", 1, 1)]
     _landing_file(root, "deliveries", D(2025, 3, 1), "late.csv",
                   [on_time, ("DEL-2", "ORD-2", "2025-03-02", "Own Fleet", "Late"),
                    (None, "DEL-3", "ORD-2", "2025-03-02", "Own Fleet")], landed=D(2025, 3, 1))
-    reports.stream_supplier_delivery_counts(spark, root, order_supplier, published, checkpoint)
-    got = sorted(map(tuple, reports.published_supplier_delivery_counts(spark, published)
-                     .collect()))
-    assert got == [("SUP-1", "Late", 1, 0), ("SUP-1", "On Time", 1, 1)]
+    both = [("SUP-1", "Late", 1, 0), ("SUP-1", "On Time", 1, 1)]
+    assert counts(orders) == both
+    assert counts(orders) == both
+    # A delivery that lands before its order counts once the order is known.
+    _landing_file(root, "deliveries", D(2025, 3, 4), "b.csv",
+                  [("DEL-4", "ORD-9", "2025-03-04", "Own Fleet", "On Time")])
+    assert counts(orders) == both
+    more = orders.unionByName(spark.createDataFrame([("ORD-9", "SUP-2")], schema))
+    assert counts(more) == [*both, ("SUP-2", "On Time", 1, 1)]
+    # The first two batches were merged into one folder.
+    assert len(committed_paths(spark, f"{parts}/_log", "batch", "deliveries")) == 2
 
 
 def test_quarantine_routes_each_row_once(spark):
