@@ -18,9 +18,10 @@ ASIDES = frozenset("head nav header footer aside form menu dialog title option l
                    "select".split())
 #: Words in a class, id or role that mark such elements.
 ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie "
-    "cookies disqus footer form header menu modal nav navbar navigation newsletter notice popup "
-    "promo related share sharing sidebar social sponsor sponsored subscribe widget".split())
+    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
+    "complementary contentinfo cookie cookies dialog disqus footer form header menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply search share sharing "
+    "sidebar signup social sponsor sponsored subscribe widget".split())
 ARTICLES = frozenset(("article", "main"))
 
 MARKUP = re.compile(
@@ -29,7 +30,10 @@ MARKUP = re.compile(
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|</?[a-z!?][^>]*+>?", re.IGNORECASE | re.DOTALL)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-LETTERS = re.compile(r"[a-z]+")
+#: Words of a name such as site-header or siteHeader.
+WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Names that say what lies inside an element, such as has-sidebar.
+INSIDE = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -46,7 +50,7 @@ class Block(NamedTuple):
 
 
 def _is_aside(tag: str, attrs: str, in_article: bool) -> bool:
-    words = {w for value in MARKS.findall(attrs) for w in LETTERS.findall(value.lower())}
+    words = {w.lower() for value in MARKS.findall(attrs) for w in WORDS.findall(INSIDE.sub("", value))}
     words = (words & ASIDE_WORDS) | ({tag} & ASIDES)
     # An article's own header holds its title.
     return bool(words - {"header"} if in_article else words) and tag not in ARTICLES | {"body"}

@@ -30,6 +30,13 @@ def test_blocks_of_an_article():
     assert extract_text("1 < 2 <3 <cut off") == "1 < 2 <3"
 
 
+def test_page_parts_are_known_by_name_and_role():
+    html = """<div class="siteHeader">Site</div><div role="complementary">More</div>
+        <div class="layout has-sidebar"><p>Text</p><div id="userComments"><p>First!</p></div>
+        <div class="sidebar">Links</div></div><div role="contentinfo">Us</div>"""
+    assert extract_text(html) == "Text"
+
+
 def test_wrapper_has_slots_options_and_repeats():
     pages = [_page("One", "a", "b"), _page("Two", "c"),
              _page("Three", "d", "e", "f", notice="<aside>Sale</aside>")]
