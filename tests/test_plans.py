@@ -25,7 +25,8 @@ PLANNED_JOBS = [
     "daily_order_volume", "order_status_summary", "top_ordered_skus",
     "monthly_spend_by_category", "order_price_deviation", "order_duplicate_profile",
     "order_status_transitions",
-    "off_primary_supplier_orders", "supplier_dimension", "product_pack_size", "store_versions",
+    "off_primary_supplier_orders", "stock_ageing", "actual_stock_usage", "weekly_demand_forecast",
+    "supplier_dimension", "product_pack_size", "store_versions",
     "raw_key_uniqueness", "refined_key_uniqueness", "approx_feed_key_cardinality",
     "constant_column_profile", "load_completeness", "late_load_report",
     "inventory_sentinel_profile", "date_quality_summary", "ambiguous_date_order_inference",
