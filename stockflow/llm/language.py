@@ -67,16 +67,19 @@ class LanguageFilters:
 def ngrams(text: str) -> np.ndarray:
     """The text's four-byte n-grams over lower-case letters, words set apart by one blank.
 
-    Empty if the text has no letter.
+    A word of one byte is too short for them: it is an n-gram by itself, with
+    its blanks.  So the result is empty only if the text has no letter.
     """
-    raw = np.frombuffer(f"  {text.lower()}  ".encode(), np.uint8)
+    raw = np.frombuffer(f" {text.lower()} ".encode(), np.uint8)
     letters = ((raw >= 97) & (raw <= 122)) | (raw >= 128)
     if not letters.any() or not any(map(str.isalpha, text)):
         return np.empty(0, np.uint32)
     kept = np.where(letters, raw, 32)
     blank = kept == 32
-    kept = kept[~(blank & np.roll(blank, 1))].astype(np.uint32)
-    return kept[:-3] | kept[1:-2] << 8 | kept[2:-1] << 16 | kept[3:] << 24
+    kept = kept[np.append(True, ~(blank[1:] & blank[:-1]))].astype(np.uint32)
+    alone = kept[1:-1][(kept[:-2] == 32) & (kept[2:] == 32)]
+    return np.concatenate((kept[:-3] | kept[1:-2] << 8 | kept[2:-1] << 16 | kept[3:] << 24,
+                           32 | alone << 8 | 32 << 16))
 
 
 def _slots(grams: np.ndarray) -> np.ndarray:
