@@ -10,6 +10,7 @@ checkpoint folder (see ``stockflow.session``) and return it read back.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from stockflow.plans import facts, forecast, lots, purchasing, references, repor
 from stockflow.plans import writes
 from stockflow.plans.reporting import replace_table
 from stockflow.schemas import RAW_COLUMNS
-from stockflow.session import new_work_dir
+from stockflow.session import lasting_dir, new_work_dir
 from stockflow.sources.tables import read_all_raw, read_raw
 
 # Landing year covered by the load completeness check.
@@ -475,17 +476,28 @@ def ambiguous_date_order_inference(spark: SparkSession, tables_dir: str) -> Data
 
 # Day-partitioned refined orders.
 
+def _orders_by_day(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the day-partitioned orders, one lasting table per feed folder."""
+    feed = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return lasting_dir(spark, f"refined_orders_by_day/{feed}")
+
+
 def partitioned_refined_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refined orders written partitioned by landing day, read back whole."""
-    path = f"{new_work_dir(spark, 'refined_orders_by_day')}/orders"
-    rows = writes.refined_orders_by_landing_day(read_raw(spark, tables_dir, "orders"))
-    writes.partitioned_write(rows, path)
-    return spark.read.parquet(path)
-
-
-def multi_day_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A range of landing days rebuilt in the day-by-day refined orders."""
-    root = new_work_dir(spark, "refined_orders_days")
-    writes.reprocess_days(read_raw(spark, tables_dir, "orders"), root,
-                          REPROCESS_START, REPROCESS_END)
-    return writes.read_days(spark, root, REPROCESS_START, REPROCESS_END)
+    root = _orders_by_day(spark, tables_dir)
+    writes.write_all_days(read_raw(spark, tables_dir, "orders"), root)
+    return writes.read_days(spark, root)
+
+
+def multi_day_reprocess(spark: SparkSession, tables_dir: str, start: dt.date = REPROCESS_START,
+                        end: dt.date = REPROCESS_END) -> DataFrame:
+    """A range of landing days rebuilt in the table of ``partitioned_refined_write``.
+
+    The table is written whole if it is absent; otherwise only these days are.
+    """
+    root, raw = _orders_by_day(spark, tables_dir), read_raw(spark, tables_dir, "orders")
+    if writes.has_days(spark, root):
+        writes.reprocess_days(raw, root, start, end)
+    else:
+        writes.write_all_days(raw, root)
+    return writes.read_days(spark, root, start, end)

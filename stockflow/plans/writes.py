@@ -23,6 +23,9 @@ from stockflow.schemas import RAW_COLUMNS, raw_schema
 
 CLUSTER_COLUMNS = ("store_id", "sku_id")
 
+#: Stands for the landing day of rows without one, in folder names and the log.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def refined_orders_by_landing_day(raw_orders: DataFrame) -> DataFrame:
     """Refined orders with ``landing_date``, ready to be written by day.
@@ -48,50 +51,68 @@ def partitioned_write(df: DataFrame, path: str, date_col: str = "landing_date",
      .parquet(path))
 
 
+def write_all_days(raw_orders: DataFrame, root: str) -> None:
+    """Write the refined orders of every landing day; days that have gone from the feed are empty."""
+    spark = raw_orders.sparkSession
+    before = {r.name for r in read_log(spark, f"{root}/_log").select("name").distinct().collect()}
+    _write_days(refined_orders_by_landing_day(raw_orders), root, before)
+
+
 def reprocess_days(raw_orders: DataFrame, root: str, start: dt.date, end: dt.date) -> None:
     """Rebuild the refined orders of landing days ``start`` to ``end``; no other day is touched.
 
-    The days' rows go to a new folder under ``root`` and a log entry per day
-    then points to it.  A day without rows gets an entry without a folder, so
-    rows that have gone from the feed are gone here too.  Every raw row whose
-    folder date lies in the range counts, whenever its file landed.
+    A day without rows gets an entry without a folder, so rows that have gone
+    from the feed are gone here too.  Every raw row whose folder date lies in
+    the range counts, whenever its file landed.
     """
     day = landing_date_from_path(F.col("landing_path"))
     rows = refined_orders_by_landing_day(
         raw_orders.where(day.between(F.lit(start), F.lit(end))))
-    folder = fresh_folder(root, "days")
-    spark = raw_orders.sparkSession
+    _write_days(rows, root, {(start + dt.timedelta(n)).isoformat()
+                             for n in range((end - start).days + 1)})
+
+
+def _write_days(rows: DataFrame, root: str, days: set[str]) -> None:
+    """Write ``rows`` to a new folder under ``root`` and let a log entry per day point to it.
+
+    ``days`` get an entry even if they have no rows.
+    """
+    spark = rows.sparkSession
+    folder = fresh_folder(root, "written=days")
     partitioned_write(rows, folder)
     try:
-        written = {r[0] for r in spark.read.parquet(folder).select("landing_date").distinct()
+        written = {NO_DAY if r[0] is None else r[0].isoformat() for r in
+                   spark.read.schema(rows.schema).parquet(folder).select("landing_date").distinct()
                    .collect()}
-    except AnalysisException:  # not one row in the whole range
+    except AnalysisException:  # not one row was written
         written = set()
     version = dt.datetime.now(dt.UTC).isoformat()
-    days = [start + dt.timedelta(n) for n in range((end - start).days + 1)]
-    entries = [(d.isoformat(), version, folder if d in written else "") for d in days]
-    record_commit(spark, f"{root}/_log", *entries[0], *entries[1:])
-
-
-def read_days(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
-    """The refined orders of landing days ``start`` to ``end`` as last processed."""
-    entries = (read_log(spark, f"{root}/_log")
-               .where(F.col("name").between(start.isoformat(), end.isoformat()))
-               .groupBy("name").agg(F.max_by("path", "version").alias("path")).collect())
-    folders: dict[str, list[str]] = {}
-    for entry in entries:
-        if entry.path:
-            folders.setdefault(entry.path, []).append(f"{entry.path}/landing_date={entry.name}")
-    frames = [spark.read.option("basePath", folder).parquet(*days)
-              for folder, days in folders.items()]
-    if not frames:
-        empty = spark.createDataFrame([], raw_schema("orders")).withColumn(
-            "landing_date", F.lit(None).cast("date"))
-        return refine_orders(empty, keep=("landing_date",))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    entries = [(d, version, folder if d in written else "") for d in sorted(days | written)]
+    if entries:
+        record_commit(spark, f"{root}/_log", *entries[0], *entries[1:])
+
+
+def has_days(spark: SparkSession, root: str) -> bool:
+    """Whether any day was ever written under ``root``."""
+    return not read_log(spark, f"{root}/_log").isEmpty()
+
+
+def read_days(spark: SparkSession, root: str, start: dt.date | None = None,
+              end: dt.date | None = None) -> DataFrame:
+    """The refined orders of landing days ``start`` to ``end``, or of all, as last processed."""
+    log = read_log(spark, f"{root}/_log")
+    if start is not None:
+        log = log.where(F.col("name") >= start.isoformat())
+    if end is not None:
+        log = log.where(F.col("name") <= end.isoformat())
+    entries = log.groupBy("name").agg(F.max_by("path", "version").alias("path")).collect()
+    folders = [f"{entry.path}/landing_date={entry.name}" for entry in entries if entry.path]
+    empty = refine_orders(spark.createDataFrame([], raw_schema("orders")).withColumn(
+        "landing_date", F.lit(None).cast("date")), keep=("landing_date",))
+    if not folders:
+        return empty
+    return (spark.read.schema(empty.schema).option("basePath", root).parquet(*folders)
+            .select(*empty.columns))
 
 
 def merge_store_files(spark: SparkSession, stores: DataFrame, files: list[str], root: str,

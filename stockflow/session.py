@@ -31,9 +31,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run of a job, as a URI."""
+    return lasting_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` under the shared folder, the same one in every run, as a URI."""
     context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(
-        f"{shared_dir(spark)}/stockflow/{name}-{uuid.uuid4().hex[:12]}")
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/stockflow/{name}")
     files = path.getFileSystem(context._jsc.hadoopConfiguration())
     files.mkdirs(path)
     uri = files.makeQualified(path).toString()

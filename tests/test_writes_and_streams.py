@@ -12,6 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from stockflow import jobs
 from stockflow.plans import writes
 from stockflow.plans.pipeline import refresh_all_layers
 from stockflow.plans.publish import committed_paths
@@ -119,6 +120,26 @@ def test_a_reprocessed_day_without_rows_is_empty(spark, tables_dir):
     assert left == {D(2025, 3, 1), D(2025, 3, 3)}
 
 
+def test_reprocessing_updates_the_written_table(spark, tables_dir):
+    feed = tempfile.mkdtemp()
+    raw = spark.read.parquet(f"{tables_dir}/raw_orders.parquet")
+    undated = raw.limit(1).withColumn("landing_path", F.lit("orders/undated.csv"))
+    raw = raw.unionByName(undated).localCheckpoint()
+    raw.write.parquet(f"{feed}/raw_orders.parquet")
+    assert jobs.partitioned_refined_write(spark, feed).count() == raw.count()
+    # The feed loses every order of one store, on all days.
+    left = raw.where(F.col("store_id") != raw.agg(F.max("store_id")).first()[0])
+    left.write.mode("overwrite").parquet(f"{feed}/raw_orders.parquet")
+    days = F.coalesce(F.col("landing_date").between(D(2025, 3, 1), D(2025, 3, 7)), F.lit(False))
+    want = (writes.refined_orders_by_landing_day(left).where(days)
+            .unionByName(writes.refined_orders_by_landing_day(raw).where(~days)))
+    for _ in range(2):
+        part = jobs.multi_day_reprocess(spark, feed)
+        assert part.exceptAll(want.where(days)).count() == 0 < part.count()
+        table = writes.read_days(spark, jobs._orders_by_day(spark, feed))
+        assert table.exceptAll(want).count() == 0 == want.exceptAll(table).count()
+
+
 def test_store_upsert_equals_refine_and_remerge_is_noop(spark, tables_dir):
     from stockflow.operators.refine import refine_stores
     raw = spark.read.parquet(f"{tables_dir}/raw_stores.parquet")
