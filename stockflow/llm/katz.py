@@ -11,7 +11,8 @@ words, so it knows their counts and those of the pairs that end in them.  It
 scores the pairs it has seen.  Tokens it hasn't seen after their context back
 off: they get their word's probability there, and the context's backoff weight
 from a second, smaller table.  Very frequent words are dealt into all buckets by
-their context; their counts are few and travel with the corpus totals.
+their context, and very frequent pairs in turn, one part of the corpus after the
+other; the counts of both are few and travel with the corpus totals.
 """
 
 from __future__ import annotations
@@ -33,9 +34,13 @@ BUCKET_TOKENS = 2_000_000
 #: Buckets one task works through; their sums per document are added up before they travel.
 BUCKETS_A_TASK = 4
 
-#: A word with a greater share of the tokens than one in so many is dealt by its context.
+#: A word with a greater share of the tokens than one in so many is dealt by its
+#: context, a pair with such a share to another bucket from each part.
 FREQUENT = 2_000
 
+#: Parts of the corpus report words and pairs from this fraction of that share on.
+REPORTED = 4
+
 #: Pair counts up to this one are discounted after Good and Turing.
 DISCOUNTED = 5
 
@@ -47,7 +52,8 @@ NO_ID = -(1 << 63)
 
 DEALT = ("bucket int, part long, doc_ids binary, trained int, words binary, runs binary, "
          "contexts binary, docs binary")
-TOTALS = "tokens long, distinct long, pairs array<long>, frequent array<struct<word: long, n: long>>"
+TOTALS = ("tokens long, distinct long, pairs array<long>, frequent array<struct<word: long, n: long>>, "
+          "hot array<struct<pair: long, n: long, bucket: int>>")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -65,12 +71,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"),
                        F.coalesce("train", F.lit(False)).alias("train"),
                        text_or_empty().alias("text"))
-    frequent, total = _frequent_words(docs)
+    frequent, hot, total = _frequent(docs)
     buckets = total // BUCKET_TOKENS + 1
-    dealt = docs.mapInPandas(_dealer(frequent, buckets), DEALT).repartition(
+    dealt = docs.mapInPandas(_dealer(frequent, hot, buckets), DEALT).repartition(
         buckets // BUCKETS_A_TASK + 1, "bucket")
 
-    parts = dealt.groupBy("bucket").applyInPandas(_totals_of(frequent), TOTALS)
+    parts = dealt.groupBy("bucket").applyInPandas(_totals_of(frequent, hot), TOTALS)
     totals = F.broadcast(_summed(parts))
     known = dealt.crossJoin(totals)
     scores = (known.groupBy("bucket").applyInPandas(
@@ -96,24 +102,42 @@ def score_texts(docs: DataFrame) -> DataFrame:
             .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 
 
-def _frequent_words(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """Hashes of at most FREQUENT words, sorted, and the number of tokens of all texts."""
+def _pairs(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash per token of its word and the one before."""
+    return words ^ mix(contexts ^ END)
+
+
+def _before(words: np.ndarray) -> np.ndarray:
+    """The token before each one; a text's first word follows an end."""
+    return np.concatenate(([END], words[:-1]))
+
+
+def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """Sorted hashes of at most FREQUENT words and as many pairs, and the number of all tokens.
+
+    A frequent pair's word is always among the words, as it is reported wherever the pair is.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, found, _ in tokens(batch["text"]):
-                words, n = np.unique(found, return_counts=True)
-                many = n * FREQUENT > len(found)
-                yield pd.DataFrame({"word": words[many].view(np.int64), "n": n[many], "total": 0})
-                yield pd.DataFrame({"word": [0], "n": [0], "total": [len(found)]})
-
-    counts = stored(docs.select("text").mapInPandas(count, "word long, n long, total long")
-                    .groupBy("word").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+                for pair, values in ((False, found), (True, _pairs(_before(found), found))):
+                    values, n = np.unique(values, return_counts=True)
+                    many = n * FREQUENT * REPORTED > len(found)
+                    yield pd.DataFrame({"pair": pair, "value": values[many].view(np.int64),
+                                        "n": n[many], "total": 0})
+                yield pd.DataFrame({"pair": [False], "value": [0], "n": [0], "total": [len(found)]})
+
+    counts = stored(docs.select("text")
+                    .mapInPandas(count, "pair boolean, value long, n long, total long")
+                    .groupBy("pair", "value").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
     total = counts.agg(F.sum("total")).first()[0] or 0
-    words = counts.filter(F.col("n") * FREQUENT > total).select("word").toPandas()["word"]
-    return np.sort(words.to_numpy(np.int64).view(np.uint64)), total
+    many = counts.filter(F.col("n") * FREQUENT > total).select("pair", "value").toPandas()
+    words, pairs = (np.sort(many.loc[many["pair"] == pair, "value"].to_numpy(np.int64).view(np.uint64))
+                    for pair in (False, True))
+    return words, pairs, total
 
 
-def _dealer(frequent: np.ndarray, buckets: int):
+def _dealer(frequent: np.ndarray, hot: np.ndarray, buckets: int):
     """Deals the tokens of each part of a batch into one row per bucket."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 32
@@ -125,9 +149,14 @@ def _dealer(frequent: np.ndarray, buckets: int):
                 number += 1
                 part = slice(first, first + len(counts))
                 docs = np.repeat(np.arange(len(counts), dtype=np.uint32), counts)
-                contexts = np.concatenate(([END], words[:-1]))
-                place = np.where(np.isin(words, frequent), words ^ mix(contexts), words)
+                contexts = _before(words)
+                often = np.isin(words, frequent)
+                place = np.where(often, words ^ mix(contexts), words)
                 place = (mix(place) % np.uint64(buckets)).astype(np.int32)
+                often = np.flatnonzero(often)
+                often = often[np.isin(_pairs(contexts[often], words[often]), hot)]
+                turn = ((number >> 32) + (number & 0xFFFFFFFF)) % buckets
+                place[often] = (place[often] + turn) % buckets
                 order = np.lexsort((words, place))
                 stops = np.cumsum(np.bincount(place, minlength=buckets))
                 rows = []
@@ -174,32 +203,44 @@ class Bucket:
         self.trained = np.concatenate(trained)
         self.word_values, self.word_of = np.unique(self.words, return_inverse=True)
         self.word_counts = np.bincount(self.word_of, self.trained).astype(np.int64)
-        _, self.pair_first, self.pair_of = np.unique(
-            self.words ^ mix(self.contexts ^ END), return_index=True, return_inverse=True)
+        self.pair_values, self.pair_first, self.pair_of = np.unique(
+            _pairs(self.contexts, self.words), return_index=True, return_inverse=True)
         self.pair_counts = np.bincount(self.pair_of, self.trained).astype(np.int64)
+        #: Pairs that this bucket stands for; one that many buckets hold belongs to one of them.
+        self.own_pairs = np.ones(len(self.pair_values), bool)
 
     def correct_frequent(self, totals: pd.Series) -> None:
-        """Puts in the whole counts of words that other buckets hold too."""
+        """Puts in the whole counts of words and pairs that other buckets hold too."""
         for word in totals["frequent"]:
             value = np.int64(word["word"]).view(np.uint64)
             at = np.searchsorted(self.word_values, value)
             if at < len(self.word_values) and self.word_values[at] == value:
                 self.word_counts[at] = word["n"]
+        for pair in totals["hot"]:
+            value = np.int64(pair["pair"]).view(np.uint64)
+            at = np.searchsorted(self.pair_values, value)
+            if at < len(self.pair_values) and self.pair_values[at] == value:
+                self.pair_counts[at] = pair["n"]
+                self.own_pairs[at] = pair["bucket"] == totals["bucket"]
 
 
-def _totals_of(frequent: np.ndarray):
+def _totals_of(frequent: np.ndarray, hot: np.ndarray):
     def totals(rows: pd.DataFrame) -> pd.DataFrame:
-        """Training tokens, words, pairs by count, and this bucket's part of frequent words."""
+        """Training tokens, words, pairs by count, and this bucket's part of what is frequent."""
         bucket = Bucket(rows)
         shared = np.isin(bucket.word_values, frequent)
-        pairs = np.bincount(np.minimum(bucket.pair_counts, DISCOUNTED + 2),
+        spread = np.isin(bucket.pair_values, hot)
+        pairs = np.bincount(np.minimum(bucket.pair_counts[~spread], DISCOUNTED + 2),
                             minlength=DISCOUNTED + 3)
         return pd.DataFrame({
             "tokens": [int(bucket.word_counts.sum())],
             "distinct": [int((bucket.word_counts[~shared] > 0).sum())],
             "pairs": [pairs[1:DISCOUNTED + 2].tolist()],
             "frequent": [[{"word": int(w), "n": int(n)} for w, n in zip(
-                bucket.word_values[shared].view(np.int64), bucket.word_counts[shared])]]})
+                bucket.word_values[shared].view(np.int64), bucket.word_counts[shared])]],
+            "hot": [[{"pair": int(p), "n": int(n), "bucket": int(rows["bucket"].iloc[0])}
+                     for p, n in zip(bucket.pair_values[spread].view(np.int64),
+                                     bucket.pair_counts[spread])]]})
 
     return totals
 
@@ -209,11 +250,16 @@ def _summed(parts: DataFrame) -> DataFrame:
     words = (parts.select(F.explode("frequent").alias("f")).groupBy("f.word")
              .agg(F.sum("f.n").alias("n"))
              .agg(F.collect_list(F.struct("word", "n")).alias("frequent")))
+    hot = (parts.select(F.explode("hot").alias("h")).groupBy("h.pair")
+           .agg(F.sum("h.n").alias("n"), F.min("h.bucket").alias("bucket"))
+           .agg(F.collect_list(F.struct("pair", "n", "bucket")).alias("hot")))
     pairs = F.array(*[F.sum(F.get("pairs", F.lit(i))) for i in range(DISCOUNTED + 1)])
     sums = parts.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"),
                      F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct"), pairs.alias("pairs"))
-    return sums.crossJoin(words).withColumn(
-        "distinct", F.col("distinct") + F.size(F.filter("frequent", lambda f: f["n"] > 0)))
+    return sums.crossJoin(words).crossJoin(hot).withColumns({
+        "distinct": F.col("distinct") + F.size(F.filter("frequent", lambda f: f["n"] > 0)),
+        "pairs": F.transform("pairs", lambda n, i: n + F.size(
+            F.filter("hot", lambda h: h["n"] == i + 1)))})
 
 
 def discounted(counts: np.ndarray, pairs: list[int]) -> np.ndarray:
@@ -276,7 +322,7 @@ def _added(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _missed(rows: pd.DataFrame) -> pd.DataFrame:
     """How often each document needs each context's backoff weight."""
-    bucket = Bucket(rows)
+    bucket, _, _ = _known(rows)
     unseen = bucket.pair_counts[bucket.pair_of] == 0
     return (pd.DataFrame({"context": bucket.contexts[unseen].view(np.int64),
                           "doc_id": bucket.doc_ids[bucket.docs[unseen]]})
@@ -287,7 +333,7 @@ def _missed(rows: pd.DataFrame) -> pd.DataFrame:
 def _contexts(rows: pd.DataFrame) -> pd.DataFrame:
     """What discounts free in each context and what its seen words take of all words' mass."""
     bucket, totals, chance = _known(rows)
-    seen = bucket.pair_counts > 0
+    seen = (bucket.pair_counts > 0) & bucket.own_pairs
     counts, first = bucket.pair_counts[seen], bucket.pair_first[seen]
     values, at = np.unique(bucket.contexts[first], return_inverse=True)
     return pd.DataFrame({
