@@ -6,9 +6,10 @@ windows over many levels keeps a fitting one at hand for what comes next.  All
 that the choice needs is an array with the number of windows at each level.
 
 Each task packs the documents of its own split in one pass, so nothing is
-shuffled.  A window whose fill is a power of two needs no padding and counts
-as done, like a full one.  Windows still open at the end of a split, or when
-``MAX_OPEN`` of them have gathered, are joined by cutting their documents.
+shuffled.  A window is done when it is full.  Windows still open at the end of a
+split, or when ``MAX_OPEN`` of them have gathered, are joined by cutting their
+documents.  Only what is left at the end of a split makes shorter sequences, of
+powers of two, which need no padding.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int,
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 packer.add(doc_id, np.frombuffer(encoder.text(text) + end, "<u4"))
             yield packer.placed()
-        packer.join_open()
+        packer.finish()
         yield packer.placed()
 
     return docs.select("doc_id", text_or_empty().alias("text")).mapInPandas(pack, PIECES)
@@ -121,11 +122,8 @@ class Packer:
     def __init__(self, window: int, first_sequence: int = 0):
         self.window = window
         self.next_sequence = first_sequence
-        #: Number of open windows by fill level; done levels stay at zero.
+        #: Number of open windows by fill level; full ones are closed, so theirs stays at zero.
         self.levels = np.zeros(window + 1, np.int64)
-        self.done = np.zeros(window + 1, bool)
-        self.done[[1 << i for i in range(window.bit_length()) if 1 << i <= window]] = True
-        self.done[window] = True
         self.open: dict[int, list[list[tuple]]] = {}
         self.rows: list[tuple] = []
 
@@ -148,46 +146,58 @@ class Packer:
         """The level (0: a new window) whose change adds least to the sum of squared counts.
 
         Moving a window from level h to h + size changes the sum by
-        2 * (count[h + size] - count[h] + 1); done levels count for nothing.
+        2 * (count[h + size] - count[h] + 1); full windows count for nothing.
         Among equal changes the fullest window is taken.
         """
         counts = self.levels
         levels = np.flatnonzero(counts[:self.window + 1 - size])
         levels = np.append(0, levels)
         to = levels + size
-        change = np.where(self.done[to], 0, 2 * counts[to] + 1)
+        change = np.where(to == self.window, 0, 2 * counts[to] + 1)
         change[1:] -= 2 * counts[levels[1:]] - 1
         return int(levels[len(levels) - 1 - np.argmin(change[::-1])])
 
     def _keep(self, pieces: list[tuple], level: int) -> None:
-        if self.done[level]:
+        if level == self.window:
             self._close(pieces)
         else:
             self.open.setdefault(level, []).append(pieces)
             self.levels[level] += 1
 
     def join_open(self) -> None:
-        """Fill the open windows from each other, cutting where one is full.
-
-        The last one is cut into powers of two.
-        """
-        left = [piece for level in sorted(self.open, reverse=True)
-                for pieces in self.open[level] for piece in pieces]
+        """Fill the open windows from each other, cutting where one is full; the last stays open."""
+        rest = self._fill(self._take_open(), self.window)
+        if rest:
+            self._keep(rest, sum(len(piece[3]) for piece in rest))
+
+    def finish(self) -> None:
+        """Close all windows; what doesn't fill one is cut into powers of two."""
+        rest = self._fill(self._take_open(), self.window)
+        while rest:
+            left = sum(len(piece[3]) for piece in rest)
+            rest = self._fill(rest, 1 << (left.bit_length() - 1))
+
+    def _take_open(self) -> list[tuple]:
+        """The pieces of all open windows, which are gone then; the fullest come first."""
+        pieces = [piece for level in sorted(self.open, reverse=True)
+                  for pieces in self.open[level] for piece in pieces]
         self.open.clear()
         self.levels[:] = 0
-        rest = sum(len(piece[3]) for piece in left)
-        pieces, room = [], 0
+        return pieces
+
+    def _fill(self, left: list[tuple], size: int) -> list[tuple]:
+        """Close sequences of ``size`` tokens made of the pieces; returns what is left over."""
+        pieces, room = [], size
         for doc_id, start, total, ids in left:
             while len(ids):
-                room = room or min(self.window, 1 << (rest.bit_length() - 1))
                 part, ids = ids[:room], ids[room:]
                 pieces.append((doc_id, start, total, part))
                 start += len(part)
                 room -= len(part)
-                rest -= len(part)
                 if not room:
                     self._close(pieces)
-                    pieces = []
+                    pieces, room = [], size
+        return pieces
 
     def _close(self, pieces: list[tuple]) -> None:
         offset = 0
