@@ -1,7 +1,7 @@
 """Corpus jobs: each applies one operator to its whole stored table.
 
 Every job is ``job(spark, tables_dir) -> DataFrame`` over ``documents``,
-``pages`` or ``embeddings`` (Parquet) in ``tables_dir``.
+``pages``, ``benchmark`` or ``embeddings`` (Parquet) in ``tables_dir``.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import exact_dedup, katz, language, mixing, packing, secret_scan, simhash
-from stockflow.llm import topk, warc, wrappers
+from stockflow.llm import alignment, exact_dedup, katz, language, mixing, packing, ranking
+from stockflow.llm import repeats, secret_scan, simhash, topk, warc, wrappers
 from stockflow.session import new_work_dir
 
 #: The first source of each three in code point order weighs five times the last.
 SOURCE_WEIGHTS = (5, 2, 1)
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 1
 
 
@@ -122,3 +124,28 @@ def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word fingerprints differ in at most four bits."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), width=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str,
+                   tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document alike, and how common its token links are.
+
+    ``tokenizer_dir`` holds both vocabulary files; by default it is the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(_table(spark, tables_dir, "documents"),
+                                  os.path.join(folder, BYTE_LEVEL_VOCABULARY),
+                                  os.path.join(folder, PIECE_VOCABULARY))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by shared terms."""
+    return ranking.search(_table(spark, tables_dir, "documents"),
+                          _table(spark, tables_dir, "benchmark"), 20)
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur again."""
+    return (repeats.remove_repeats(_table(spark, tables_dir, "documents"), 400)
+            .withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept"))
