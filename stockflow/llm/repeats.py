@@ -8,8 +8,10 @@ Stretches that are equal as a whole are known by their hash; they repeat from en
 to end.  One sample of each different stretch is compared with the others around
 the same anchor: an enhanced suffix array over them, scanned with a stack, gives
 the tree of intervals with common prefixes.  An interval whose members follow
-different bytes is a maximal repeat, with all its members as occurrences.  A repeat
-that outlasts a stretch goes on in the groups of the next anchor.
+different bytes is a maximal repeat, with all its members as occurrences.  As each
+member is listed under the longest repeat that it begins, and each repeat names the
+next shorter one that it begins with, the whole tree takes no more than two rows per
+member.  A repeat that outlasts a stretch goes on in the groups of the next anchor.
 
 Around very common anchors there can be more samples than a task can hold.  There
 each window is hashed and counted on its own, which marks the same bytes.
@@ -39,7 +41,7 @@ CROWDED = 2_000
 
 KEY = ["key", "check"]
 RUNS = "key long, check long, start int, stop int, anchor long, run long"
-REPEATS = "repeat long, bytes int, key long, check long, start int, stop int"
+REPEATS = "repeat long, stem long, bytes int, key long, check long, start int, stop int"
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -70,11 +72,13 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
 
 def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """Occurrences of repeated passages: repeat, bytes (its length), key, check, start, stop.
+    """Occurrences of repeated passages: repeat, stem, bytes (its length), key, check, start, stop.
 
     ``docs`` has text and the two numbers key and check that tell its rows apart.  Start
-    and stop count bytes.  A stretch that occurs several times in full is a repeat with a
-    row per occurrence; in other repeats it is listed once, with the sample's place.
+    and stop count bytes.  The stem is the longest shorter repeat that this one begins
+    with, if any: it occurs wherever this one does.  A stretch that occurs several times
+    in full is a repeat with a row per occurrence; in other repeats it is listed once,
+    with the sample's place.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "repeats")
     runs = docs.mapInArrow(_anchored(length), RUNS)
@@ -87,8 +91,8 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     stretches = (runs.groupBy("anchor", "run", "differ")
                  .agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "start", "stop")).alias("sample")))
     whole = (runs.join(stretches.filter("n > 1").select("anchor", "run"), ["anchor", "run"])
-             .select(F.col("run").alias("repeat"), (F.col("stop") - F.col("start")).alias("bytes"),
-                     *KEY, "start", "stop"))
+             .select(F.col("run").alias("repeat"), F.lit(None).cast("long").alias("stem"),
+                     (F.col("stop") - F.col("start")).alias("bytes"), *KEY, "start", "stop"))
 
     samples = stretches.filter("differ").select("anchor", "sample.*")
     crowded = samples.groupBy("anchor").count().select("anchor", (F.col("count") > CROWDED).alias("crowded"))
@@ -210,21 +214,23 @@ def _compared(length: int):
 
 def _repeats(samples: list[dict], length: int) -> pa.RecordBatch:
     raws = [s["raw"] for s in samples]
-    groups = maximal_repeats(raws, [min(s["start"], 1) for s in samples], length)
-    hashes, members, starts, sizes = groups
+    names, stems, members, starts, sizes = maximal_repeats(
+        raws, [min(s["start"], 1) for s in samples], length)
     first = np.array([s["start"] - min(s["start"], 1) for s in samples], np.int64)[members] + starts
     return pa.RecordBatch.from_arrays(
-        [pa.array(hashes.view(np.int64)), pa.array(sizes.astype(np.int32)),
+        [pa.array(names.view(np.int64)), pa.array(stems.view(np.int64), mask=stems == 0),
+         pa.array(sizes.astype(np.int32)),
          *(pa.array(np.array([s[k] for s in samples], np.int64)[members]) for k in KEY),
          pa.array(first.astype(np.int32)), pa.array((first + sizes).astype(np.int32))],
-        names=["repeat", "bytes", *KEY, "start", "stop"])
+        names=["repeat", "stem", "bytes", *KEY, "start", "stop"])
 
 
 def maximal_repeats(texts: list[bytes], begins: list[int], length: int) -> tuple[np.ndarray, ...]:
     """Occurrences of the maximal repeats of at least ``length`` bytes among ``texts``.
 
     A repeat may start from ``begins[i]`` on in text i; an earlier byte only shows what it
-    follows.  Returns four arrays: hash of the repeat, text, start and length.
+    follows.  Returns five arrays: hash of the repeat, hash of its stem (0 without one),
+    text, start and length.  Each occurrence comes under the longest repeat at its place.
     """
     raw = b"".join(texts)
     hashes, letters = Hashes(raw), np.frombuffer(raw, np.uint8).astype(np.int64)
@@ -243,7 +249,7 @@ def maximal_repeats(texts: list[bytes], begins: list[int], length: int) -> tuple
     window, left_sorted = window[order], left[order]
     heads = np.flatnonzero(np.concatenate(([True], window[1:] != window[:-1]))[:len(window)])
     if not len(heads):
-        return window, text, start, start
+        return window, window, text, start, start
     several = np.minimum.reduceat(left_sorted, heads) != np.maximum.reduceat(left_sorted, heads)
     chosen = order[np.repeat(several, np.diff(np.append(heads, len(order))))].tolist()
 
@@ -260,13 +266,22 @@ def maximal_repeats(texts: list[bytes], begins: list[int], length: int) -> tuple
         common = np.where(equal, more, common)
     changes = np.concatenate(([0], np.cumsum(left[1:] != left[:-1])))
 
-    found = [(low, high, size) for low, high, size in intervals(common.tolist(), length)
-             if changes[high] > changes[low]]
-    low, high, size = (np.array(x, np.int64) for x in (zip(*found) if found else ([], [], [])))
-    group = np.repeat(np.arange(len(low)), high - low + 1)
-    member = np.arange(len(group)) - np.repeat(np.cumsum(high - low + 1) - high - 1, high - low + 1)
-    names = hashes.of(start[low], start[low] + size)
-    return names[group], text[member], (start - (ends - sizes)[text])[member], size[group]
+    found = [x for x in intervals(common.tolist(), length) if changes[x[1]] > changes[x[0]]]
+    # Long repeats close before the shorter ones around them, so they overwrite them here.
+    longest, stem = np.full(len(array), -1), np.full(len(found) + 1, -1)
+    for i in range(len(found) - 1, -1, -1):
+        low, high, _ = found[i]
+        stem[i] = longest[low]
+        longest[low:high + 1] = i
+    member = np.flatnonzero(longest >= 0)
+    repeat = longest[member]
+    # Repeats whose members all begin longer ones are listed once, with the first member.
+    hidden = np.setdiff1d(np.arange(len(found)), repeat)
+    low, _, size = np.array(found, np.int64).reshape(-1, 3).T
+    repeat, member = np.concatenate((repeat, hidden)), np.concatenate((member, low[hidden]))
+    names = np.append(hashes.of(start[low], start[low] + size), np.uint64(0))
+    return (names[repeat], names[stem[repeat]], text[member],
+            (start - (ends - sizes)[text])[member], size[repeat])
 
 
 def intervals(common: list[int], least: int) -> Iterator[tuple[int, int, int]]:
@@ -296,7 +311,7 @@ def _counted(samples: DataFrame, length: int) -> DataFrame:
     names = ["repeat", "more"]
     common = places.groupBy(names).count().filter("count > 1").select(names)
     return places.join(common, names).select(
-        "repeat", F.lit(length).alias("bytes"), *KEY, "start", (F.col("start") + length).alias("stop"))
+        "repeat", F.lit(None).cast("long").alias("stem"), F.lit(length).alias("bytes"), *KEY, "start", (F.col("start") + length).alias("stop"))
 
 
 def _cut(raw: bytes, spans: list[dict]) -> tuple[int, int, int, bytes]:

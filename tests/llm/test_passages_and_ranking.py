@@ -192,12 +192,33 @@ def test_texts_without_repeats(spark, tmp_path, monkeypatch, crowded):
 
 def test_maximal_repeats_list_all_occurrences():
     texts = [b"-abcdefgh1", b"+abcdefgh2", b"*abcdefXY", b"abcdef"]
-    names, text, start, size = repeats.maximal_repeats(texts, [0, 0, 0, 0], 5)
+    rows = list(zip(*(x.tolist() for x in repeats.maximal_repeats(texts, [0, 0, 0, 0], 5))))
+    stems = {name: stem for name, stem, *_ in rows}
     found = defaultdict(set)
-    for name, *place in zip(names.tolist(), text.tolist(), start.tolist(), size.tolist()):
-        found[name].add(tuple(place))
+    for name, _, text, start, _ in rows:
+        while name:
+            found[name].add((text, start))
+            name = stems[name]
     assert sorted(map(sorted, found.values())) == [
-        [(0, 1, 6), (1, 1, 6), (2, 1, 6), (3, 0, 6)], [(0, 1, 8), (1, 1, 8)]]
+        [(0, 1), (1, 1)], [(0, 1), (1, 1), (2, 1), (3, 0)]]
+    assert sorted(row[-1] for row in rows) == [6, 6, 8, 8]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_maximal_repeats_cover_every_equal_window(seed):
+    rng, length = random.Random(seed), 8
+    base = bytes(rng.choices(b"abc", k=60))
+    texts = [bytes(rng.choices(b"abc", k=rng.randrange(9))) + base[i:i + rng.randrange(1, 40)]
+             + bytes(rng.choices(b"abc", k=rng.randrange(9))) for i in rng.choices(range(40), k=7)]
+    begins = [rng.randrange(2) for _ in texts]
+    places = defaultdict(set)
+    for i, text in enumerate(texts):
+        for start in range(begins[i], len(text) - length + 1):
+            places[text[start:start + length]].add((i, start))
+    expected = {(i, start + k) for held in places.values() if len(held) > 1
+                for i, start in held for k in range(length)}
+    _, _, text, start, size = repeats.maximal_repeats(texts, begins, length)
+    assert {(i, p) for i, s, n in zip(text, start, size) for p in range(s, s + n)} == expected
 
 
 def test_empty_tables(spark, tmp_path):
