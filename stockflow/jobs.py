@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.operators import refine as R
 from stockflow.plans import dimensions, fill_rate, inventory, orders, quality, reconciliation
-from stockflow.plans import facts, forecast, lots, purchasing, references, reporting, suppliers
-from stockflow.plans import writes
+from stockflow.plans import date_resolution, dependencies, facts, forecast, linkage, loads, lots
+from stockflow.plans import order_history, purchasing, references, reporting, stock_history
+from stockflow.plans import suppliers, table_diff, writes
 from stockflow.plans.reporting import replace_table
 from stockflow.schemas import RAW_COLUMNS
 from stockflow.session import lasting_dir, new_work_dir
@@ -31,6 +34,9 @@ COMPLETENESS_END = dt.date(2025, 12, 31)
 REPROCESS_START = dt.date(2025, 3, 1)
 REPROCESS_END = dt.date(2025, 3, 7)
 
+# The earlier run that refined tables are compared with had seen what landed before this.
+COMPARED_RUN = "2025-12-01 00:00:00"
+
 # The day on which open orders are checked for being overdue.
 OVERDUE_AS_OF = dt.date(2025, 12, 31)
 
@@ -314,6 +320,25 @@ def off_primary_supplier_orders(spark: SparkSession, tables_dir: str) -> DataFra
                                               _stores(spark, tables_dir))
 
 
+def orders_as_known_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state each order was known in, with the period it was known for."""
+    return order_history.orders_as_known_at(read_raw(spark, tables_dir, "orders"))
+
+
+def ambiguous_date_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ambiguous order dates settled by the order's other dates.
+
+    What stays open or impossible also goes to the table ``quarantine.date_escalations``.
+    """
+    found = date_resolution.resolve_ambiguous_dates(read_raw(spark, tables_dir, "orders"),
+                                                    _deliveries(spark, tables_dir))
+    path = f"{new_work_dir(spark, 'date_resolution')}/found"
+    found.write.parquet(path)
+    found = spark.read.parquet(path)
+    replace_table(found.where("outcome <> 'RESOLVED'"), "date_escalations", "quarantine")
+    return found
+
+
 # Purchasing.
 
 def overdue_orders(spark: SparkSession, tables_dir: str,
@@ -355,6 +380,16 @@ def actual_stock_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lots.actual_stock_usage(_lots(spark, tables_dir), _inventory(spark, tables_dir))
 
 
+def stock_at_order_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each store had on its shelf on the day it placed an order."""
+    return stock_history.stock_at_order_time(_current(spark, tables_dir), _inventory(spark, tables_dir))
+
+
+def stockout_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start, end and length of each unbroken stockout."""
+    return stock_history.stockout_spells(_inventory(spark, tables_dir))
+
+
 def weekly_demand_forecast(spark: SparkSession, tables_dir: str,
                            start: dt.date = FORECAST_START) -> DataFrame:
     """Units per store, category and week for four weeks ahead, beside what was ordered."""
@@ -396,6 +431,11 @@ def store_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.store_versions(read_raw(spark, tables_dir, "stores"))
 
 
+def store_record_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store sites registered more than once under different ids."""
+    return linkage.link_store_records(read_raw(spark, tables_dir, "registrations"))
+
+
 def store_dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store dimension merged landing day by landing day."""
     root = new_work_dir(spark, "store_dimension")
@@ -454,6 +494,30 @@ def load_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      COMPLETENESS_START, COMPLETENESS_END)
 
 
+def refined_table_diff(spark: SparkSession, tables_dir: str, before: str = COMPARED_RUN) -> DataFrame:
+    """What the refined tables gained, lost or changed since a run at ``before``."""
+    def refined(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return {name: getattr(R, f"refine_{name}")(df) for name, df in raw.items()}
+
+    raw = read_all_raw(spark, tables_dir)
+    earlier = {name: df.where(F.col("landed_at") < F.lit(before).cast("timestamp_ntz"))
+               for name, df in raw.items()}
+    return table_diff.diff_tables(refined(earlier), refined(raw))
+
+
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the raw feeds that one or two others determine."""
+    return reduce(DataFrame.unionByName, [
+        dependencies.column_dependencies(df.drop("landing_path", "landed_at"), name)
+        for name, df in read_all_raw(spark, tables_dir).items()])
+
+
+def load_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads that are unusually small or large for their weekday."""
+    feeds = {feed: read_raw(spark, tables_dir, feed) for feed in loads.ANOMALY_FEEDS}
+    return loads.load_anomalies(spark, feeds, COMPLETENESS_START, COMPLETENESS_END)
+
+
 def late_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files that arrived a day or more late."""
     return quality.late_load_report(read_all_raw(spark, tables_dir))

@@ -10,7 +10,8 @@ Report SQL embeds these as common table expressions.
 from __future__ import annotations
 
 
-def _mixed_date_parts(col: str) -> dict[str, str]:
+def mixed_date_parts(col: str) -> dict[str, str]:
+    """A text column read in each of the four date layouts, as SQL expressions."""
     t = f"trim({col})"
     iso = (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
            f"THEN try_cast({t} AS DATE) END")
@@ -28,7 +29,7 @@ def _mixed_date_parts(col: str) -> dict[str, str]:
 
 
 def _resolved(col: str) -> str:
-    p = _mixed_date_parts(col)
+    p = mixed_date_parts(col)
     return (f"CASE WHEN ({p['iso']}) IS NOT NULL THEN ({p['iso']}) "
             f"WHEN ({p['mdy']}) IS NOT NULL AND ({p['dmy']}) IS NULL THEN ({p['mdy']}) "
             f"WHEN ({p['dmy']}) IS NOT NULL AND ({p['mdy']}) IS NULL THEN ({p['dmy']}) "
@@ -36,12 +37,12 @@ def _resolved(col: str) -> str:
 
 
 def _flag(col: str) -> str:
-    p = _mixed_date_parts(col)
+    p = mixed_date_parts(col)
     return f"CASE WHEN ({p['mdy']}) IS NOT NULL AND ({p['dmy']}) IS NOT NULL THEN 'YES' ELSE 'NO' END"
 
 
 def _date_class(col: str) -> str:
-    p = _mixed_date_parts(col)
+    p = mixed_date_parts(col)
     return (f"CASE WHEN {col} IS NULL THEN 'null' "
             f"WHEN ({p['iso']}) IS NOT NULL THEN 'iso' "
             f"WHEN ({p['mdy']}) IS NOT NULL AND ({p['dmy']}) IS NULL THEN 'month_first' "

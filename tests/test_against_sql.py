@@ -7,7 +7,8 @@ import pytest
 from stockflow import jobs
 from stockflow.operators import refine_sql
 from stockflow.plans import dimensions, fill_rate, inventory, orders, quality, reconciliation
-from stockflow.plans import facts, lots, references, suppliers
+from stockflow.plans import date_resolution, facts, loads, lots, order_history, references
+from stockflow.plans import stock_history, suppliers, table_diff
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -83,6 +84,13 @@ CASES = {
     "date_quality_summary": (jobs.date_quality_summary, quality.DATE_QUALITY_SUMMARY_SQL),
     "ambiguous_date_order_inference": (jobs.ambiguous_date_order_inference,
                                        quality.AMBIGUOUS_DATE_ORDER_INFERENCE_SQL),
+    "stock_at_order_time": (jobs.stock_at_order_time, stock_history.STOCK_AT_ORDER_TIME_SQL),
+    "stockout_spells": (jobs.stockout_spells, stock_history.STOCKOUT_SPELLS_SQL),
+    "orders_as_known_at": (jobs.orders_as_known_at, order_history.ORDERS_AS_KNOWN_AT_SQL),
+    "ambiguous_date_resolution": (jobs.ambiguous_date_resolution,
+                                  date_resolution.AMBIGUOUS_DATE_RESOLUTION_SQL),
+    "refined_table_diff": (jobs.refined_table_diff, table_diff.table_diff_sql(jobs.COMPARED_RUN)),
+    "load_anomalies": (jobs.load_anomalies, loads.LOAD_ANOMALIES_SQL),
 }
 
 
