@@ -76,7 +76,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     dealt = docs.mapInPandas(_dealer(frequent, hot, buckets), DEALT).repartition(
         buckets // BUCKETS_A_TASK + 1, "bucket")
 
-    parts = dealt.groupBy("bucket").applyInPandas(_totals_of(frequent, hot), TOTALS)
+    # A few numbers per bucket, read again and again below.
+    parts = stored(dealt.groupBy("bucket").applyInPandas(_totals_of(frequent, hot), TOTALS))
     totals = F.broadcast(_summed(parts))
     known = dealt.crossJoin(totals)
     scores = (known.groupBy("bucket").applyInPandas(

@@ -59,13 +59,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         with files.open_output_stream(f"{root}/{name}", compression=None) as out:
             for batch in batches:
                 for row in batch.itertuples(index=False):
-                    original = None if pd.isna(row.original) else int(row.original)
-                    page_id = None if pd.isna(row.page_id) else int(row.page_id)
+                    original, page_id = (i and int(i) for i in (row.original, row.page_id))
                     out.write(record(page_id, row.url, row.html.encode(), date,
                                      None if original == page_id else original))
         yield pd.DataFrame({"path": [f"{folder}/{name}"]})
 
-    return stored(pages.join(repeated, "digest", "left").drop("digest")
+    # As text, since pandas rounds long numbers in a column that also has nulls.
+    ids = {name: F.col(name).cast("string") for name in ("page_id", "original")}
+    return stored(pages.join(repeated, "digest", "left").drop("digest").withColumns(ids)
                   .mapInPandas(write, "path string"))
 
 
@@ -86,9 +87,9 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
                         rows.append([*fields, payload if with_payload else None])
                         held += len(payload or b"") if with_payload else 100
                         if held > 1 << 24:
-                            yield pd.DataFrame(rows, columns=names).astype(IDS)
+                            yield pd.DataFrame(rows, columns=names, dtype=object).astype(IDS)
                             rows, held = [], 0
-                    yield pd.DataFrame(rows, columns=names).astype(IDS)
+                    yield pd.DataFrame(rows, columns=names, dtype=object).astype(IDS)
 
     found = files.mapInPandas(read, RECORDS)
     return found if with_payload else found.drop("payload")

@@ -83,6 +83,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(empty).count() == 0
 
 
+def test_archives_keep_long_ids(spark, tmp_path):
+    ids = {"a" * 1500: [(1 << 60) + 1, (1 << 60) + 3], "b" * 1500: [-(1 << 62) - 1, -(1 << 62) - 3],
+           "c" * 1500: [None, (1 << 53) + 1], "d" * 1600: [None], "e": [7, 9]}
+    rows = [(i, "u", html, "") for html, held in ids.items() for i in held]
+    files = warc.write_archives(spark.createDataFrame(rows, SCHEMA).coalesce(1), f"file://{tmp_path}/ids")
+    got = warc.read_archives(files).collect()
+    refers = {(r.page_id, r.payload_bytes): r.refers_to for r in got}
+    assert refers == {(i, len(html)): max(x for x in held if x is not None)
+                      if len(held) > 1 and len(html) > 1 and i != max(x for x in held if x is not None)
+                      else None for html, held in ids.items() for i in held}
+    assert {r.payload.decode() for r in got if r.record_type == "response"} == set(ids)
+
+
 def test_damaged_archives_are_errors():
     date = "2025-01-01T00:00:00Z"
     data = b"".join(warc.record(i, "u", b"payload %d" % i, date) for i in range(3))
