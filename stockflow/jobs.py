@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import refine as R
 from stockflow.plans import dimensions, fill_rate, inventory, orders, quality, reconciliation
-from stockflow.plans import date_resolution, dependencies, facts, forecast, linkage, loads, lots
-from stockflow.plans import order_history, purchasing, references, reporting, stock_history
-from stockflow.plans import suppliers, table_diff, writes
+from stockflow.plans import clustering, date_resolution, dependencies, facts, forecast, linkage
+from stockflow.plans import loads, lots, order_history, purchasing, references, reporting
+from stockflow.plans import stock_history, storage, suppliers, table_diff, writes
+from stockflow.plans.publish import ensure_namespace, register_table
 from stockflow.plans.reporting import replace_table
 from stockflow.schemas import RAW_COLUMNS
 from stockflow.session import lasting_dir, new_work_dir
@@ -37,6 +38,9 @@ REPROCESS_END = dt.date(2025, 3, 7)
 # The earlier run that refined tables are compared with had seen what landed before this.
 COMPARED_RUN = "2025-12-01 00:00:00"
 
+# Files of the orders table that is clustered by store and SKU.
+CLUSTERED_FILES = 64
+
 # The day on which open orders are checked for being overdue.
 OVERDUE_AS_OF = dt.date(2025, 12, 31)
 
@@ -565,3 +569,28 @@ def multi_day_reprocess(spark: SparkSession, tables_dir: str, start: dt.date = R
     else:
         writes.write_all_days(raw, root)
     return writes.read_days(spark, root, start, end)
+
+
+# Storage.
+
+def clustered_orders(spark: SparkSession, tables_dir: str, files: int = CLUSTERED_FILES) -> DataFrame:
+    """Refined orders stored so that a filter on store or SKU alone reads few files.
+
+    Returns how many files each store and each SKU needs.
+    """
+    path = f"{new_work_dir(spark, 'clustered_orders')}/orders"
+    raw = read_raw(spark, tables_dir, "orders")
+    clustering.write_clustered(R.refine_orders(raw), path, writes.CLUSTER_COLUMNS, files)
+    ensure_namespace(spark, reporting.REFINED)
+    register_table(spark, f"{reporting.REFINED}.clustered_orders", path)
+    return clustering.files_to_read(spark.read.parquet(path), writes.CLUSTER_COLUMNS)
+
+
+def unused_folder_cleanup(spark: SparkSession, tables_dir: str, min_age: float = 0,
+                          refreshes: int = 3) -> DataFrame:
+    """Refresh the refined tables several times and remove the copies that no table uses.
+
+    Unused files younger than ``min_age`` seconds stay for their readers.
+    """
+    return storage.refresh_and_clean(storage.TableStore(spark), _refined_all(spark, tables_dir),
+                                     refreshes, min_age)
