@@ -48,6 +48,12 @@ OVERDUE_AS_OF = dt.date(2025, 12, 31)
 FORECAST_START = dt.date(2025, 12, 1)
 
 
+def _lasting(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The folder of a table that lasts between runs, one per feed folder."""
+    feed = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return lasting_dir(spark, f"{name}/{feed}")
+
+
 def _orders(spark, d):
     return R.refine_orders(read_raw(spark, d, "orders"))
 
@@ -441,8 +447,8 @@ def store_record_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store dimension merged landing day by landing day."""
-    root = new_work_dir(spark, "store_dimension")
+    """The lasting store dimension after merging what landed since the last run, day by day."""
+    root = _lasting(spark, tables_dir, "store_dimension")
     return writes.store_dimension_upsert(spark, read_raw(spark, tables_dir, "stores"), root)
 
 
@@ -545,9 +551,7 @@ def ambiguous_date_order_inference(spark: SparkSession, tables_dir: str) -> Data
 # Day-partitioned refined orders.
 
 def _orders_by_day(spark: SparkSession, tables_dir: str) -> str:
-    """The folder of the day-partitioned orders, one lasting table per feed folder."""
-    feed = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return lasting_dir(spark, f"refined_orders_by_day/{feed}")
+    return _lasting(spark, tables_dir, "refined_orders_by_day")
 
 
 def partitioned_refined_write(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ meant to replace data: it overwrites exactly the day partitions it is given.)
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,15 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``write_table`` for several paths at the same time, so that small tables share the cluster.
+
+    All writes have ended when this returns or raises.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        return dict(zip(frames, pool.map(write_table, frames.values(), frames)))
+
+
 def fresh_folder(root: str, name: str) -> str:
     """A new, uniquely named folder path under ``root`` for one attempt of a write."""
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

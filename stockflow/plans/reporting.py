@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.plans.publish import ensure_namespace, register_table, write_table
+from stockflow.plans.publish import ensure_namespace, register_table, write_tables
 from stockflow.plans.writes import partitioned_write
 from stockflow.session import new_work_dir
 
@@ -73,11 +73,11 @@ def replace_tables(frames: dict[str, DataFrame], namespace: str = REFINED) -> di
         return {}
     spark = next(iter(frames.values())).sparkSession
     folders = {name: f"{new_work_dir(spark, name)}/{name}" for name in frames}
-    written = {name: write_table(df, folders[name]) for name, df in frames.items()}
+    written = write_tables({folders[name]: df for name, df in frames.items()})
     ensure_namespace(spark, namespace)
     for name, folder in folders.items():
         register_table(spark, f"{namespace}.{name}", folder)
-    return written
+    return {name: written[folder] for name, folder in folders.items()}
 
 
 def replace_partitioned_table(df: DataFrame, name: str, date_col: str,

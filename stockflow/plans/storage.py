@@ -14,7 +14,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.plans.publish import ensure_namespace, fresh_folder, register_table, write_table
+from stockflow.plans.publish import ensure_namespace, fresh_folder, register_table, write_tables
 from stockflow.plans.reporting import REFINED
 from stockflow.session import new_work_dir
 
@@ -30,9 +30,9 @@ class TableStore:
     def replace(self, frames: dict[str, DataFrame]) -> None:
         """Write all ``frames``, then point their names at the new folders."""
         folders = {name: fresh_folder(self.root, name) for name in frames}
-        for name, df in frames.items():
-            self.written[name].append(folders[name])
-            write_table(df, folders[name])
+        for name, folder in folders.items():
+            self.written[name].append(folder)
+        write_tables({folders[name]: df for name, df in frames.items()})
         ensure_namespace(self.spark, self.namespace)
         for name, folder in folders.items():
             register_table(self.spark, f"{self.namespace}.{name}", folder)

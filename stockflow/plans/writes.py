@@ -150,19 +150,25 @@ def merge_store_files(spark: SparkSession, stores: DataFrame, files: list[str],
 def store_dimension_upsert(spark: SparkSession, raw_stores: DataFrame, root: str) -> DataFrame:
     """Merge every landing day's new store files into the dimension, day by day in order.
 
-    The feed is read once and reduced to its distinct rows per file; the days
-    are then merged from those.
+    The dimension under ``root`` lasts between runs, so a run merges only files that no
+    earlier one has; without any, nothing is written.  New files are read once and
+    reduced to their distinct rows.
     """
     done = committed(spark, f"{root}/_log")
-    rows = fresh_folder(root, "rows")
-    raw_stores.select(*RAW_COLUMNS["stores"], "landing_path").distinct().write.parquet(rows)
-    stores = spark.read.parquet(rows)
+    files = raw_stores.select("landing_path", landing_date_from_path(F.col("landing_path"))
+                              .alias("day")).distinct().orderBy("day", "landing_path").collect()
     days: dict[dt.date, list[str]] = {}
-    for file in stores.select("landing_path", landing_date_from_path(F.col("landing_path"))
-                              .alias("day")).distinct().orderBy("day", "landing_path").collect():
-        days.setdefault(file.day, []).append(file.landing_path)
-    for files in days.values():
-        merge_store_files(spark, stores, files, root, done)
+    for file in files:
+        if ("merged_file", file.landing_path) not in done:
+            days.setdefault(file.day, []).append(file.landing_path)
+    if days:
+        new = [path for paths in days.values() for path in paths]
+        rows = fresh_folder(root, "rows")
+        (raw_stores.where(F.col("landing_path").isin(new))
+         .select(*RAW_COLUMNS["stores"], "landing_path").distinct().write.parquet(rows))
+        stores = spark.read.parquet(rows)
+        for paths in days.values():
+            merge_store_files(spark, stores, paths, root, done)
     current = latest_commit(spark, f"{root}/_log", "store_dimension")
     if current is None:
         return type_stores(raw_stores).limit(0)
