@@ -13,8 +13,8 @@ CONTAINERS = frozenset(
 #: Elements that start a block of text and end at the next block.
 BLOCKS = frozenset("p li h1 h2 h3 h4 h5 h6 dt dd td th pre figcaption caption summary legend "
                    "address hr title option label button select".split())
-#: Elements of a page besides its article.
-ASIDES = frozenset("head nav header footer aside form menu dialog title option label button "
+#: Elements of a page besides its article.  A form is one too, unless it is around the whole page.
+ASIDES = frozenset("head nav header footer aside menu dialog title option label button "
                    "select".split())
 #: Words in a class, id or role that mark such elements.
 ASIDE_WORDS = frozenset(
@@ -22,6 +22,10 @@ ASIDE_WORDS = frozenset(
     "complementary contentinfo cookie cookies dialog disqus footer form header menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related replies reply search share sharing "
     "sidebar signup social sponsor sponsored subscribe widget".split())
+#: Those that only count at the start of a name: a market-share is no share button.
+LEADING_WORDS = frozenset("search share sharing social widget".split())
+#: Words of names for parts of an article; a post-header holds its title.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 ARTICLES = frozenset(("article", "main"))
 
 MARKUP = re.compile(
@@ -40,20 +44,26 @@ class Block(NamedTuple):
     """A tag (text None) or a text with the tag of its block.
 
     ``aside``: it lies in a part of the page other than the article.
-    ``article``: it lies in an article element.
+    ``article``: it lies in an article element.  ``form``: the number of the form
+    around it, 0 without one.
     """
 
     shape: str
     text: str | None
     aside: bool = False
     article: bool = False
+    form: int = 0
 
 
 def _is_aside(tag: str, attrs: str, in_article: bool) -> bool:
-    words = {w.lower() for value in MARKS.findall(attrs) for w in WORDS.findall(INSIDE.sub("", value))}
-    words = (words & ASIDE_WORDS) | ({tag} & ASIDES)
+    found = {tag} & ASIDES
+    for value in MARKS.findall(attrs):
+        for name in INSIDE.sub("", value).strip("\"'").split():
+            words = [w.lower() for w in WORDS.findall(name)]
+            marks = ASIDE_WORDS.intersection(words) - LEADING_WORDS.intersection(words[1:])
+            found |= marks - {"header"} if ARTICLE_WORDS.intersection(words) else marks
     # An article's own header holds its title.
-    return bool(words - {"header"} if in_article else words) and tag not in ARTICLES | {"body"}
+    return bool(found - {"header"} if in_article else found) and tag not in ARTICLES | {"body"}
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -64,15 +74,15 @@ def split_blocks(html: str) -> list[Block]:
     block ends the one before it.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
-    leaf, leaf_aside, parts, at = "", False, [], 0
+    stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+    leaf, leaf_aside, parts, at, forms = "", False, [], 0, 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, aside, article = stack[-1]
-            blocks.append(Block(leaf + "#", text, aside or leaf_aside, article))
+            _, aside, article, form = stack[-1]
+            blocks.append(Block(leaf + "#", text, aside or leaf_aside, article, form))
 
     for found in MARKUP.finditer(html):
         parts.append(html[at:found.start()])
@@ -84,15 +94,18 @@ def split_blocks(html: str) -> list[Block]:
             continue
         flush()
         leaf, leaf_aside = "", False
-        _, aside, article = stack[-1]
+        _, aside, article, form = stack[-1]
+        if tag == "form" and not found["end"]:
+            forms += 1
+            form = forms
         if tag in BLOCKS:
             if not found["end"]:
                 leaf, leaf_aside = tag, _is_aside(tag, found["attrs"], article)
         elif not found["end"]:
             stack.append((tag, aside or _is_aside(tag, found["attrs"], article),
-                          article or tag in ARTICLES))
+                          article or tag in ARTICLES, form))
             blocks.append(Block(f"<{tag}>", None))
-        elif any(tag == name for name, _, _ in stack):
+        elif any(tag == name for name, *_ in stack):
             while stack.pop()[0] != tag:
                 pass
             blocks.append(Block(f"</{tag}>", None))

@@ -5,8 +5,12 @@ texts in page order, with optional parts, repeated groups and text slots.  It
 starts as the first page and is aligned with one page after the other.  Where
 they differ, a text becomes a slot, a tag or text that only one side has
 becomes optional, and neighbouring equal groups become one repeated group.
-Text that stays the same on every page belongs to the template, not to the
-articles.
+
+Pages vote for the text at each place of the wrapper, so a few odd pages don't
+hide what all others share.  Such text belongs to the template.  The rest varies
+from page to page and shows where the article is: in an article element, a form
+or beside them.  Menus, comments and adverts vary as well; they are known by tags
+and names.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from difflib import SequenceMatcher
 from typing import NamedTuple
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,37 +32,58 @@ SLOT = "#"
 #: Longest repeated group that is recognised, in tags and texts.
 LONGEST_GROUP = 24
 
-#: Different pages that must share a text before it counts as template.
+#: Pages from which a host's template can be told, and the votes it needs of them: those of
+#: pages with the text less those of pages with another one.
 TEMPLATE_PAGES = 10
+TEMPLATE_VOTES = 0.8
+
+#: Places of a wrapper that fewer than one in so many pages have are dropped.
+RARE = 16
+
+#: The least part of an article that varies, unless the host's pages are copies of one another.
+VARYING_SHARE = 0.2
+
+#: The least part of a page's varying text that article elements hold if they have the article.
+ARTICLE_SHARE = 0.25
 
 #: Tasks that can share the pages of one host.
 HOST_SHARES = 64
 
-#: Longest text that can be template.
-LONGEST_TEMPLATE = 200
-
-WRAPPERS = ("host string, pages long, "
-            "tokens array<struct<shape: string, text: string, optional: boolean, repeated: boolean>>")
+WRAPPERS = ("host string, pages long, tokens array<struct<shape: string, common: long, votes: long, "
+            "seen: long, optional: boolean, repeated: boolean>>")
 
 
 class Token(NamedTuple):
     """shape: a tag, a block of text (``p#``) or a group of them in brackets.
 
-    text: None for tags, SLOT where pages differ, else the text they share.
+    common: a hash of the text that most pages have here, None for tags.  Each page
+    with it adds a vote, each with another text takes one away.  seen: pages that
+    have this place at all.
     """
 
     shape: str
-    text: str | None
+    common: int | None
+    votes: int = 1
+    seen: int = 1
     optional: bool = False
     repeated: bool = False
 
+    @property
+    def text(self) -> int | str | None:
+        """None for tags, SLOT where pages differ, else the hash of the text they share."""
+        return SLOT if self.common is not None and self.votes < self.seen else self.common
+
+
+def text_hash(block: Block) -> int:
+    """52 bits, which pandas keeps when it reads a column with nulls as floats."""
+    return xxhash.xxh64_intdigest(block.shape + block.text) >> 12
+
 
 def page_tokens(blocks: Iterable[Block]) -> list[Token]:
     """A page as a wrapper of its own, repeated groups folded."""
     tokens: list[Token] = []
     for block in blocks:
-        text = block.text
-        tokens.append(Token(block.shape, SLOT if text and len(text) > LONGEST_TEMPLATE else text))
+        tokens.append(Token(block.shape, text_hash(block) if block.text else None))
         _fold_last_group(tokens)
     return tokens
 
@@ -69,7 +95,7 @@ def _fold_last_group(tokens: list[Token]) -> None:
         before = tokens[-size - 1]
         if size == 1:
             if last[0].text is not None and before.shape == last[0].shape:
-                tokens[-2:] = [_joined(before, last[0])._replace(repeated=True)]
+                tokens[-2:] = [Token(before.shape, 0, votes=0, repeated=True)]
                 return
             continue
         group = f"({' '.join(t.shape for t in last)})"
@@ -78,7 +104,7 @@ def _fold_last_group(tokens: list[Token]) -> None:
             return
         if (2 * size <= len(tokens) and tokens[-2 * size].shape == last[0].shape
                 and [t.shape for t in tokens[-2 * size:-size]] == [t.shape for t in last]):
-            tokens[-2 * size:] = [Token(group, SLOT, repeated=True)]
+            tokens[-2 * size:] = [Token(group, 0, votes=0, repeated=True)]
             return
 
 
@@ -99,8 +125,10 @@ def align(wrapper: list[Token], other: list[Token]) -> list[Token]:
 
 
 def _joined(a: Token, b: Token) -> Token:
-    return a if a == b else Token(a.shape, a.text if a.text == b.text else SLOT,
-                                  a.optional or b.optional, a.repeated or b.repeated)
+    if b.votes > a.votes:
+        a, b = b, a
+    return Token(a.shape, a.common, a.votes + (b.votes if a.common == b.common else -b.votes),
+                 a.seen + b.seen, a.optional or b.optional, a.repeated or b.repeated)
 
 
 def _one_group(a: list[Token], b: list[Token]) -> Token | None:
@@ -112,7 +140,7 @@ def _one_group(a: list[Token], b: list[Token]) -> Token | None:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """host, pages (how many different ones) and tokens of the wrapper of every host.
+    """host, pages (without copies in a row) and tokens of the wrapper of every host.
 
     ``pages`` has host and html, neither null.  Tasks align their own pages
     first, so a host with very many pages sends one wrapper per task, not its
@@ -122,7 +150,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for host, htmls in batch.groupby("host")["html"]:
                 found = ((1, page_tokens(split_blocks(html))) for html in htmls)
-                yield _row(host, found)
+                # A page without text has nothing to say about the others.
+                yield _row(host, (x for x in found if any(t.common is not None for t in x[1])))
 
     def of_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         host, held = None, []
@@ -142,13 +171,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _aligned(found: Iterable[tuple[int, list[Token]]]) -> tuple[int, list[Token]]:
-    """One wrapper for all and the number of pages behind it, copies not counted."""
-    found = iter(found)
-    pages, wrapper = next(found)
+    """One wrapper for all and the number of pages behind it, without copies in a row."""
+    pages, wrapper, last = 0, [], None
     for more, tokens in found:
-        if more > 1 or tokens != wrapper:
-            wrapper = align(wrapper, tokens)
-            pages += more
+        if more == 1 and tokens == last:
+            continue
+        wrapper, last = align(wrapper, tokens) if pages else tokens, tokens
+        pages += more
+        wrapper = [t for t in wrapper if t.seen * RARE >= pages]
     return pages, wrapper
 
 
@@ -158,16 +188,36 @@ def _row(host: str, found: Iterable[tuple[int, list[Token]]]) -> pd.DataFrame:
                          "tokens": [[t._asdict() for t in tokens]]})
 
 
-def extract_text(html: str, template: frozenset[str] = frozenset()) -> str:
+def extract_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, one per line.
 
-    Without an article element it is all text outside menus, headers and
-    other asides.  Blocks whose shape and text are in ``template`` are left out.
+    Blocks whose hashes are in ``template`` are left out, unless they are nearly all the
+    text: then the host's pages are copies of one another, and what they share is their
+    article.
     """
     texts = [b for b in split_blocks(html) if b.text and not b.aside]
-    if any(b.article for b in texts):
-        texts = [b for b in texts if b.article]
-    return "\n".join(b.text for b in texts if b.shape + b.text not in template)
+    varying = [b for b in texts if text_hash(b) not in template] if template else texts
+    chosen = _article(varying)
+    if _size(chosen) < VARYING_SHARE * _size(whole := _article(texts)):
+        chosen = whole
+    return "\n".join(b.text for b in chosen)
+
+
+def _article(texts: list[Block]) -> list[Block]:
+    """The blocks of the article among all outside menus and other asides."""
+    # A form around an article or most of the page, title included, is no form to fill in.
+    forms = {b.form for b in texts if b.form and (b.article or b.shape == "h1#")}
+    around = {f for f in forms if 2 * _size([b for b in texts if b.form == f]) > _size(texts)}
+    texts = [b for b in texts if not b.form or b.form in around]
+    # Next to a longer story, an article element is a teaser for another one.
+    inside = [b for b in texts if b.article]
+    if inside and _size(inside) < ARTICLE_SHARE * _size(texts):
+        return [b for b in texts if not b.article]
+    return inside or texts
+
+
+def _size(blocks: list[Block]) -> int:
+    return sum(len(b.text) for b in blocks)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -179,11 +229,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][^:/]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", host.alias("host"), text_or_empty("html").alias("html"))
     wrappers = stored(infer_wrappers(pages))
-    same = F.filter("tokens", lambda t: t["text"].isNotNull() & (t["text"] != SLOT)
-                    & ~t["optional"] & ~t["repeated"])
+    same = F.filter("tokens", lambda t: t["common"].isNotNull()
+                    & (t["votes"] >= TEMPLATE_VOTES * F.col("pages")))
     templates = (wrappers.filter(F.col("pages") >= TEMPLATE_PAGES)
-                 .select("host", F.transform(same, lambda t: F.concat(t["shape"], t["text"]))
-                         .alias("template"))
+                 .select("host", F.transform(same, lambda t: t["common"]).alias("template"))
                  .filter(F.size("template") > 0)
                  .withColumn("share", F.explode(F.expr(f"sequence(0L, {HOST_SHARES - 1}L)"))))
     # The pages of a busy host are dealt to many tasks.

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import io
+import random
 
 import pytest
 
 from stockflow.llm import warc
 from stockflow.llm.html_blocks import split_blocks
-from stockflow.llm.wrappers import align, extract_text, main_texts, page_tokens
+from stockflow.llm.wrappers import _aligned, align, extract_text, main_texts, page_tokens
 
 SCHEMA = "page_id long, url string, html string, text string"
 
@@ -37,6 +38,44 @@ def test_page_parts_are_known_by_name_and_role():
     assert extract_text(html) == "Text"
 
 
+def test_articles_in_odd_places():
+    story = "".join(f"<p>Part {i} of a long story about the price of rice.</p>" for i in range(9))
+    text = "\n".join(f"Part {i} of a long story about the price of rice." for i in range(9))
+    form = "<form><input name=q><label>Mail</label><p>Your address</p></form>"
+    assert extract_text(f"<form id=page><nav>Menu</nav><article>{story}</article></form>") == text
+    assert extract_text(f"<form id=page><h1>Rice</h1>{story}</form>") == f"Rice\n{text}"
+    assert extract_text(f"<div>{story}</div>{form}") == text and extract_text(form) == ""
+    assert extract_text(f"<div class='entry-header'><h1>Rice</h1></div>{story}") == f"Rice\n{text}"
+    for name in ("market-share", "elementor-widget-container"):
+        assert extract_text(f"<div class='{name}'>{story}</div>") == text
+    for name in ("share-buttons", "widget", "site-header", "socialShare", "comment-list"):
+        assert extract_text(f"<div class='{name}'><p>Rice</p></div>{story}") == text
+    assert extract_text(f"<div>{story}</div><article><p>Read this next</p></article>") == text
+
+
+def test_odd_pages_hide_no_template(spark):
+    """An empty page, an error page and a long notice; a host of copies keeps its article."""
+    notice = f"<div>{'Prices may change without warning. ' * 9}</div>"
+    rows = [(i, "http://a.example/x", f"<div><h1>Title {i}</h1>{'<p>Some words' * 40}</div>{notice}", "")
+            for i in range(24)]
+    rows += [(50, "http://a.example/", "", ""), (51, "http://a.example/e", "<h1>Not found</h1>", "")]
+    rows += [(i, "http://copies.example/", rows[0][2], "") for i in range(60, 80)]
+    rows += [(80, "http://copies.example/", rows[1][2], "")]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
+    words = "\n".join(["Some words"] * 40)
+    assert all(got[i] == f"Title {i}\n{words}" for i in range(24))
+    assert got[50] == "" and got[51] == "Not found"
+    assert all(got[i].startswith(f"Title 0\n{words}") for i in range(60, 80))
+
+
+def test_wrappers_of_irregular_pages_stay_short():
+    rng = random.Random(4)
+    tags = ["<div>", "</div>", "<ul>", "</ul>", "<p>a", "<li>b", "<h2>c", "<td>d", "<section>", "</section>"]
+    pages = [(1, page_tokens(split_blocks("".join(rng.choices(tags, k=60))))) for _ in range(300)]
+    lengths = [len(_aligned(pages[:n])[1]) for n in (100, 300)]
+    assert lengths[1] < 1.5 * lengths[0] < 1500
+
+
 def test_wrapper_has_slots_options_and_repeats():
     pages = [_page("One", "a", "b"), _page("Two", "c"),
              _page("Three", "d", "e", "f", notice="<aside>Sale</aside>")]
