@@ -51,7 +51,7 @@ LEAST_LOSS = 0.05
 NO_ID = -(1 << 63)
 
 DEALT = ("bucket int, part long, doc_ids binary, trained int, words binary, runs binary, "
-         "contexts binary, docs binary")
+         "contexts binary, context_of binary, docs binary")
 TOTALS = ("tokens long, distinct long, pairs array<long>, frequent array<struct<word: long, n: long>>, "
           "hot array<struct<pair: long, n: long, bucket: int>>")
 
@@ -165,10 +165,11 @@ def _dealer(frequent: np.ndarray, hot: np.ndarray, buckets: int):
                     chosen = order[start:stop]
                     if len(chosen):
                         values, runs = np.unique(words[chosen], return_counts=True)
+                        before, context_of = np.unique(contexts[chosen], return_inverse=True)
                         own, docs_of = np.unique(docs[chosen], return_inverse=True)
                         rows.append((bucket, number, ids[part][own].tobytes(), int(train[part][own].sum()),
                                      values.tobytes(), _small(runs),
-                                     contexts[chosen].tobytes(), _small(docs_of)))
+                                     before.tobytes(), _small(context_of), _small(docs_of)))
                 yield pd.DataFrame(rows, columns=[f.split()[0] for f in DEALT.split(", ")])
 
     return deal
@@ -192,8 +193,9 @@ class Bucket:
         for row in rows.itertuples(index=False):
             values = np.frombuffer(row.words, np.uint64)
             words.append(np.repeat(values, _numbers(row.runs, len(values))))
-            contexts.append(np.frombuffer(row.contexts, np.uint64))
-            own = _numbers(row.docs, len(contexts[-1]))
+            context_of = _numbers(row.context_of, len(words[-1]))
+            contexts.append(np.frombuffer(row.contexts, np.uint64)[context_of])
+            own = _numbers(row.docs, len(words[-1]))
             trained.append(own < row.trained)
             docs.append(own.astype(np.int32) + seen)
             ids.append(np.frombuffer(row.doc_ids, np.int64))
