@@ -76,8 +76,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     dealt = docs.mapInPandas(_dealer(frequent, hot, buckets), DEALT).repartition(
         buckets // BUCKETS_A_TASK + 1, "bucket")
 
-    # A few numbers per bucket, read again and again below.
-    parts = stored(dealt.groupBy("bucket").applyInPandas(_totals_of(frequent, hot), TOTALS))
+    # Counts need neither the other texts nor to know whose a token is.  What is stored are a
+    # few numbers per bucket, read again and again below.
+    counted = (docs.mapInPandas(_dealer(frequent, hot, buckets, only_training=True), DEALT)
+               .select("bucket", "words", "runs", "contexts")
+               .repartition(buckets // BUCKETS_A_TASK + 1, "bucket"))
+    parts = stored(counted.groupBy("bucket").applyInPandas(_totals_of(frequent, hot), TOTALS))
     totals = F.broadcast(_summed(parts))
     known = dealt.crossJoin(totals)
     scores = (known.groupBy("bucket").applyInPandas(
@@ -138,8 +142,8 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     return words, pairs, total
 
 
-def _dealer(frequent: np.ndarray, hot: np.ndarray, buckets: int):
-    """Deals the tokens of each part of a batch into one row per bucket."""
+def _dealer(frequent: np.ndarray, hot: np.ndarray, buckets: int, only_training: bool = False):
+    """Deals the tokens of each part of a batch, or those from training, into one row per bucket."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -159,7 +163,9 @@ def _dealer(frequent: np.ndarray, hot: np.ndarray, buckets: int):
                 turn = ((number >> 32) + (number & 0xFFFFFFFF)) % buckets
                 place[often] = (place[often] + turn) % buckets
                 order = np.lexsort((words, place))
-                stops = np.cumsum(np.bincount(place, minlength=buckets))
+                if only_training:
+                    order = order[train[part][docs[order]]]
+                stops = np.cumsum(np.bincount(place[order], minlength=buckets))
                 rows = []
                 for bucket, (start, stop) in enumerate(zip([0, *stops[:-1]], stops)):
                     chosen = order[start:stop]
@@ -185,7 +191,10 @@ def _numbers(data: bytes, count: int) -> np.ndarray:
 
 
 class Bucket:
-    """The tokens of a bucket with the counts of their words and pairs in training."""
+    """The tokens of a bucket with the counts of their words and pairs in training.
+
+    Rows without documents are all from training.
+    """
 
     def __init__(self, rows: pd.DataFrame):
         words, contexts, docs, ids, trained, seen = [], [], [], [], [], 0
@@ -193,14 +202,18 @@ class Bucket:
             values = np.frombuffer(row.words, np.uint64)
             words.append(np.repeat(values, _numbers(row.runs, len(values))))
             contexts.append(np.frombuffer(row.contexts, np.uint64))
+            if "docs" not in rows:
+                trained.append(np.ones(len(contexts[-1]), bool))
+                continue
             own = _numbers(row.docs, len(contexts[-1]))
             trained.append(own < row.trained)
             docs.append(own.astype(np.int32) + seen)
             ids.append(np.frombuffer(row.doc_ids, np.int64))
             seen += len(ids[-1])
         self.words, self.contexts = np.concatenate(words), np.concatenate(contexts)
-        self.docs, self.doc_ids = np.concatenate(docs), np.concatenate(ids)
-        self.parts = np.cumsum([len(part) for part in ids])[:-1]
+        if docs:
+            self.docs, self.doc_ids = np.concatenate(docs), np.concatenate(ids)
+            self.parts = np.cumsum([len(part) for part in ids])[:-1]
         self.trained = np.concatenate(trained)
         self.word_values, self.word_of = np.unique(self.words, return_inverse=True)
         self.word_counts = np.bincount(self.word_of, self.trained).astype(np.int64)
