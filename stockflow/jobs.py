@@ -20,7 +20,7 @@ from stockflow.operators import refine as R
 from stockflow.plans import dimensions, fill_rate, inventory, orders, quality, reconciliation
 from stockflow.plans import clustering, date_resolution, dependencies, facts, forecast, linkage
 from stockflow.plans import loads, lots, order_history, purchasing, references, reporting
-from stockflow.plans import stock_history, storage, suppliers, table_diff, writes
+from stockflow.plans import spend, stock_history, storage, suppliers, table_diff, transfers, writes
 from stockflow.plans.publish import ensure_namespace, register_table
 from stockflow.plans.reporting import replace_table
 from stockflow.schemas import RAW_COLUMNS
@@ -308,6 +308,21 @@ def monthly_spend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
                                             read_raw(spark, tables_dir, "products"))
 
 
+def abc_sku_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs ranked by spend, in classes A, B and C."""
+    return spend.abc_sku_classes(_current(spark, tables_dir))
+
+
+def dashboard_kpi_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill rate, punctuality and spend by month, region and category, with every subtotal.
+
+    The table ``reporting.dashboard_kpis`` is replaced with it.
+    """
+    cube = spend.dashboard_kpi_cube(_current(spark, tables_dir), _deliveries(spark, tables_dir),
+                                    _stores(spark, tables_dir), read_raw(spark, tables_dir, "products"))
+    return replace_table(cube, "dashboard_kpis", reporting.REPORTING)
+
+
 def order_price_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order prices against catalogue cost, per SKU."""
     return orders.order_price_deviation(_current(spark, tables_dir),
@@ -366,6 +381,12 @@ def purchase_proposal(spark: SparkSession, tables_dir: str) -> DataFrame:
         _products(spark, tables_dir), _stores(spark, tables_dir))
 
 
+def stock_transfer_proposal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus stock that stores can pass to short stores of their region."""
+    return transfers.stock_transfer_proposal(_inventory(spark, tables_dir), _products(spark, tables_dir),
+                                             _stores(spark, tables_dir))
+
+
 def unit_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units received over units ordered per store."""
     return purchasing.unit_fill_rate(

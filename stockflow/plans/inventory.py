@@ -228,7 +228,7 @@ def store_scorecard(stores: DataFrame, fill_rates: DataFrame, orders: DataFrame,
                     F.coalesce("reorder_count", F.lit(0)).alias("reorder_count")))
 
 
-_LATEST_KNOWN_SQL = """
+LATEST_KNOWN_SQL = """
 latest_known AS (
     SELECT * FROM refined_inventory
     WHERE quantity_on_hand IS NOT NULL AND snapshot_date IS NOT NULL
@@ -251,7 +251,7 @@ _METRIC_COLUMNS_SQL = """
          ELSE 'HIGH RISK (NO DEMAND)' END AS spoilage_risk"""
 
 _NET_SQL = f"""
-{_LATEST_KNOWN_SQL},
+{LATEST_KNOWN_SQL},
 demand AS (
     SELECT store_id, sku_id,
            avg(CASE WHEN quantity_ordered >= 0 THEN quantity_ordered END) AS demand
@@ -306,7 +306,7 @@ QUALIFY row_number() OVER (
 """
 
 REORDER_LIST_SQL = f"""
-WITH {REFINED_CTES_SQL}, {_LATEST_KNOWN_SQL}
+WITH {REFINED_CTES_SQL}, {LATEST_KNOWN_SQL}
 SELECT store_id, sku_id, snapshot_date, quantity_on_hand, reorder_level,
        reorder_level - quantity_on_hand AS shortfall
 FROM latest_known
@@ -314,7 +314,7 @@ WHERE reorder_level IS NULL OR quantity_on_hand <= reorder_level
 """
 
 INVENTORY_VALUE_BY_STORE_SQL = f"""
-WITH {REFINED_CTES_SQL}, {_LATEST_KNOWN_SQL},
+WITH {REFINED_CTES_SQL}, {LATEST_KNOWN_SQL},
 cost AS (SELECT sku_id, max(unit_cost) AS cost FROM refined_products
          WHERE sku_id IS NOT NULL GROUP BY 1 HAVING max(unit_cost) IS NOT NULL)
 SELECT l.store_id, count(*) AS sku_count, CAST(sum(l.quantity_on_hand) AS BIGINT) AS units_on_hand,
@@ -366,7 +366,7 @@ LEFT JOIN reorder o ON o.store_id = s.store_id
 """
 
 STORE_STOCK_COVER_BY_CATEGORY_SQL = f"""
-WITH {REFINED_CTES_SQL}, {_LATEST_KNOWN_SQL},
+WITH {REFINED_CTES_SQL}, {LATEST_KNOWN_SQL},
 demand AS (
     SELECT store_id, sku_id,
            avg(CASE WHEN quantity_ordered >= 0 THEN quantity_ordered END) AS demand

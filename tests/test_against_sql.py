@@ -8,7 +8,7 @@ from stockflow import jobs
 from stockflow.operators import refine_sql
 from stockflow.plans import dimensions, fill_rate, inventory, orders, quality, reconciliation
 from stockflow.plans import date_resolution, facts, loads, lots, order_history, references
-from stockflow.plans import stock_history, suppliers, table_diff
+from stockflow.plans import spend, stock_history, suppliers, table_diff, transfers
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -90,6 +90,9 @@ CASES = {
     "ambiguous_date_resolution": (jobs.ambiguous_date_resolution,
                                   date_resolution.AMBIGUOUS_DATE_RESOLUTION_SQL),
     "refined_table_diff": (jobs.refined_table_diff, table_diff.table_diff_sql(jobs.COMPARED_RUN)),
+    "abc_sku_classes": (jobs.abc_sku_classes, spend.ABC_SKU_CLASSES_SQL),
+    "dashboard_kpi_cube": (jobs.dashboard_kpi_cube, spend.DASHBOARD_KPI_CUBE_SQL),
+    "stock_transfer_proposal": (jobs.stock_transfer_proposal, transfers.STOCK_TRANSFER_PROPOSAL_SQL),
     "load_anomalies": (jobs.load_anomalies, loads.LOAD_ANOMALIES_SQL),
 }
 
