@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.shared import stored, text_or_empty
+from stockflow.llm.shared import NO_ID, stored, text_or_empty
 from stockflow.llm.words import END, mix, tokens
 
 #: Tokens in one bucket, about: some 200 MB while it is worked on.
@@ -47,9 +47,6 @@ DISCOUNTED = 5
 #: What larger counts lose, so that every context keeps mass for unseen words.
 LEAST_LOSS = 0.05
 
-#: Stands for a missing doc_id inside the job.
-NO_ID = -(1 << 63)
-
 DEALT = ("bucket int, part long, doc_ids binary, trained int, words binary, runs binary, "
          "contexts binary, docs binary")
 TOTALS = ("tokens long, distinct long, pairs array<long>, frequent array<struct<word: long, n: long>>, "

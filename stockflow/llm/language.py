@@ -1,8 +1,8 @@
 """Language identification with bit-sliced Bloom filters of letter n-grams.
 
 One Bloom filter per language would need one lookup per language and n-gram.
-Here the filters lie side by side: slot i of a single table holds bit i of
-every language's filter as one mask.  The masks an n-gram's hashes point to,
+Here the filters lie side by side: slot i of a table holds bit i of the filters
+of 64 languages as one mask, and further languages take further tables.  The masks an n-gram's hashes point to,
 combined with AND, name all languages that contain it.  A text's hits per
 language, corrected for the filter's false positives, decide.
 """
@@ -28,8 +28,8 @@ HASHES = 3
 #: An n-gram belongs to a language in which it makes up at least this share of the n-grams.
 LEAST_SHARE = 5e-5
 
-#: A mask has a bit per language.
-MAX_LANGUAGES = 64
+#: Languages in one table: a mask has a bit for each.
+MASK_BITS = 64
 
 #: Bytes of text looked up at a time.
 CHUNK = 1 << 20
@@ -37,6 +37,8 @@ CHUNK = 1 << 20
 
 @dataclass(frozen=True)
 class LanguageFilters:
+    """A row of ``masks``, 8 MB, for every MASK_BITS languages."""
+
     languages: list[str]
     masks: np.ndarray
     false_rates: np.ndarray
@@ -44,15 +46,16 @@ class LanguageFilters:
     def hits(self, text: str) -> tuple[np.ndarray, int]:
         """How many of the text's n-grams each language contains, and how many there are."""
         grams = ngrams(text)
-        counts = np.zeros(len(self.languages), np.int64)
+        counts = np.zeros((len(self.masks), MASK_BITS), np.int64)
         for i in range(0, len(grams), CHUNK):
-            found = self.masks[_slots(grams[i:i + CHUNK])]
-            found = np.bitwise_and.reduce(found, axis=0)
-            # Each mask value is counted once, then spread over the languages in it.
-            values, times = np.unique(found, return_counts=True)
-            member = values[:, None] >> np.arange(len(counts), dtype=np.uint64) & np.uint64(1)
-            counts += times @ member.astype(np.int64)
-        return counts, len(grams)
+            slots = _slots(grams[i:i + CHUNK])
+            for table, masks in enumerate(self.masks):
+                found = np.bitwise_and.reduce(masks[slots], axis=0)
+                # Each mask value is counted once, then spread over the languages in it.
+                values, times = np.unique(found, return_counts=True)
+                member = values[:, None] >> np.arange(MASK_BITS, dtype=np.uint64) & np.uint64(1)
+                counts[table] += times @ member.astype(np.int64)
+        return counts.ravel()[:len(self.languages)], len(grams)
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language and the share of the text's n-grams that speak for it."""
@@ -95,8 +98,7 @@ def train_language_filters(labelled: DataFrame) -> LanguageFilters:
     """Filters learned from the text and lang of every row; rows without either are left out.
 
     What reaches the driver is bounded: no language has more than
-    1 / LEAST_SHARE n-grams above that share.  More than MAX_LANGUAGES
-    languages raise ValueError.
+    1 / LEAST_SHARE n-grams above that share.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -109,18 +111,17 @@ def train_language_filters(labelled: DataFrame) -> LanguageFilters:
                     .mapInPandas(count, "lang string, gram long, n long")
                     .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    if totals.count() > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
     frequent = (counts.join(F.broadcast(totals), "lang")
                 .filter(F.col("n") >= F.col("total") * LEAST_SHARE)
                 .select("lang", "gram").toPandas())
     languages = sorted(frequent["lang"].unique())
-    masks = np.zeros(SLOTS, np.uint64)
+    masks = np.zeros((-(-len(languages) // MASK_BITS), SLOTS), np.uint64)
+    filled = np.zeros(len(languages))
+    of_language = frequent.groupby("lang")["gram"]
     for i, lang in enumerate(languages):
-        grams = frequent.loc[frequent["lang"] == lang, "gram"].to_numpy(np.uint32)
-        masks[_slots(grams).ravel()] |= np.uint64(1 << i)
-    filled = np.array([np.mean(masks >> np.uint64(i) & np.uint64(1))
-                       for i in range(len(languages))])
+        slots = np.unique(_slots(of_language.get_group(lang).to_numpy(np.uint32)))
+        masks[i // MASK_BITS, slots] |= np.uint64(1 << i % MASK_BITS)
+        filled[i] = len(slots) / SLOTS
     return LanguageFilters(languages, masks, filled ** HASHES)
 
 

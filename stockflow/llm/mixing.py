@@ -74,11 +74,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, passes: int = 3,
 def draw(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, in order of virtual time.
 
-    Rows that share a doc_id are taken alike.
+    Rows that share a doc_id, or have none, are taken alike.
     """
     times = (mix.documents.filter(F.size("times") > 0).dropDuplicates(["doc_id"])
              .select(F.col("doc_id").alias("__id"), F.col("times").alias("__times")))
-    return (docs.join(times, docs["doc_id"] == times["__id"])
+    return (docs.join(times, docs["doc_id"].eqNullSafe(times["__id"]))
             .withColumn("__time", F.explode("__times"))
             .orderBy("__time", "__id").select(*[docs[c] for c in docs.columns]))
 

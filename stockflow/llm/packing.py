@@ -23,9 +23,10 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from stockflow.llm.shared import text_or_empty
+from stockflow.llm.shared import NO_ID, text_or_empty
 
 #: Partially filled windows a task holds, with their token ids: 64 MB at 2048 tokens.
 MAX_OPEN = 8_192
@@ -48,7 +49,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int,
     other from 0 without gaps.
 
     A null or empty text is its end token alone.  Each row of ``docs`` is a
-    document of its own, also when rows or ids repeat.  The tokenizer must be
+    document of its own, also when ids repeat or are missing.  The tokenizer must be
     a lower-case byte-level BPE that splits at white space and between letters
     and marks, so that words can be encoded one by one; its file must be
     readable under the same path on every executor.
@@ -64,7 +65,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int,
         packer.finish()
         yield packer.placed()
 
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInPandas(pack, PIECES)
+    return (docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"),
+                        text_or_empty().alias("text")).mapInPandas(pack, PIECES)
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 
 
 class WordEncoder(dict):

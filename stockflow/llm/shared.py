@@ -10,6 +10,9 @@ from stockflow.session import shared_dir
 #: A run of characters between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Stands for a missing doc_id in Python, where null would turn long ids into rounded floats.
+NO_ID = -(1 << 63)
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
