@@ -18,33 +18,47 @@ from stockflow.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without any letters or text of a known language."""
+    """Drops documents whose text is null or has no letter; the others have a nearest language.
+
+    Without any document that names its language, nothing can be told and all are dropped.
+    """
+    own = {c: f"own_{c}" for c in docs.columns if c != "text"}
     filters = language.train_language_filters(docs)
-    return (language.identify_languages(docs, filters)
-            .filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns))
+    found = language.identify_languages(docs.withColumnsRenamed(own), filters)
+    return (found.filter(F.col("lang_pred") != language.UNKNOWN)
+            .select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns]))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the largest id of those with equal texts."""
+    """Keeps the document with the largest id of those with equal texts.
+
+    Rows that repeat both id and text stay or go together; rows without an id stay.
+    """
     dropped = exact_dedup.exact_duplicates(docs).filter("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Rows that repeat an id stay or go together; rows without an id stay.
+    """
     dropped = (simhash.near_duplicates(docs, width=4)
                .filter(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that the sources reach their weights."""
+    """Repeats or leaves out documents so that the sources reach their weights.
+
+    Documents without words are left out; a missing source is a source like any other.
+    """
     mix = mixing.mix_sources(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS))
     return mixing.draw(docs, mix)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts and places the documents' tokens into sequences of 2048."""
+    """Cuts and places the documents' tokens into sequences of 2048; repeated rows count each time."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     return packing.pack_documents(docs, path, END_ID)
 
