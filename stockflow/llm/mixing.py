@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.shared import WORD, stored
+from stockflow.llm.shared import NO_ID, WORD, stored
 
 #: Slices of each shuffled queue; running totals are taken per slice, then inside it.
 SLICE_BITS = 12
@@ -77,8 +77,8 @@ def draw(docs: DataFrame, mix: Mix) -> DataFrame:
     Rows that share a doc_id, or have none, are taken alike.
     """
     times = (mix.documents.filter(F.size("times") > 0).dropDuplicates(["doc_id"])
-             .select(F.col("doc_id").alias("__id"), F.col("times").alias("__times")))
-    return (docs.join(times, docs["doc_id"].eqNullSafe(times["__id"]))
+             .select(F.coalesce("doc_id", F.lit(NO_ID)).alias("__id"), F.col("times").alias("__times")))
+    return (docs.join(times, F.coalesce(docs["doc_id"], F.lit(NO_ID)) == times["__id"])
             .withColumn("__time", F.explode("__times"))
             .orderBy("__time", "__id").select(*[docs[c] for c in docs.columns]))
 
