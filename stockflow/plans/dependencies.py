@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.session import new_work_dir
-
-#: Different rows of the part of a table on which most candidates are ruled out.
+#: Rows, about, whose groups rule out most candidates.
 FIRST_LOOK = 100_000
 
 FOUND = "table_name string, determinant string, determined_column string, repeated_rows long"
@@ -24,56 +24,56 @@ def column_dependencies(df: DataFrame, table_name: str) -> DataFrame:
     several rows.  Columns with one value throughout are left out, as are pairs of which
     one column is enough.
 
-    Two rows that contradict a dependency do so in any part of the table that holds
-    both.  So a first look at a part rules out most candidates, and only what is left is
-    tested on all rows.  All determinants are grouped by in one pass, and only the
-    verdicts, one per determinant, reach the driver.
+    Single columns come first, as pairs need testing only for what neither column
+    determines.  One contradicting group rules out a candidate.  So a first look at a share
+    of each determinant's groups rules out most, and only what is left is tested on all
+    rows.  Values are compared by their hashes, and only the verdicts, one per
+    determinant, reach the driver.
     """
-    spark, path = df.sparkSession, f"{new_work_dir(df.sparkSession, 'dependencies')}/rows"
     columns = sorted(df.columns)
-    df.groupBy(*columns).agg(F.count("*").alias("__n")).write.parquet(path)
-    rows = spark.read.schema(df.select(*columns).withColumn("__n", F.lit(0).cast("long")).schema).parquet(path)
-    values = rows.agg(*[(F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).alias(c)
-                        for c in columns]).first()
-    varied = [c for c in columns if (values[c] or 0) > 1]
-    candidates = {(*d,): {c for c in varied if c not in d}
-                  for n in (1, 2) for d in combinations(columns, n)}
-    parts = -(-rows.count() // FIRST_LOOK)
-    if parts > 1:
-        candidates = {d: held for d, (held, _) in _test(
-            rows.where(F.pmod(F.xxhash64(columns[0]), F.lit(parts)) == 0), candidates).items()}
-    held = _test(rows, candidates)
-    found = []
-    for determinant, (determined, repeated) in held.items():
-        for column in determined:
-            if len(determinant) == 1 or not any(column in held.get((c,), ((), 0))[0] for c in determinant):
-                found.append((table_name, ",".join(determinant), column, repeated))
-    return spark.createDataFrame(found, FOUND)
+    seen = df.select([F.xxhash64(c).alias(c) for c in columns]).agg(
+        F.count("*").alias("__n"), *[(F.min(c) != F.max(c)).alias(c) for c in columns]).first()
+    varied = {c for c in columns if seen[c]}
+    parts = -(-seen["__n"] // FIRST_LOOK)
+    held, found = {}, []
+    for n in (1, 2):
+        candidates = {d: varied.difference(d, *[held.get((c,), ()) for c in d])
+                      for d in combinations(columns, n)}
+        if parts > 1:
+            candidates = {d: left for d, (left, _) in _test(df, candidates, parts).items()}
+        for determinant, (determined, repeated) in _test(df, candidates).items():
+            held[determinant] = determined
+            found += [(table_name, ",".join(determinant), c, repeated) for c in sorted(determined)]
+    return df.sparkSession.createDataFrame(found, FOUND)
+
 
+def _test(df: DataFrame, candidates: dict[tuple[str, ...], set[str]], parts: int = 1) -> dict:
+    """For each determinant the columns that it determines, and its repeated rows.
 
-def _test(rows: DataFrame, candidates: dict[tuple[str, ...], set[str]]) -> dict:
-    """For each determinant the columns that it determines in ``rows``, and its repeated rows."""
+    With several ``parts``, one in so many groups of each determinant is looked at.
+    """
     candidates = {d: held for d, held in candidates.items() if held}
     if not candidates:
         return {}
-    columns = [c for c in rows.columns if c != "__n"]
-    copies = rows.select("*", *[F.col(c).alias(f"__{c}") for c in columns])
-    single = [((F.count(f"__{c}") == 0)
-               | ((F.count(f"__{c}") == F.count("*")) & F.min(f"__{c}").eqNullSafe(F.max(f"__{c}"))))
-              .alias(f"__{c}") for c in columns]
-    groups = copies.groupingSets([[F.col(c) for c in d] for d in candidates], *columns).agg(
-        F.grouping_id().alias("__set"), F.sum("__n").alias("__n"), *single,
-        *[F.grouping(c).alias(f"__left_out_{c}") for c in columns])
-    for c in columns:
-        groups = groups.where((F.col(f"__left_out_{c}") == 1) | F.col(c).isNotNull())
-    verdicts = groups.groupBy("__set").agg(
+    determined = sorted(set().union(*candidates.values()))
+    keys = []
+    for number, determinant in enumerate(candidates):
+        key, counts = F.xxhash64(*determinant), reduce(and_, [F.col(c).isNotNull() for c in determinant])
+        if parts > 1:
+            counts &= F.pmod(key, F.lit(parts)) == 0
+        # Two hashes, as one of 64 bits could be the same for different values of a long table.
+        keys.append(F.when(counts, F.struct(F.lit(number).alias("number"), key.alias("key"),
+                                            F.hash(*determinant).alias("more"))))
+    rows = df.select(F.array_compact(F.array(*keys)).alias("__keys"),
+                     *[F.xxhash64(c).alias(c) for c in determined])
+    groups = (rows.select(F.explode("__keys").alias("__key"), *determined)
+              .groupBy("__key.number", "__key.key", "__key.more")
+              .agg(F.count("*").alias("__n"), *[(F.min(c) == F.max(c)).alias(f"__{c}") for c in determined]))
+    verdicts = groups.groupBy("number").agg(
         F.sum(F.when(F.col("__n") > 1, F.col("__n")).otherwise(0)).alias("__n"),
-        *[F.bool_and(f"__{c}").alias(f"__{c}") for c in columns])
-    # A bit of the set's number is 0 for each column that it groups by, the first one highest.
-    by_number = {sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in d): d
-                 for d in candidates}
-    result = {d: (held, 0) for d, held in candidates.items()}
+        *[F.bool_and(f"__{c}").alias(f"__{c}") for c in determined])
+    result, tested = {d: (held, 0) for d, held in candidates.items()}, list(candidates)
     for row in verdicts.collect():
-        determinant = by_number[row["__set"]]
+        determinant = tested[row["number"]]
         result[determinant] = ({c for c in candidates[determinant] if row[f"__{c}"]}, row["__n"])
     return result

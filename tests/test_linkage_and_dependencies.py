@@ -134,3 +134,14 @@ def test_dependencies_of_the_feeds(spark, data_root):
     for name in ("orders", "deliveries", "inventory", "products", "stores"):
         df = spark.read.parquet(f"{tables}/raw_{name}.parquet").drop("landing_path", "landed_at")
         assert got[name] == _dependencies([tuple(r) for r in df.collect()], df.columns), name
+
+
+def test_pairs_are_tested_only_for_what_neither_column_determines(spark, monkeypatch):
+    asked, test = [], dependencies._test
+    monkeypatch.setattr(dependencies, "_test", lambda df, candidates, *parts: (
+        asked.append(candidates), test(df, candidates, *parts))[1])
+    df = spark.range(40).selectExpr("id AS a", "id % 4 AS b", "id % 3 AS c", "id % 4 * (id % 3) AS d")
+    got = {tuple(r) for r in dependencies.column_dependencies(df, "t").collect()}
+    assert got == {("t", "a", c, 0) for c in "bcd"} | {("t", "b,c", "d", 40)}
+    assert {"".join(d): held for d, held in asked[-1].items()} == {
+        "ab": set(), "ac": set(), "ad": set(), "bc": {"a", "d"}, "bd": {"a", "c"}, "cd": {"a", "b"}}
