@@ -51,34 +51,36 @@ def link_store_records(registrations: DataFrame) -> DataFrame:
 
 def close_texts(texts: DataFrame) -> DataFrame:
     """Pairs of ``first`` whose texts are within MOST_EDITS edits, of one city and with equal digits."""
-    texts = texts.select("first", "city", "text", F.length("text").alias("size"),
-                         F.regexp_replace("text", r"[^\p{Nd}]", "").alias("digits"))
-    place = ["city", "digits", "size", "part", "piece"]
-    kept = texts.withColumn("piece", F.explode(F.array(*_pieces(F.col("size"), F.lit(0), [0]))))
+    texts = texts.select("first", "text", F.length("text").alias("size"),
+                         F.xxhash64("city", F.regexp_replace("text", r"[^\p{Nd}]", "")).alias("site"))
     # The other text is as long or longer; it looks where equal parts can have moved to.
-    probes = [piece for longer in range(MOST_EDITS + 1)
-              for piece in _pieces(F.col("size") - longer, F.lit(longer),
-                                   [m for m in range(-MOST_EDITS, MOST_EDITS + 1)
-                                    if abs(m) + abs(longer - m) <= MOST_EDITS])]
-    sought = texts.withColumn("piece", F.explode(F.array_distinct(F.array(*probes))))
-    kept, sought = (side.select("first", "text", "city", "digits", "piece.*") for side in (kept, sought))
-    pairs = kept.join(sought.select(F.col("first").alias("second"), F.col("text").alias("other"), *place),
-                      place)
+    kept, sought = (texts.select("first", "text", F.explode(F.array_distinct(F.array_compact(F.array(*places))))
+                                 .alias("place"))
+                    for places in (_places(0, moved=False),
+                                   [p for longer in range(MOST_EDITS + 1) for p in _places(longer)]))
+    pairs = kept.join(sought.select(F.col("first").alias("second"), F.col("text").alias("other"), "place"),
+                      "place")
     return (pairs.where(F.col("first") != F.col("second"))
             .where(F.levenshtein("text", "other", MOST_EDITS) >= 0)
             .select("first", "second").distinct())
 
 
-def _pieces(size: Column, longer: Column, moves: list[int]) -> list[Column]:
-    """The parts of a text of ``size`` letters, as found in this row's text after each move."""
-    parts, width = MOST_EDITS + 1, F.floor(size / (MOST_EDITS + 1)).cast("int")
-    found = []
-    for part in range(parts):
+def _places(longer: int, moved: bool = True) -> list[Column]:
+    """Hashes of site, size and part of a text, as found in a row's text that is ``longer`` than it.
+
+    With more edits before a part than there are parts before it, fewer edits than parts
+    are left behind it, so that a later part is equal, and the same holds from the end.  So
+    some equal part has moved by no more places than there are parts before it, and from
+    the end by no more than there are behind it.
+    """
+    size = F.col("size") - longer
+    width, found = F.floor(size / (MOST_EDITS + 1)).cast("int"), []
+    for part in range(MOST_EDITS + 1):
         start = width * part
-        length = width if part < parts - 1 else size - start
-        for move in moves:
-            # A start before the text or an end behind it can't match; the size then says so.
-            fits = (start + move >= 0) & (start + move + length <= size + longer) & (size >= 0)
-            found.append(F.struct(F.when(fits, size).alias("size"), F.lit(part).alias("part"),
-                                  F.substr("text", start + move + 1, length).alias("piece")))
+        length = width if part < MOST_EDITS else size - start
+        moves = [m for m in range(-part, part + 1) if abs(longer - m) <= MOST_EDITS - part]
+        for move in moves if moved else [0]:
+            fits = (start + move >= 0) & (start + move + length <= F.col("size")) & (size >= 0)
+            found.append(F.when(fits, F.xxhash64("site", size, F.lit(part),
+                                                 F.substr("text", start + move + 1, length))))
     return found

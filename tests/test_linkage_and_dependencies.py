@@ -6,13 +6,13 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from stockflow import jobs
 from stockflow.operators.groups import linked_groups
-from stockflow.plans import dependencies
+from stockflow.plans import dependencies, linkage
 from stockflow.plans.linkage import link_store_records
 
 REGISTRATION = "registration_id string, store_name string, address string, city string, size int"
@@ -82,6 +82,15 @@ def test_store_linkage_finds_every_close_text(spark):
     assert got == _linked(rows)
 
 
+def test_few_places_find_every_close_pair(spark):
+    """All texts of up to seven letters a and b, each looked for in twelve places at most."""
+    assert [len(linkage._places(longer)) for longer in range(3)] == [5, 4, 3]
+    texts = ["".join(t) for n in range(1, 8) for t in product("ab", repeat=n)]
+    df = spark.createDataFrame([(t, "x", t) for t in texts], "first string, city string, text string")
+    got = {tuple(sorted(r)) for r in linkage.close_texts(df).collect()}
+    assert got == {tuple(sorted(p)) for p in combinations(texts, 2) if _edits(*p) <= 2}
+
+
 def test_groups_of_long_chains(spark):
     chain = [(f"{i:03}", f"{i + 1:03}") for i in range(100)] + [("x", "y"), ("y", "x"), ("z", "z"), ("z", None)]
     random.Random(1).shuffle(chain)
