@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 ISO_DATE_PATTERN = "yyyy-M-d"
 ISO_DATETIME_PATTERN = "yyyy-M-d H:m:s"
 
+# Text of these shapes reads the same by a cast, which takes a fraction of a pattern's time.
+ISO_DATE_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}\z"
+ISO_DATETIME_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z"
+
 # Stock sentinels of the inventory feed: 'wala' means none on hand, the others unknown.
 ZERO_SENTINELS = ("wala",)
 UNKNOWN_SENTINELS = ("null", "N/A")
@@ -30,7 +34,8 @@ def strip(text: Column) -> Column:
 
 def _fail_unless_read(text: Column, value: Column, what: str) -> Column:
     message = F.concat(F.lit(f"cannot read {what}: '"), text, F.lit("'"))
-    return F.when(text.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
+    # The value stands here once, so that it is read once per row.
+    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(message)))
 
 
 def strict_long(text: Column, what: str = "integer") -> Column:
@@ -45,13 +50,19 @@ def strict_double(text: Column, what: str = "number") -> Column:
 
 def strict_date(text: Column, pattern: str = ISO_DATE_PATTERN, what: str = "date") -> Column:
     """Date text in ``pattern`` to a date; NULL stays NULL, other text fails."""
-    return _fail_unless_read(text, F.try_to_date(text, pattern), what)
+    value = F.try_to_date(text, pattern)
+    if pattern == ISO_DATE_PATTERN:
+        value = F.when(text.rlike(ISO_DATE_SHAPE), text.try_cast("date")).otherwise(value)
+    return _fail_unless_read(text, value, what)
 
 
 def strict_timestamp_ntz(text: Column, pattern: str = ISO_DATETIME_PATTERN,
                          what: str = "datetime") -> Column:
     """Datetime text to a zone-less timestamp; NULL stays NULL, other text fails."""
     value = F.to_timestamp_ntz(text, F.lit(pattern))
+    if pattern == ISO_DATETIME_PATTERN:
+        value = (F.when(text.rlike(ISO_DATETIME_SHAPE), text.try_cast("timestamp_ntz"))
+                 .otherwise(value))
     return _fail_unless_read(text, value, what)
 
 
@@ -72,6 +83,8 @@ def id_in_range(text: Column, prefix: str, low: int | None = None,
     Text without such an id is never in range (False, not NULL), so the
     result can be used directly as a filter or a branch test.
     """
+    if low is None and high is None:
+        return F.coalesce(text.rlike(f"{prefix}\\d"), F.lit(False))
     number = id_number(text, prefix)
     test = number.isNotNull()
     value = number.try_cast("decimal(38,0)")

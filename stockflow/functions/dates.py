@@ -13,22 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockflow.functions.casts import strip
+from stockflow.functions.casts import ISO_DATE_SHAPE, strip
 
-# The four accepted layouts as Spark date patterns; numbers may be unpadded, years
-# have four digits, the month abbreviation matches in any case.
-ISO_PATTERN = "yyyy-M-d"
-MONTH_FIRST_PATTERN = "M/d/yyyy"
-DAY_FIRST_PATTERN = "d/M/yyyy"
+# Day, month abbreviation (in any case) and year; the day may be unpadded.
 MONTH_NAME_PATTERN = "d-MMM-yyyy"
 
-# The shape of text each layout can read.  A parse is only attempted on text of
-# the right shape: a failed parse raises and catches an exception inside Spark,
-# which would otherwise dominate the cost of a column whose values fit only one
-# of the layouts.
-ISO_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}$"
-SLASH_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"
-MONTH_NAME_SHAPE = r"^\d{1,2}-[A-Za-z]{3}-\d{4}$"
+# The shape of text each layout can read; numbers may be unpadded, years have four
+# digits.  A parse is only attempted on text of the right shape: a failed parse raises
+# and catches an exception inside Spark, which would otherwise dominate the cost of a
+# column whose values fit only one of the layouts.  For the same reason months are 1 to 12.
+MONTH_FIRST_SHAPE = r"^(0?[1-9]|1[0-2])/\d{1,2}/\d{4}\z"
+DAY_FIRST_SHAPE = r"^\d{1,2}/(0?[1-9]|1[0-2])/\d{4}\z"
+MONTH_NAME_SHAPE = r"^\d{1,2}-[A-Za-z]{3}-\d{4}\z"
 
 # Classes reported by ``date_class``.
 DATE_CLASSES = ("null", "iso", "month_first", "day_first", "month_name", "ambiguous", "unparsed")
@@ -37,11 +33,14 @@ DATE_CLASSES = ("null", "iso", "month_first", "day_first", "month_name", "ambigu
 def date_candidates(text: Column) -> dict[str, Column]:
     """The value parsed in each of the four layouts (NULL where it does not fit)."""
     t = strip(text)
-    slash = t.rlike(SLASH_SHAPE)
+
+    def slash_date(shape: str, order: str) -> Column:
+        return F.when(t.rlike(shape), F.regexp_replace(t, "(.+)/(.+)/(.+)", order).try_cast("date"))
+
     return {
-        "iso": F.when(t.rlike(ISO_SHAPE), F.try_to_date(t, ISO_PATTERN)),
-        "mdy": F.when(slash, F.try_to_date(t, MONTH_FIRST_PATTERN)),
-        "dmy": F.when(slash, F.try_to_date(t, DAY_FIRST_PATTERN)),
+        "iso": F.when(t.rlike(ISO_DATE_SHAPE), t.try_cast("date")),
+        "mdy": slash_date(MONTH_FIRST_SHAPE, "$3-$1-$2"),
+        "dmy": slash_date(DAY_FIRST_SHAPE, "$3-$2-$1"),
         "mon": F.when(t.rlike(MONTH_NAME_SHAPE), F.try_to_date(t, MONTH_NAME_PATTERN)),
     }
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stockflow.functions.casts import id_in_range
+from stockflow.functions.casts import id_in_range, strict_date, strict_long, strict_timestamp_ntz
 from stockflow.functions.products import pack_size, pack_uom
 from stockflow.operators import refine as R
 from stockflow.schemas import RAW_COLUMNS
@@ -207,3 +207,27 @@ def test_command_line_lists_every_job(capsys):
     assert len(names) >= 55
     for name in ("refine_orders", "store_sku_metrics", "multi_day_reprocess"):
         assert name in names and name in listed
+
+
+def test_strict_readers_read_each_value_once(spark):
+    df = spark.createDataFrame([("1",)], "t string").select(strict_long(F.col("t")).alias("x"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast(") == 1
+
+
+@pytest.mark.parametrize("text", [
+    "2025-01-02", "2025-1-2", "2024-02-29", "2025-02-29", "2025-13-01", "2025-00-10", "0000-01-01",
+    "9999-12-31", "2025-01", "2025", "2025-01-02 ", " 2025-01-02", "2025-01-02\n", "2025-01-02T",
+    "02025-01-02", "+2025-01-02", "2025-01-002", "2025/01/02", "", None])
+def test_strict_dates_and_datetimes_read_as_their_patterns_say(spark, text):
+    df = spark.createDataFrame([(text, None if text is None else f"{text} 7:05:9")], "d string, t string")
+    for read, column, pattern, name in (
+            (strict_date, "d", "yyyy-M-d", "to_date"),
+            (strict_timestamp_ntz, "t", "yyyy-M-d H:m:s", "to_timestamp_ntz")):
+        def result(value):
+            try:
+                return df.select(value.alias("x")).first().x
+            except Exception:
+                return "fails"
+        by_pattern = F.expr(f"{name}({column}, '{pattern}')")
+        assert result(read(F.col(column))) == result(by_pattern)
